@@ -37,10 +37,18 @@ def is_number_text(c) -> Column:
     return strip(c).rlike(config.NUMBER_PATTERN)
 
 
+# A plain number with optional surrounding white space, captured without it.
+_PADDED_NUMBER = r"^(?U)\s*(" + config.NUMBER_PATTERN[1:-1] + r")\s*$"
+
+
 def parse_amount(c, precision: int = 28, scale: int = 6) -> Column:
-    """Amount text -> decimal; anything that is not a plain number becomes NULL."""
-    s = strip(c)
-    return F.when(s.rlike(config.NUMBER_PATTERN), s).try_cast(f"decimal({precision},{scale})")
+    """Amount text -> decimal; anything that is not a plain number becomes NULL.
+
+    One regular-expression pass both strips surrounding white space and checks
+    the number form; the captured text is then cast.
+    """
+    s = F.regexp_extract(_col(c), _PADDED_NUMBER, 1)
+    return F.when(s != "", s).try_cast(f"decimal({precision},{scale})")
 
 
 def truncate_to_int(c) -> Column:

@@ -160,18 +160,26 @@ def value_counts(df: DataFrame, column: str, k: int | None = None, label: str |
 
 def fact_value_counts(fact: DataFrame, codes: DataFrame, k: int = 10) -> DataFrame:
     """The standard frequency lists: all years and sectors, the top ``k`` sheets
-    and organisations, and the code list's years."""
-    parts = [
-        value_counts(fact, "fy"),
-        value_counts(fact, "sector"),
-        value_counts(fact, "WorkSheetName", k),
-        value_counts(fact, "org_name_raw", k),
-        value_counts(codes, "fy", label="code_list.fy"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    and organisations, and the code list's years.
+
+    The fact is read once: each row is unfolded into one (column, value) pair
+    per listed column and all pairs are counted in one aggregate, so only
+    partial counts are shuffled. The top-``k`` cut is taken per column over the
+    counted values.
+    """
+    full, top = ["fy", "sector"], ["WorkSheetName", "org_name_raw"]
+    pairs = fact.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in full + top
+    ])).alias("p")).select("p.*")
+    counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    w = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), F.asc_nulls_first("value"))
+    ranked = (
+        counts.withColumn("rk", F.row_number().over(w))
+        .filter(F.col("column_name").isin(full) | (F.col("rk") <= k))
+        .drop("rk")
+    )
+    return ranked.unionByName(value_counts(codes, "fy", label="code_list.fy"))
 
 
 def null_profile(tables: dict, warn_pct: float = config.NULL_WARN_PCT) -> DataFrame:

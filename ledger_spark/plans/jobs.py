@@ -269,14 +269,14 @@ def intangibles_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.worksheet_snapshot(_fact(t), t.code_list)
 
 
-def _theme_spend(t: Tables, theme: str) -> DataFrame:
+def _theme_spend(t: Tables, theme: str, fact: DataFrame | None = None) -> DataFrame:
     codes = t.code_list
     code_set = themes.theme_code_set(themes.search_codes(codes, theme))
-    return themes.theme_spend(_fact(t), codes, code_set)
+    return themes.theme_spend(_fact(t) if fact is None else fact, codes, code_set)
 
 
-def _intangibles_spend(t: Tables) -> DataFrame:
-    return themes.worksheet_spend(_fact(t), t.code_list)
+def _intangibles_spend(t: Tables, fact: DataFrame | None = None) -> DataFrame:
+    return themes.worksheet_spend(_fact(t) if fact is None else fact, t.code_list)
 
 
 def theme_spend_it(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,11 +311,12 @@ def theme_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly IT, intangibles and consultancy totals; the summary and the three
     yearly tables are exported as CSV."""
     t = Tables(spark, data_dir)
+    fact = _fact(t)
     base = run_dir(spark, "theme_summary")
     yearly = {
-        "it": themes.spend_by_year(_theme_spend(t, "it"), "total_it_spend"),
-        "intangibles": themes.spend_by_year(_intangibles_spend(t), "total_intangibles_value"),
-        "consultancy": themes.spend_by_year(_theme_spend(t, "consultancy"), "total_consultancy_spend"),
+        "it": themes.spend_by_year(_theme_spend(t, "it", fact), "total_it_spend"),
+        "intangibles": themes.spend_by_year(_intangibles_spend(t, fact), "total_intangibles_value"),
+        "consultancy": themes.spend_by_year(_theme_spend(t, "consultancy", fact), "total_consultancy_spend"),
     }
     written = {}
     for name, df in yearly.items():

@@ -30,8 +30,8 @@ MANIFEST_SCHEMA = (
     "sheet_index int, sheet_name string, found boolean, missing array<string>"
 )
 # A manifest with more workbooks than this is joined as a DataFrame instead of
-# being checked and shipped from the driver.
-MANIFEST_MAX_FILES = 100_000
+# being checked and broadcast from the driver (about 100 bytes a row).
+MANIFEST_MAX_FILES = 50_000
 
 
 def data_sheet_manifest(files: DataFrame, sheets: DataFrame, cells: DataFrame,
@@ -100,26 +100,59 @@ def check_manifest(manifest: DataFrame) -> int:
     return row["n"]
 
 
+_MANIFEST_MEMO: dict = {}
+
+
+def _fingerprint(spark, frames, folder: str):
+    """Identity of the files behind ``frames``: path, size and modification time.
+
+    None when a frame is not read from files, so nothing is memoised for it.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [spark.sparkContext.applicationId, folder]
+    for df in frames:
+        paths = df.inputFiles()
+        if not paths:
+            return None
+        for p in sorted(paths):
+            path = jvm.org.apache.hadoop.fs.Path(p)
+            st = path.getFileSystem(conf).getFileStatus(path)
+            parts.append((p, st.getLen(), st.getModificationTime()))
+    return tuple(parts)
+
+
 def checked_data_sheets(files: DataFrame, sheets: DataFrame, cells: DataFrame,
                         folder: str = config.RETURNS_FOLDER, check: bool = True) -> DataFrame:
     """The checked data sheets (file_id, sheet_index, file_name, sector, fy).
 
     The manifest holds one row per data workbook, like a file listing. It is
-    computed in one job, checked, and turned into a local relation, which the
-    planner broadcasts into the scan of the return rows. Above
-    ``MANIFEST_MAX_FILES`` workbooks it stays distributed: it is checked with
-    one aggregate and joined as a DataFrame, so the planner picks the join.
+    computed in one job and checked; with at most ``MANIFEST_MAX_FILES`` rows
+    (a proven size) it is broadcast into the scan of the return rows, so the
+    fact is never shuffled or broadcast itself. Above that bound it stays
+    distributed: it is checked with one aggregate and joined as a DataFrame,
+    and the planner picks the join.
+
+    The collected rows are kept for the life of the Spark application, keyed
+    by the path, size and modification time of every file behind the three
+    inputs, so later jobs over unchanged inputs skip the manifest job; any
+    change to those files builds and checks it again.
     """
     m = data_sheet_manifest(files, sheets, cells, folder)
-    rows = m.limit(MANIFEST_MAX_FILES + 1).collect()
+    spark = files.sparkSession
+    key = _fingerprint(spark, (files, sheets, cells), folder)
+    rows = _MANIFEST_MEMO.get(key) if key else None
+    if rows is None:
+        rows = m.limit(MANIFEST_MAX_FILES + 1).collect()
+        if key and len(rows) <= MANIFEST_MAX_FILES:
+            _MANIFEST_MEMO[key] = rows
     cols = ["file_id", "sheet_index", "file_name", "sector", "fy"]
     if len(rows) <= MANIFEST_MAX_FILES:
         if check:
             check_manifest_rows(rows)
         good = [r for r in rows if r["valid"] and r["found"]]
-        spark = files.sparkSession
         local = spark.createDataFrame(good, MANIFEST_SCHEMA) if good else spark.createDataFrame([], MANIFEST_SCHEMA)
-        return local.select(*cols)
+        return F.broadcast(local.select(*cols))
     if check:
         check_manifest(m)
     return m.filter(F.col("valid") & F.col("found")).select(*cols)
