@@ -202,3 +202,21 @@ def code_dimension_key_check(codes: DataFrame) -> DataFrame:
              F.array_sort(F.collect_set("WorkSheetName")).alias("sheet_names"))
         .filter(F.col("n_rows") > 1)
     )
+
+
+def unregistered_organisations(fact: DataFrame, providers: DataFrame) -> DataFrame:
+    """Organisation spellings of the fact that have no register row in their sector.
+
+    Per (sector, org_name_raw) without a register match: rows, first and last
+    year, and absolute amount, so curators can see what to add first. The fact
+    is aggregated to one row per spelling before the anti join, so the join
+    sees thousands of rows, not the fact.
+    """
+    keys = ["sector", "org_name_raw"]
+    seed = fact.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("fy").alias("first_fy_seen"),
+        F.max("fy").alias("last_fy_seen"),
+        _sum_dec(abs_amount()).alias("abs_amount"),
+    )
+    return seed.join(providers.select(*keys), keys, "left_anti")

@@ -173,3 +173,29 @@ def metadata_summary(providers: DataFrame, codes: DataFrame, lines: DataFrame) -
         per_code.agg(F.count_if(F.col("years_present") == n_years)).scalar().alias("stable_subcodes"),
         per_code.agg(F.count_if(F.col("years_present") == 1)).scalar().alias("volatile_subcodes"),
     )
+
+
+def provider_name_variants(fact: DataFrame, providers: DataFrame) -> DataFrame:
+    """Per provider id: the spellings and sectors it is reported under in the fact.
+
+    Columns: provider_id, n_spellings, spellings and sectors (sorted), first and
+    last year seen, rows. The fact is reduced to one row per spelling first, so
+    the register join and the per-provider lists stay small.
+    """
+    keys = ["sector", "org_name_raw"]
+    seed = fact.groupBy(*keys).agg(
+        F.min("fy").alias("first_fy_seen"), F.max("fy").alias("last_fy_seen"),
+        F.count(F.lit(1)).alias("rows"))
+    reg = providers.filter(F.col("provider_id").isNotNull()).select(*keys, "provider_id").distinct()
+    return (
+        seed.join(reg, keys)
+        .groupBy("provider_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_spellings"),
+            F.array_sort(F.collect_set("org_name_raw")).alias("spellings"),
+            F.array_sort(F.collect_set("sector")).alias("sectors"),
+            F.min("first_fy_seen").alias("first_fy_seen"),
+            F.max("last_fy_seen").alias("last_fy_seen"),
+            F.sum("rows").cast("long").alias("rows"),
+        )
+    )

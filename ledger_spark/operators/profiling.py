@@ -175,11 +175,14 @@ def fact_value_counts(fact: DataFrame, codes: DataFrame, k: int = 10) -> DataFra
     counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
     w = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), F.asc_nulls_first("value"))
     ranked = (
-        counts.withColumn("rk", F.row_number().over(w))
-        .filter(F.col("column_name").isin(full) | (F.col("rk") <= k))
+        counts.filter(F.col("column_name").isin(top))
+        .withColumn("rk", F.row_number().over(w))
+        .filter(F.col("rk") <= k)
         .drop("rk")
     )
-    return ranked.unionByName(value_counts(codes, "fy", label="code_list.fy"))
+    return (counts.filter(F.col("column_name").isin(full))
+            .unionByName(ranked)
+            .unionByName(value_counts(codes, "fy", label="code_list.fy")))
 
 
 def null_profile(tables: dict, warn_pct: float = config.NULL_WARN_PCT) -> DataFrame:

@@ -143,3 +143,33 @@ def theme_summary(it_by_year: DataFrame, intangibles_by_year: DataFrame,
             F.coalesce("total_consultancy_spend", zero).alias("consultancy_spend"),
         )
     )
+
+
+def code_totals(fact: DataFrame) -> DataFrame:
+    """The fact summed per (fy, sector, SubCode, WorkSheetName): amount sum and row count.
+
+    Yearly theme totals need only sums and counts, so all themes can share this
+    one small aggregate instead of each scanning the fact.
+    """
+    return fact.groupBy("fy", "sector", "SubCode", "WorkSheetName").agg(
+        F.sum("amount").alias("amount_sum"), F.count(F.lit(1)).alias("n"))
+
+
+def yearly_theme_total(totals: DataFrame, codes: DataFrame, name: str, code_set: DataFrame | None = None,
+                       sheet: str | None = None) -> DataFrame:
+    """Yearly total of a theme from :func:`code_totals`, equal to
+    ``spend_by_year(theme_spend(...))`` (or of ``worksheet_spend`` with ``sheet``).
+
+    Each code-list row matching (SubCode, fy) repeats its key's sum, exactly as
+    the row-level join repeats the fact rows.
+    """
+    t = totals
+    if code_set is not None:
+        t = t.join(code_set, "SubCode", "left_semi")
+    if sheet is not None:
+        t = t.filter(F.col("WorkSheetName") == sheet)
+    j = t.drop("WorkSheetName").join(codes.select("SubCode", "fy"), ["SubCode", "fy"])
+    return j.groupBy("fy").agg(
+        F.coalesce(F.sum("amount_sum"), F.lit(0)).cast("decimal(38,6)").alias(name),
+        F.sum("n").cast("long").alias("record_count"),
+    )

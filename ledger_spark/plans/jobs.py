@@ -119,6 +119,18 @@ def diagnose_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.diagnose_join_keys(_fact(t), t.code_list)
 
 
+def unregistered_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organisation spellings in the returns that the provider register lacks."""
+    t = Tables(spark, data_dir)
+    return coverage.unregistered_organisations(_fact(t), t.provider_register)
+
+
+def provider_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings and sectors each registered provider is reported under."""
+    t = Tables(spark, data_dir)
+    return evolution.provider_name_variants(_fact(t), t.provider_register)
+
+
 def code_dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.code_dimension_key_check(Tables(spark, data_dir).code_list)
 
@@ -309,14 +321,24 @@ def spend_by_sector_it(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly IT, intangibles and consultancy totals; the summary and the three
-    yearly tables are exported as CSV."""
+    yearly tables are exported as CSV.
+
+    The fact is summed once per year, sector, code and sheet and that small
+    aggregate is written first, so the fact is scanned once and the three
+    themes are totalled from the written table.
+    """
     t = Tables(spark, data_dir)
-    fact = _fact(t)
+    codes = t.code_list
     base = run_dir(spark, "theme_summary")
+    totals = sinks.publish_table(themes.code_totals(_fact(t)), f"{base}/code_totals", partition_by=())
     yearly = {
-        "it": themes.spend_by_year(_theme_spend(t, "it", fact), "total_it_spend"),
-        "intangibles": themes.spend_by_year(_intangibles_spend(t, fact), "total_intangibles_value"),
-        "consultancy": themes.spend_by_year(_theme_spend(t, "consultancy", fact), "total_consultancy_spend"),
+        "it": themes.yearly_theme_total(
+            totals, codes, "total_it_spend", themes.theme_code_set(themes.search_codes(codes, "it"))),
+        "intangibles": themes.yearly_theme_total(
+            totals, codes, "total_intangibles_value", sheet=config.INTANGIBLES_SHEET),
+        "consultancy": themes.yearly_theme_total(
+            totals, codes, "total_consultancy_spend",
+            themes.theme_code_set(themes.search_codes(codes, "consultancy"))),
     }
     written = {}
     for name, df in yearly.items():

@@ -13,18 +13,20 @@ def publish_table(df: DataFrame, path: str, partition_by=("fy", "sector"),
     """Write ``df`` as Parquet partitioned by ``partition_by`` and read it back.
 
     Partitioning by year and sector lets later year filters prune whole folders.
-    The frame is not reshuffled by the partition columns: a (fy, sector) pair
-    holds a large share of all rows, and one task per pair would not scale.
-    Each task sorts its rows by the partition columns and writes one file per
-    pair it holds.
+    Before writing, rows are rebalanced by the partition columns: adaptive
+    execution splits a (fy, sector) pair that holds a large share of the rows
+    into several tasks of the advisory partition size and merges small ones, so
+    each task writes one file of a sensible size instead of every task writing
+    a small file for every pair it happens to hold.
     """
     cols = list(partition_by or ())
+    if cols:
+        df = df.hint("rebalance", *cols)
     w = df.write.mode(mode)
     if cols:
         w = w.partitionBy(*cols)
     w.parquet(path)
-    spark = df.sparkSession
-    return spark.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 def publish_view(df: DataFrame, base_path: str, name: str, partition_by=("fy", "sector")) -> DataFrame:
