@@ -2,7 +2,7 @@
 keyword lists and default parameters.
 
 Every operator takes these as overridable arguments; the values here are the
-defaults that reproduce the established reports.
+defaults that reproduce the standard reports.
 """
 
 from __future__ import annotations

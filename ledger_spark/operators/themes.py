@@ -4,7 +4,7 @@ amounts on those codes.
 Theme code sets come from the code list and are small (hundreds of codes), so
 the fact is reduced with a semi join (broadcast by the planner while the set is
 under the broadcast threshold) before it meets the code list.
-The code-list join is on (SubCode, fy) only, as the established reports do: a
+The code-list join is on (SubCode, fy) only, as the standard reports do: a
 code listed on two sheets in a year counts its fact rows twice.
 """
 

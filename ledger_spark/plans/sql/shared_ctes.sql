@@ -1,4 +1,4 @@
--- Shared definitions for the reference SQL of the jobs (DuckDB dialect).
+-- Shared definitions for the expected-result SQL of the jobs (DuckDB dialect).
 -- The landing tables are views named return_rows, return_files, sheet_list,
 -- workbook_cells, provider_register, code_list and line_catalog.
 data_aliases(target, alias, priority) AS (
