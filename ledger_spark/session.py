@@ -53,8 +53,10 @@ def shared_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        path = tempfile.mkdtemp(prefix="ledger-spark-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        # The setting is fixed once the application runs, so a local session
+        # without one gets a fresh checkpoint folder on its context instead.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledger-spark-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

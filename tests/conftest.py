@@ -13,8 +13,8 @@ def spark(tmp_path_factory):
     from ledger_spark.session import get_session
 
     s = get_session("local[8]", 8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return s
 
 
