@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_spark import config
+from ledger_spark.functions.text import strip
 
 
 def _pct_of_all(c: str) -> Column:
@@ -199,3 +200,55 @@ def provider_name_variants(fact: DataFrame, providers: DataFrame) -> DataFrame:
             F.sum("rows").cast("long").alias("rows"),
         )
     )
+
+
+def provider_spend_by_year(fact: DataFrame, providers: DataFrame) -> DataFrame:
+    """Per registered provider and year: rows, signed and absolute amounts, spellings.
+
+    The fact is first reduced to one row per (sector, spelling, year), so the
+    register join and the regrouping by provider see thousands of rows. A
+    register key listed twice counts once; a spelling registered under two
+    provider ids counts under both. Rows of unregistered spellings are left out
+    (see ``unregistered_organisations``).
+    """
+    keys = ["sector", "org_name_raw"]
+    seed = fact.groupBy(*keys, "fy").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("amount").alias("total"),
+        F.sum(F.abs("amount")).alias("abs_total"),
+    )
+    reg = providers.filter(F.col("provider_id").isNotNull()).select(*keys, "provider_id").distinct()
+    return (
+        seed.join(reg, keys)
+        .groupBy("provider_id", "fy")
+        .agg(
+            F.sum("rows").cast("long").alias("rows"),
+            F.sum("total").cast("decimal(38,6)").alias("total_amount"),
+            F.coalesce(F.sum("abs_total"), F.lit(0)).cast("decimal(38,6)").alias("abs_amount"),
+            F.countDistinct(*keys).alias("n_spellings"),
+        )
+    )
+
+
+def code_label_changes(codes: DataFrame) -> DataFrame:
+    """Codes whose labels differ from those of the code's previous listed year.
+
+    Per (SubCode, fy) the labels are the sorted distinct labels over all
+    sheets, stripped of surrounding white space, blanks and NULLs left out, so
+    re-padding a label is not a change. Each year is compared with the latest
+    earlier year listing the same code; one row per year whose labels differ:
+    SubCode, fy, prev_fy, labels, prev_labels. The window per code spans at
+    most one row per year.
+    """
+    label = strip("subcode_label")
+    per = (
+        codes.filter(F.col("SubCode").isNotNull() & F.col("fy").isNotNull())
+        .groupBy("SubCode", "fy")
+        .agg(F.array_sort(F.collect_set(F.when(label != "", label))).alias("labels"))
+    )
+    w = Window.partitionBy("SubCode").orderBy("fy")
+    return (
+        per.select("SubCode", "fy", F.lag("fy").over(w).alias("prev_fy"), "labels",
+                   F.lag("labels").over(w).alias("prev_labels"))
+        .filter(F.col("prev_fy").isNotNull() & (F.col("labels") != F.col("prev_labels")))
+    )

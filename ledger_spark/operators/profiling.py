@@ -116,6 +116,31 @@ def sector_trends(fact: DataFrame) -> DataFrame:
     return fact.groupBy("fy", "sector").agg(_records(), _total(), _avg())
 
 
+def sector_growth(fact: DataFrame) -> DataFrame:
+    """Per (fy, sector): rows and total amount against the sector's previous listed year.
+
+    prev_fy is the latest earlier year with rows of the same sector (a gap in
+    the returns is skipped, not treated as zero). change_amount = total_amount
+    - prev_total_amount; growth_pct = 100 * change / |prev_total_amount|, NULL
+    in a sector's first year or when the previous total is NULL or 0. The
+    window runs over the aggregated rows (one per year and sector), so it adds
+    no work that grows with the fact.
+    """
+    per = fact.groupBy("fy", "sector").agg(_records(), _total())
+    w = Window.partitionBy("sector").orderBy("fy")
+    prev_total = F.lag("total_amount").over(w)
+    return (
+        per.select("fy", "sector", "records", "total_amount",
+                   F.lag("fy").over(w).alias("prev_fy"), prev_total.alias("prev_total_amount"))
+        .withColumn("change_amount",
+                    (F.col("total_amount") - F.col("prev_total_amount")).cast("decimal(38,6)"))
+        .withColumn("growth_pct",
+                    F.when(F.col("prev_total_amount") != 0,
+                           100.0 * F.col("change_amount").cast("double")
+                           / F.abs(F.col("prev_total_amount")).cast("double")))
+    )
+
+
 def worksheet_summary(fact: DataFrame) -> DataFrame:
     """Per (fy, sector, WorkSheetName): rows, organisations, codes and amount statistics."""
     return fact.groupBy("fy", "sector", "WorkSheetName").agg(

@@ -132,6 +132,12 @@ def provider_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return evolution.provider_name_variants(_fact(t), t.provider_register)
 
 
+def provider_spend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered provider's rows and amounts per year."""
+    t = Tables(spark, data_dir)
+    return evolution.provider_spend_by_year(_fact(t), t.provider_register)
+
+
 def code_dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.code_dimension_key_check(Tables(spark, data_dir).code_list)
 
@@ -172,6 +178,11 @@ def sector_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.sector_trends(_fact(Tables(spark, data_dir)))
 
 
+def sector_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-on-year change of each sector's total amount."""
+    return profiling.sector_growth(_fact(Tables(spark, data_dir)))
+
+
 def worksheet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.worksheet_summary(_fact(Tables(spark, data_dir)))
 
@@ -393,6 +404,11 @@ def code_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return evolution.code_stability(Tables(spark, data_dir).code_list)
 
 
+def code_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes relabelled between consecutive listed years."""
+    return evolution.code_label_changes(Tables(spark, data_dir).code_list)
+
+
 def code_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return evolution.code_history(Tables(spark, data_dir).code_list)
 

@@ -196,3 +196,66 @@ def test_table_profile_matches_schema_and_counts(spark):
     b = spark.createDataFrame([], "v decimal(28,6)")
     got = sorted(tuple(r) for r in profiling.table_profile({"a": a, "b": b}).collect())
     assert got == [("a", "id", 1, "bigint", 2, 2), ("a", "name", 2, "string", 2, 2), ("b", "v", 1, "decimal(28,6)", 0, 1)]
+
+
+FACT_MIN = "fy string, sector string, org_name_raw string, amount decimal(28,6)"
+
+
+def test_sector_growth_skips_gaps_and_guards_zero(spark):
+    fact = spark.createDataFrame([
+        ("2019-20", "FT", "A", Decimal("100")), ("2019-20", "FT", "B", Decimal("-20")),
+        ("2021-22", "FT", "A", Decimal("40")),  # 2020-21 has no FT rows: compared with 2019-20
+        ("2019-20", "Trust", "C", Decimal("0")),
+        ("2020-21", "Trust", "C", Decimal("5")),  # previous total is 0: no percentage
+        ("2021-22", "Trust", "C", None),  # all amounts NULL: total NULL
+        ("2022-23", "Trust", "C", Decimal("7")),
+    ], FACT_MIN)
+    got = {(r["fy"], r["sector"]): (r["records"], r["prev_fy"], r["change_amount"], r["growth_pct"])
+           for r in profiling.sector_growth(fact).collect()}
+    assert got == {
+        ("2019-20", "FT"): (2, None, None, None),
+        ("2021-22", "FT"): (1, "2019-20", Decimal("-40"), -50.0),
+        ("2019-20", "Trust"): (1, None, None, None),
+        ("2020-21", "Trust"): (1, "2019-20", Decimal("5"), None),
+        ("2021-22", "Trust"): (1, "2020-21", None, None),
+        ("2022-23", "Trust"): (1, "2021-22", None, None),
+    }
+
+
+def test_provider_spend_by_year_counts_each_register_key_once(spark):
+    fact = spark.createDataFrame([
+        ("2022-23", "FT", "North Trust", Decimal("10")), ("2022-23", "FT", "North Trust", Decimal("-4")),
+        ("2022-23", "FT", "NORTH TRUST ", None), ("2023-24", "FT", "North Trust", Decimal("1")),
+        ("2022-23", "Trust", "North Trust", Decimal("100")),  # same spelling, other sector: not registered
+        ("2022-23", "FT", "Unlisted", Decimal("9")),
+    ], FACT_MIN)
+    providers = spark.createDataFrame([
+        ("FT", "North Trust", "P1"), ("FT", "North Trust", "P1"),  # a repeated register row
+        ("FT", "NORTH TRUST ", "P1"), ("FT", "Nowhere", None),
+    ], "sector string, org_name_raw string, provider_id string")
+    got = {(r["provider_id"], r["fy"]): (r["rows"], r["total_amount"], r["abs_amount"], r["n_spellings"])
+           for r in evolution.provider_spend_by_year(fact, providers).collect()}
+    assert got == {
+        ("P1", "2022-23"): (3, Decimal("6"), Decimal("14"), 2),
+        ("P1", "2023-24"): (1, Decimal("1"), Decimal("1"), 1),
+    }
+
+
+def test_code_label_changes_ignore_padding_and_order(spark):
+    codes = _codes(spark, [
+        ("2019-20", "TAC08", "EXP0001", "Rent", None, None),
+        ("2020-21", "TAC08", "EXP0001", "  Rent ", None, None),  # padding only: no change
+        ("2021-22", "TAC08", "EXP0001", "Rates", None, None),
+        ("2021-22", "TAC09", "EXP0001", "Rent", None, None),
+        ("2023-24", "TAC08", "EXP0001", "Rent", None, None),  # compared with 2021-22, the previous listing
+        ("2019-20", "TAC08", "EXP0002", None, None, None),
+        ("2020-21", "TAC08", "EXP0002", "   ", None, None),  # blank and NULL labels are both empty
+        ("2021-22", "TAC08", "EXP0002", "Memo", None, None),
+    ])
+    got = {(r["SubCode"], r["fy"]): (r["prev_fy"], r["labels"], r["prev_labels"])
+           for r in evolution.code_label_changes(codes).collect()}
+    assert got == {
+        ("EXP0001", "2021-22"): ("2020-21", ["Rates", "Rent"], ["Rent"]),
+        ("EXP0001", "2023-24"): ("2021-22", ["Rent"], ["Rates", "Rent"]),
+        ("EXP0002", "2021-22"): ("2020-21", ["Memo"], []),
+    }
