@@ -501,8 +501,16 @@ def build_code_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code dimension mined from the template forms, published partitioned by year."""
     t = Tables(spark, data_dir)
     tm = manifest.template_manifest(t.return_files)
-    dim = templates.build_code_dimension(t.workbook_cells, _form_sheets(t), tm)
-    return sinks.publish_table(dim, f"{run_dir(spark, 'code_dimension')}/table", partition_by=("fy",))
+    forms = _form_sheets(t)
+    # Anchors, labels and table ids each read the form cells; they are
+    # selected and de-duplicated once and checkpointed to the shared folder.
+    cells = templates.unique_cells(templates.cells_of(t.workbook_cells, forms)).checkpoint()
+    dim = templates.build_code_dimension(cells, forms, tm, check=False)
+    # The emptiness check reads the written table, so the mining runs once.
+    out = sinks.publish_table(dim, f"{run_dir(spark, 'code_dimension')}/table", partition_by=("fy",))
+    if out.limit(1).count() == 0:
+        raise ValueError("no account code found in the template workbooks")
+    return out
 
 
 def build_lines_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
