@@ -44,11 +44,18 @@ _PADDED_NUMBER = r"^(?U)\s*(" + config.NUMBER_PATTERN[1:-1] + r")\s*$"
 def parse_amount(c, precision: int = 28, scale: int = 6) -> Column:
     """Amount text -> decimal; anything that is not a plain number becomes NULL.
 
-    One regular-expression pass both strips surrounding white space and checks
-    the number form; the captured text is then cast.
+    Most amounts are plain numbers, at most padded with ASCII spaces: trimming
+    those and one ASCII-only pattern test settle them. A value that fails the
+    test goes through the Unicode-aware pass, which strips any white space
+    and checks the number form in one regular-expression extract. Both paths
+    give the same number for a value the fast one accepts, since a number
+    starts and ends with a character that is not white space.
     """
-    s = F.regexp_extract(_col(c), _PADDED_NUMBER, 1)
-    return F.when(s != "", s).try_cast(f"decimal({precision},{scale})")
+    x = _col(c)
+    trimmed = F.trim(x)
+    padded = F.regexp_extract(x, _PADDED_NUMBER, 1)
+    text = F.when(trimmed.rlike(config.NUMBER_PATTERN), trimmed).when(padded != "", padded)
+    return text.try_cast(f"decimal({precision},{scale})")
 
 
 def truncate_to_int(c) -> Column:

@@ -162,3 +162,17 @@ def test_timestamps_do_not_leak_into_the_fact(spark, tmp_path):
     assert jobs.load_returns(spark, d).columns == [
         "org_name_raw", "WorkSheetName", "TableID", "MainCode", "RowNumber", "SubCode",
         "amount", "fy", "sector", "source_file", "schema_version"]
+
+
+def test_amount_parsing_handles_unicode_padding_and_near_numbers(spark):
+    from ledger_spark.functions.text import parse_amount
+
+    cases = {
+        " 12 ": Decimal("12"), "\t12 ": Decimal("12"), " 1 ": Decimal("1"),
+        "1e5": Decimal("100000"), "-1.5E-3": Decimal("-0.0015"), "+1": Decimal("1"),
+        "1.": None, ".5": None, "1d": None, "Infinity": None, "1 2": None, "0x10": None,
+        "1e": None, "--1": None, "١٢": None, "  ": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r["t"]: r["a"] for r in df.select("t", parse_amount("t").alias("a")).collect()}
+    assert got == cases
