@@ -259,3 +259,22 @@ def test_code_label_changes_ignore_padding_and_order(spark):
         ("EXP0001", "2023-24"): ("2021-22", ["Rent"], ["Rates", "Rent"]),
         ("EXP0002", "2021-22"): ("2020-21", ["Memo"], []),
     }
+
+
+def test_dimension_builds_fail_on_forms_without_codes(spark):
+    import pytest
+
+    # Made up for the test: a form sheet whose column holds words, not account codes.
+    cells = spark.createDataFrame([(1, 0, r, 1, f"Note {r}", "text") for r in range(1, 6)], CELLS)
+    forms = spark.createDataFrame([(1, 0, "TAC08 Op Exp")], "file_id long, sheet_index int, sheet_name string")
+    tm = spark.createDataFrame([(1, "forms 2021-22.xlsx", "2021-22")], "file_id long, file_name string, fy string")
+    with pytest.raises(ValueError, match="no account code found"):
+        templates.build_code_dimension(cells, forms, tm)
+    sheets = spark.createDataFrame([(1, 0, "Line list", 9, 9)], SCHEMAS["sheet_list"])
+    with pytest.raises(ValueError, match="no form line found"):
+        templates.build_lines_by_year(cells, sheets, tm)
+
+
+def test_require_rows_returns_the_rows_once_computed(spark):
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    assert sorted(r["x"] for r in templates.require_rows(df, "none").collect()) == [1, 2]
