@@ -67,11 +67,12 @@ def _share(num: str, den: str) -> Column:
     return F.when(F.col(den) != 0, F.col(num).cast("double") / F.col(den).cast("double"))
 
 
-def unmapped_summary(enriched: DataFrame) -> DataFrame:
-    """Per (fy, sector): unmapped and total rows, absolute totals and the unmapped share."""
+def unmapped_summary(enriched: DataFrame, keys=("fy", "sector")) -> DataFrame:
+    """Per (fy, sector), or other ``keys``: unmapped and total rows, absolute
+    totals and the unmapped share."""
     unm = F.col("is_unmapped") == 1
     return (
-        enriched.groupBy("fy", "sector")
+        enriched.groupBy(*keys)
         .agg(
             F.count_if(unm).alias("unmapped_rows"),
             F.count(F.lit(1)).alias("total_rows"),
@@ -82,6 +83,16 @@ def unmapped_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
+def unmapped_by_organisation(enriched: DataFrame) -> DataFrame:
+    """Unmapped rows and spend per (fy, sector, org_name_raw).
+
+    The measures of :func:`unmapped_summary` one level down, so the
+    organisations whose sheet names or codes miss the code list stand out.
+    One row per organisation spelling and year: small, and combined map-side.
+    """
+    return unmapped_summary(enriched, ("fy", "sector", "org_name_raw"))
+
+
 def top_unmapped_codes(enriched: DataFrame, years=tuple(config.RECENT_FYS),
                        k: int = config.TOP_UNMAPPED_K) -> DataFrame:
     """The ``k`` unmapped code groups of ``years`` with the largest absolute amounts."""

@@ -96,6 +96,11 @@ def unmapped_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.unmapped_summary(_enriched(Tables(spark, data_dir)))
 
 
+def unmapped_by_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmapped rows and spend per year, sector and organisation spelling."""
+    return coverage.unmapped_by_organisation(_enriched(Tables(spark, data_dir)))
+
+
 def top_unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.top_unmapped_codes(_enriched(Tables(spark, data_dir)))
 
