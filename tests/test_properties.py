@@ -78,3 +78,21 @@ def test_results_survive_repartitioning(spark, data_root):
     a = profiling.worksheet_summary(fact).collect()
     b = profiling.worksheet_summary(fact.repartition(7, "org_name_raw")).collect()
     assert rows_of(a) == rows_of(b)
+
+
+def test_join_key_diagnosis_scans_the_fact_once(spark, data_root):
+    df = jobs.diagnose_join_keys(spark, f"{data_root}/sf0.001")
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("return_rows.parquet") == 1
+    assert plan.count("ReusedExchange") >= 2
+
+
+def test_code_labels_need_one_grouping_per_sheet_row(spark, data_root):
+    from ledger_spark.operators import templates
+
+    t = Tables(spark, f"{data_root}/sf0.001")
+    anchors = spark.createDataFrame([(1, 0, 3, 2)], "file_id long, sheet_index int, anchor_row int, code_col int")
+    plan = templates.extract_code_labels(t.workbook_cells, anchors)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "SortMergeJoin" not in plan
