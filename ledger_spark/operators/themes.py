@@ -128,19 +128,28 @@ def spend_by_sector(detail: DataFrame) -> DataFrame:
 
 
 def theme_summary(it_by_year: DataFrame, intangibles_by_year: DataFrame,
-                  consultancy_by_year: DataFrame) -> DataFrame:
+                  consultancy_by_year: DataFrame, scale: int = 1) -> DataFrame:
     """One row per year of the intangibles totals with IT, intangibles and
-    consultancy amounts; a missing year gives 0."""
+    consultancy amounts; a missing year gives 0.
+
+    Amounts are divided by ``scale`` (1_000_000 for a report in millions);
+    the default keeps them in units, as they are stored.
+    """
     zero = F.lit(0).cast("decimal(38,6)")
+
+    def amount(c: str):
+        v = F.coalesce(c, zero)
+        return v if scale == 1 else (v / F.lit(scale)).cast("decimal(38,6)")
+
     return (
         intangibles_by_year.select("fy", "total_intangibles_value")
         .join(it_by_year.select("fy", "total_it_spend"), "fy", "left")
         .join(consultancy_by_year.select("fy", "total_consultancy_spend"), "fy", "left")
         .select(
             "fy",
-            F.coalesce("total_it_spend", zero).alias("it_spend"),
-            F.coalesce("total_intangibles_value", zero).alias("intangibles_value"),
-            F.coalesce("total_consultancy_spend", zero).alias("consultancy_spend"),
+            amount("total_it_spend").alias("it_spend"),
+            amount("total_intangibles_value").alias("intangibles_value"),
+            amount("total_consultancy_spend").alias("consultancy_spend"),
         )
     )
 

@@ -161,6 +161,8 @@ def test_theme_summary_follows_intangible_years(spark):
     cons = spark.createDataFrame([], "fy string, total_consultancy_spend decimal(38,6)")
     got = [tuple(r) for r in themes.theme_summary(it, intang, cons).collect()]
     assert got == [("2023-24", Decimal(7), Decimal(2), Decimal(0))]
+    millions = [tuple(r) for r in themes.theme_summary(it, intang, cons, scale=1_000_000).collect()]
+    assert millions == [("2023-24", Decimal("0.000007"), Decimal("0.000002"), Decimal(0))]
 
 
 def test_code_that_leaves_and_returns_is_new_again(spark):
