@@ -210,19 +210,27 @@ def fact_value_counts(fact: DataFrame, codes: DataFrame, k: int = 10) -> DataFra
             .unionByName(value_counts(codes, "fy", label="code_list.fy")))
 
 
-def null_profile(tables: dict, warn_pct: float = config.NULL_WARN_PCT) -> DataFrame:
+def null_profile(tables: dict, warn_pct: float = config.NULL_WARN_PCT, columns: dict | None = None,
+                 only_with_nulls: bool = False) -> DataFrame:
     """Per (table, column): NULL count, NULL percentage of the table's own rows
     and status 'pass' below ``warn_pct``, else 'warning'.
 
-    Each table is scanned once: one aggregate counts NULLs of all its columns.
+    ``columns`` maps a table name to the columns to check (for example the
+    key columns of the fact); other tables are checked in full. With
+    ``only_with_nulls`` the columns without a NULL are left out. Each table
+    is scanned once: one aggregate counts NULLs of all its checked columns.
     """
+    columns = columns or {}
     parts = []
     for name, df in tables.items():
+        cols = list(columns.get(name, df.columns))
         counts = df.agg(
             F.count(F.lit(1)).alias("__rows"),
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns],
+            *[F.count_if(F.col(c).isNull()).alias(c) for c in cols],
         )
-        long = counts.unpivot(["__rows"], df.columns, "column_name", "null_count")
+        long = counts.unpivot(["__rows"], cols, "column_name", "null_count")
+        if only_with_nulls:
+            long = long.filter(F.col("null_count") > 0)
         parts.append(long.select(
             F.lit(name).alias("table_name"), "column_name", "null_count",
             F.when(F.col("__rows") > 0, 100.0 * F.col("null_count") / F.col("__rows")).alias("null_percentage"),
@@ -235,6 +243,11 @@ def null_profile(tables: dict, warn_pct: float = config.NULL_WARN_PCT) -> DataFr
     )
 
 
+def table_preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a table, to show beside its profile."""
+    return df.limit(n)
+
+
 def table_profile(tables: dict) -> DataFrame:
     """Per (table, column): position from 1, type, and the table's row and column counts."""
     spark = next(iter(tables.values())).sparkSession

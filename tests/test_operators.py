@@ -140,6 +140,16 @@ def test_one_null_in_a_hundred_is_a_warning(spark):
     assert (got["null_count"], got["null_percentage"], got["status"]) == (1, 1.0, "warning")
 
 
+def test_null_profile_of_chosen_columns_and_only_those_with_nulls(spark):
+    df = spark.createDataFrame([(1, None, "a"), (2, "b", None), (3, "c", "d")], "k int, x string, y string")
+    picked = {r["column_name"] for r in profiling.null_profile({"t": df}, columns={"t": ["k", "x"]}).collect()}
+    assert picked == {"k", "x"}
+    with_nulls = {r["column_name"]: r["null_count"]
+                  for r in profiling.null_profile({"t": df}, only_with_nulls=True).collect()}
+    assert with_nulls == {"x": 1, "y": 1}
+    assert profiling.table_preview(df, 2).count() == 2
+
+
 def test_top_lines_adds_absolute_amounts(spark, tmp_path):
     rows = [row(1, 2, "Org A", "S", "EXP0001", "5"), row(2, 2, "Org A", "S", "EXP0001", "-5"),
             row(3, 2, "Org A", "S", "EXP0002", None)]
