@@ -9,7 +9,7 @@ bounded by the number of workbooks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_spark import config
@@ -136,6 +136,45 @@ def sheet_catalog(files: DataFrame, sheets: DataFrame) -> DataFrame:
     )
 
 
+def name_is(name: str) -> Column:
+    """Sheet rule: the raw sheet name equals ``name``."""
+    return F.col("sheet_name") == name
+
+
+def name_contains_all(words) -> Column:
+    """Sheet rule: the lower-cased sheet name contains every word of ``words``."""
+    low = F.lower(F.col("sheet_name"))
+    cond = F.lit(True)
+    for w in words:
+        cond = cond & low.contains(w.lower())
+    return cond
+
+
+def norm_name_is(target: str) -> Column:
+    """Sheet rule: the normalised sheet name equals ``target``."""
+    return norm("sheet_name") == target
+
+
+def stripped_name_starts(prefix: str) -> Column:
+    """Sheet rule: the stripped, lower-cased sheet name starts with ``prefix``."""
+    return F.lower(strip("sheet_name")).startswith(prefix)
+
+
+def pick_sheets(sheets: DataFrame, rule: Column, first: bool = True) -> DataFrame:
+    """Sheets (file_id, sheet_index, sheet_name) that satisfy ``rule``.
+
+    With ``first`` only each file's lowest-index match is kept; files without
+    a match have no row (an anti join against the files lists them). One
+    grouped aggregate over the sheet list, so it runs over any number of files.
+    """
+    s = sheets.filter(rule).select("file_id", "sheet_index", "sheet_name")
+    if not first:
+        return unique_sheets(s)
+    # Repeated listings of a sheet are copies, so the minimum needs no de-duplication.
+    return (s.groupBy("file_id").agg(F.min(F.struct("sheet_index", "sheet_name")).alias("s"))
+            .select("file_id", "s.sheet_index", "s.sheet_name"))
+
+
 def select_data_sheets(manifest: DataFrame, sheets: DataFrame,
                        target: str = config.ALL_DATA_SHEET) -> DataFrame:
     """Each data workbook's lowest-index sheet whose normalised name is ``target``.
@@ -143,12 +182,7 @@ def select_data_sheets(manifest: DataFrame, sheets: DataFrame,
     Columns: file_id, file_name, sheet_index, sheet_name, found. Files without
     such a sheet keep one row with NULL sheet and found false.
     """
-    picked = (
-        sheets.filter(norm("sheet_name") == target)
-        .groupBy("file_id")
-        .agg(F.min(F.struct("sheet_index", "sheet_name")).alias("s"))
-        .select("file_id", "s.sheet_index", "s.sheet_name")
-    )
+    picked = pick_sheets(sheets, norm_name_is(target))
     return manifest.select("file_id", "file_name").join(picked, "file_id", "left").select(
         "file_id", "file_name", "sheet_index", "sheet_name",
         F.col("sheet_index").isNotNull().alias("found"),
@@ -158,12 +192,8 @@ def select_data_sheets(manifest: DataFrame, sheets: DataFrame,
 def template_form_sheets(templates: DataFrame, sheets: DataFrame,
                          prefix: str = config.FORM_SHEET_PREFIX) -> DataFrame:
     """Template sheets holding code forms: stripped, lower-cased name starts with ``prefix``."""
-    return (
-        unique_sheets(sheets)
-        .join(templates.select("file_id"), "file_id", "left_semi")
-        .filter(F.lower(strip("sheet_name")).startswith(prefix))
-        .select("file_id", "sheet_index", "sheet_name")
-    )
+    forms = pick_sheets(sheets, stripped_name_starts(prefix), first=False)
+    return forms.join(templates.select("file_id"), "file_id", "left_semi")
 
 
 def best_mapping_sheet(manifest: DataFrame, sheets: DataFrame,

@@ -176,3 +176,22 @@ def test_amount_parsing_handles_unicode_padding_and_near_numbers(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r["t"]: r["a"] for r in df.select("t", parse_amount("t").alias("a")).collect()}
     assert got == cases
+
+
+def test_sheet_rules_pick_the_first_match_per_file(spark):
+    from ledger_spark.sources import manifest as mf
+
+    sheets = spark.createDataFrame([
+        (1, 0, "Cover"), (1, 2, "All Data"), (1, 1, "ALL_DATA"), (1, 1, "ALL_DATA"),
+        (2, 0, "Data (all providers)"), (2, 1, "Pivot - All providers"),
+        (3, 0, " tac08 Op Exp"), (3, 1, "TAC09"), (3, 2, "Notes"),
+    ], "file_id long, sheet_index int, sheet_name string")
+    first = {r["file_id"]: r["sheet_index"] for r in mf.pick_sheets(sheets, mf.norm_name_is("alldata")).collect()}
+    assert first == {1: 1}
+    both = {r["file_id"]: r["sheet_name"]
+            for r in mf.pick_sheets(sheets, mf.name_contains_all(["all", "data"])).collect()}
+    assert both == {1: "ALL_DATA", 2: "Data (all providers)"}
+    named = [tuple(r) for r in mf.pick_sheets(sheets, mf.name_is("Pivot - All providers")).collect()]
+    assert named == [(2, 1, "Pivot - All providers")]
+    forms = sorted(r["sheet_index"] for r in mf.pick_sheets(sheets, mf.stripped_name_starts("tac"), first=False).collect())
+    assert forms == [0, 1]
