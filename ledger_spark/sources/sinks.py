@@ -42,16 +42,23 @@ def publish_view(df: DataFrame, base_path: str, name: str, partition_by=("fy", "
     return df.sparkSession.table(name)
 
 
+# A report with at most this many rows may be written by a single task as one file.
+SINGLE_FILE_MAX_ROWS = 1_000_000
+
+
 def export_csv(df: DataFrame, path: str, single_file: bool = True, order_by=None) -> None:
     """Write a report as headered CSV, keeping leading and trailing spaces.
 
-    Reports are small aggregates, so by default they are written as one file;
-    pass ``single_file=False`` for large exports.
+    Reports are small aggregates, so by default they are written as one file
+    by one task, after checking that the report has at most
+    ``SINGLE_FILE_MAX_ROWS`` rows; a larger result (or ``single_file=False``)
+    is written by all tasks in parallel, still in ``order_by`` order across
+    the part files.
     """
     out = df
     if order_by:
         out = out.orderBy(*order_by)
-    if single_file:
+    if single_file and df.limit(SINGLE_FILE_MAX_ROWS + 1).count() <= SINGLE_FILE_MAX_ROWS:
         out = out.coalesce(1)
     (out.write.mode("overwrite")
         .option("header", True)

@@ -136,6 +136,17 @@ def test_csv_round_trip_keeps_spaces_commas_and_apostrophes(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(data, key=str)
 
 
+def test_large_csv_report_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SINGLE_FILE_MAX_ROWS", 3)
+    df = spark.range(40).repartition(4).selectExpr("id", "cast(id as string) as s")
+    sinks.export_csv(df, str(tmp_path / "big"))
+    sinks.export_csv(df.limit(3), str(tmp_path / "small"))
+    parts = lambda d: [p for p in (tmp_path / d).iterdir() if p.name.startswith("part-")]
+    assert len(parts("big")) > 1 and len(parts("small")) == 1
+    back = sinks.read_csv(spark, str(tmp_path / "big"), "id long, s string")
+    assert sorted(r["id"] for r in back.collect()) == list(range(40))
+
+
 def test_published_fact_prunes_year_partitions(spark, tmp_path):
     rows = [row(1, 1, "Org A", "S", "EXP0001", "1"), row(2, 2, "Org B", "S", "EXP0001", "2")]
     d = write_landing(spark, tmp_path, rows=rows)
