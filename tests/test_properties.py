@@ -96,3 +96,19 @@ def test_code_labels_need_one_grouping_per_sheet_row(spark, data_root):
     plan = templates.extract_code_labels(t.workbook_cells, anchors)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SortMergeJoin" not in plan
+
+
+def test_sample_redraws_a_stratum_the_threshold_left_short(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    # Keys all at or above 0.5 leave no survivor under the large stratum's threshold
+    # (about 0.13 for 300 rows and n = 10), so it must be drawn again over all rows.
+    def high_keys(seed, row_id):
+        return F.lit(0.5) + F.col(row_id).cast("double") / 1e6
+
+    monkeypatch.setattr(ranking, "_uniform", high_keys)
+    rows = [(i, "2023-24", "FT", i) for i in range(300)] + [(1000 + i, "2023-24", "Trust", 1000 + i) for i in range(5)]
+    df = spark.createDataFrame(rows, "line_no long, fy string, sector string, tag long")
+    got = ranking.stratified_sample(df, n=10, seed=1).collect()
+    assert Counter(r["sector"] for r in got) == {"FT": 10, "Trust": 5}
+    assert sorted(r["tag"] for r in got if r["sector"] == "FT") == list(range(10))
