@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_spark.llm.byte_bpe import round_trip
 from ledger_spark.llm.exact_dedup import exact_copies
+from ledger_spark.llm.frames import share_package
 from ledger_spark.llm.language_id import fit_languages, identify_language
 from ledger_spark.llm.ngram_join import ngram_components
 from ledger_spark.llm.packing import pack_documents
@@ -27,7 +28,7 @@ URL_RULES = [
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return share_package(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def _tokenizer(name: str) -> str:

@@ -18,15 +18,15 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_spark.llm.components import connected_components, in_blocks, spanning_links
 from ledger_spark.llm.frames import document_runs, key_groups, stored, text_bytes
 from ledger_spark.llm.hashing import RUN_BYTES, byte_table, shingle_sets
 
-#: Bits of a set's parity bitmap. Sets much larger than four times this are rarely told apart by it.
-BITMAP_BITS = 1024
+#: A set's parity bitmap has at least as many bits as the set has elements, within these bounds.
+BITMAP_BITS = (256, 4096)
 #: An n-gram in this many documents of one input split counts as frequent.
 FREQUENT_IN_SPLIT = 4
 #: At most so many frequent n-grams are ordered by their count; the others are ordered by hash. Results don't depend on it.
@@ -52,9 +52,12 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.min("id").alias("rep"), F.first("key").alias("key"), F.first("n").alias("n"), F.first("bits").alias("bits")))
 
     order = docs.sparkSession.sparkContext.broadcast(_frequent_grams(docs, words))
-    prefixes = docs.mapInArrow(_prefixes(words, percent, order), "gram long, key long").repartition("gram")
-    repeated = prefixes.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    lists = prefixes.join(repeated.select("gram"), "gram").distinct()
+    prefixes = (docs.mapInArrow(_prefixes(words, percent, order), "gram long, key long, n long")
+                .repartition("gram").dropDuplicates(["gram", "key"]))
+    by_size = Window.partitionBy("gram").orderBy("n")
+    fits = ((100 * F.lag("n").over(by_size) >= percent * F.col("n"))
+            | (100 * F.col("n") >= percent * F.lead("n").over(by_size)))
+    lists = prefixes.withColumn("fits", fits).where("fits").select("gram", "key")
     lists = lists.join(classes.select("key", "n", "bits", "rep"), "key")
     near = (in_blocks(lists, "gram", "rep", F.lit(1), 8192).select("block", "rep", "n", "bits")
             .repartition("block").sortWithinPartitions("block", "rep")
@@ -93,11 +96,12 @@ def _summaries(words: int):
             n, digests, keys, bits = [], [], [], []
             for grams in _sets(batch["text"], words):
                 digest, key = _set_key(grams)
-                parity = np.bincount((grams % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS) & 1
+                size = min(max(BITMAP_BITS[0], 1 << len(grams).bit_length()), BITMAP_BITS[1])
+                parity = np.bincount((grams % np.uint64(size)).astype(np.int64), minlength=size) & 1
                 n.append(len(grams))
                 digests.append(digest)
                 keys.append(key)
-                bits.append(np.packbits(parity.astype(np.uint8)).tobytes())
+                bits.append(np.packbits(parity.astype(np.uint8), bitorder="little").tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch["id"].cast(pa.int64()), pa.array(n, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(keys, pa.int64()), pa.array(bits, pa.binary())], ["id", "n", "digest", "key", "bits"])
@@ -130,7 +134,7 @@ def _prefixes(words: int, percent: int, order):
     def run(batches):
         frequent, counts = order.value
         for batch in batches:
-            grams_out, keys_out, seen = [], [], set()
+            grams_out, keys_out, sizes_out, seen = [], [], [], set()
             for grams in _sets(batch["text"], words):
                 n = len(grams)
                 key = _set_key(grams)[1]
@@ -144,9 +148,11 @@ def _prefixes(words: int, percent: int, order):
                 first = grams[np.argsort(rank, kind="stable")[:n - (n * percent + 99) // 100 + 1]]
                 grams_out.append(first)
                 keys_out.append(np.full(len(first), key, np.int64))
+                sizes_out.append(np.full(len(first), n, np.int64))
             if grams_out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams_out).view(np.int64)),
-                                                  pa.array(np.concatenate(keys_out))], ["gram", "key"])
+                                                  pa.array(np.concatenate(keys_out)), pa.array(np.concatenate(sizes_out))],
+                                                 ["gram", "key", "n"])
     return run
 
 
@@ -161,13 +167,23 @@ def _bitmap_links(percent: int):
             if len(group) < 2:
                 continue
             n = group["n"].to_numpy()
-            bits = np.frombuffer(b"".join(group["bits"].to_pylist()), np.uint64).reshape(len(group), -1)
+            bits = [np.frombuffer(x, np.uint64) for x in group["bits"].to_pylist()]
+            wide = np.array([len(x) for x in bits])
+            # Halves of a bitmap laid over each other are the bitmap of half the size.
+            tables = {w: np.zeros((len(bits), w), np.uint64) for w in {*wide.tolist(), *(wide // 2).tolist()}}
+            for i, x in enumerate(bits):
+                tables[len(x)][i], tables[len(x) // 2][i] = x, x[:len(x) // 2] ^ x[len(x) // 2:]
 
             def linked(i, others):
                 # Sets that link differ in at most (100 - percent) / (100 + percent) of both sizes' sum.
-                apart = np.bitwise_count(bits[others] ^ bits[i]).sum(1, dtype=np.int64)
-                return ((100 + percent) * apart <= (100 - percent) * (n[others] + n[i])) & (
-                    100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i]))
+                both = n[others] + n[i]
+                near = 100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i])
+                common = np.minimum(wide[others], wide[i])
+                for w in (int(wide[i]), int(wide[i]) // 2):
+                    at = np.flatnonzero(near & (common == w))
+                    apart = np.bitwise_count(tables[w][others[at]] ^ tables[w][i]).sum(1, dtype=np.int64)
+                    near[at] = (100 + percent) * apart <= (100 - percent) * both[at]
+                return near & (common >= wide[i] // 2)
 
             if links := spanning_links(len(group), linked):
                 yield _edges(group["rep"].to_numpy(), links)

@@ -18,12 +18,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledger_spark.llm.frames import document_runs, text_bytes
-from ledger_spark.llm.hashing import RUN_BYTES, byte_table, gram_hashes
+from ledger_spark.llm.hashing import RUN_BYTES, byte_table, gram_hashes, mixed
 
 GRAM = 24
 #: Pieces sorted together; an anchor's pieces are never separated.
@@ -57,7 +58,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
     marks = anchors.join(repeated, "anchor", "left_semi").groupBy(*key).agg(F.collect_set("anchor").alias("anchors"))
     pieces = rows.join(marks, key, "left").where("anchors IS NOT NULL").mapInArrow(
-        _pieces(length), "anchor long, id long, version long, start long, lead int, body binary")
+        _pieces(length), "anchor long, id long, version long, start long, lead int, end long, body binary")
     spans = (pieces.repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_repeats(length), "id long, version long, start long, end long")
              .groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
@@ -115,12 +116,18 @@ def _anchor_counts(length: int):
 
 
 def _pieces(length: int):
-    """The text around each repeated anchor: all strings that have it, and how far before it they start."""
+    """The text around each repeated anchor: all strings that have it, and how far before it they start.
+
+    Of equal pieces in a batch only the first keeps its text. The others repeat
+    it as a whole; they go along without text and without their anchor, so that
+    a passage in very many documents does not fill one partition.
+    """
     def run(batches):
         for batch in batches:
             ids, versions = batch["id"].to_numpy(), batch["version"].to_numpy()
             marks = batch["anchors"]
             marked, mark_at = marks.flatten().to_numpy(), np.append(0, np.cumsum(marks.value_lengths().to_numpy()))
+            bodies, parts = [], []
             for text, owner, edge, first, end, at, anchor in _runs(batch, length):
                 here = np.zeros(len(owner), bool)
                 for doc in np.unique(owner).tolist():
@@ -128,11 +135,21 @@ def _pieces(length: int):
                     here[a:b] = np.isin(anchor[a:b], marked[mark_at[doc]:mark_at[doc + 1]])
                 owner, edge, first, end, at, anchor = (x[here] for x in (owner, edge, first, end, at, anchor))
                 raw = text.tobytes()
-                bodies = [raw[s:e] for s, e in zip(first.tolist(), (end - 1 + length).tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), pa.array(ids[owner]), pa.array(versions[owner]), pa.array(first - edge),
-                     pa.array((at - first).astype(np.int32)), pa.array(bodies, pa.binary())],
-                    ["anchor", "id", "version", "start", "lead", "body"])
+                bodies += [raw[s:e] for s, e in zip(first.tolist(), (end - 1 + length).tolist())]
+                parts.append(np.stack([anchor, ids[owner], versions[owner], first - edge, at - first]))
+            if not bodies:
+                continue
+            anchor, owner, version, start, lead = np.concatenate(parts, 1)
+            earliest: dict[tuple[bytes, int], int] = {}
+            copies, places = np.zeros(len(bodies), bool), list(zip(owner.tolist(), version.tolist(), start.tolist()))
+            for i in np.lexsort((start, version, owner)).tolist():
+                first = earliest.setdefault((bodies[i], int(lead[i])), i)
+                copies[i] = places[first] != places[i]
+            sizes = np.array([len(x) for x in bodies], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.where(copies, mixed((owner ^ start).view(np.uint64)).view(np.int64), anchor)), pa.array(owner),
+                 pa.array(version), pa.array(start), pa.array(lead.astype(np.int32)), pa.array(start + sizes),
+                 pa.array(bodies, pa.binary(), mask=copies)], ["anchor", "id", "version", "start", "lead", "end", "body"])
     return run
 
 
@@ -141,6 +158,9 @@ def _repeats(length: int):
     def run(batches):
         held, rows = [], 0
         for batch in batches:
+            copies = batch["body"].is_null()
+            yield batch.filter(copies).select(["id", "version", "start", "end"])
+            batch = batch.filter(pc.invert(copies))
             if not batch.num_rows:
                 continue
             held.append(batch)

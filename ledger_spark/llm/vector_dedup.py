@@ -12,6 +12,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,7 +128,7 @@ def _buckets(tables: int, hashes: int):
     """One row per vector and bucket; vectors of other labels or lengths have other buckets."""
     def run(batches):
         for batch in batches:
-            sizes = pa.compute.binary_length(batch["unit"]).to_numpy(zero_copy_only=False)
+            sizes = pc.binary_length(batch["unit"]).to_numpy(zero_copy_only=False)
             for size in np.unique(sizes).tolist():
                 some = batch.filter(pa.array(sizes == size))
                 raw = np.frombuffer(b"".join(some["unit"].to_pylist()), np.uint64).reshape(len(some), -1)
