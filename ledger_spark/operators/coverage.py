@@ -18,7 +18,7 @@ totals with one probe per fact row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_spark import config
@@ -93,16 +93,13 @@ def unmapped_by_organisation(enriched: DataFrame) -> DataFrame:
     return unmapped_summary(enriched, ("fy", "sector", "org_name_raw"))
 
 
-def top_unmapped_codes(enriched: DataFrame, years=tuple(config.RECENT_FYS),
+def top_unmapped_codes(groups: DataFrame, years=tuple(config.RECENT_FYS),
                        k: int = config.TOP_UNMAPPED_K) -> DataFrame:
-    """The ``k`` unmapped code groups of ``years`` with the largest absolute amounts."""
+    """The ``k`` unmapped code groups of ``years`` with the largest absolute amounts, from :func:`mapping_groups`."""
     keys = ["fy", "sector", "WorkSheetName", "TableID", "SubCode"]
-    agg = (
-        enriched.filter((F.col("is_unmapped") == 1) & F.col("fy").isin(list(years)))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("rows"), _sum_dec(abs_amount()).alias("abs_amount"))
-    )
-    return agg.orderBy(F.desc_nulls_last("abs_amount"), *[F.asc_nulls_first(k_) for k_ in keys]).limit(k)
+    found = groups.filter((F.col("unmapped_rows") > 0) & F.col("fy").isin(list(years))).select(
+        *keys, F.col("unmapped_rows").alias("rows"), F.col("abs_unmapped").cast("decimal(38,6)").alias("abs_amount"))
+    return found.orderBy(F.desc_nulls_last("abs_amount"), *[F.asc_nulls_first(k_) for k_ in keys]).limit(k)
 
 
 def key_match_counts(dim: DataFrame, keys: list, label: str | None = None) -> DataFrame:
@@ -149,23 +146,55 @@ def strict_code_coverage(fact: DataFrame, codes: DataFrame) -> DataFrame:
 
 def weighted_code_coverage(fact: DataFrame, codes: DataFrame) -> DataFrame:
     """Per (fy, sector): rows and absolute amounts of fact rows whose code has no
-    code-list row by normalised sheet, counted after fan-out."""
+    code-list row by normalised sheet, counted after fan-out.
+
+    The fact is summed per raw sheet name and code first, so names are normalised
+    and the code list is probed once per group instead of once per row.
+    """
     keys = ["fy", "ws_key", "SubCode"]
-    c = key_match_counts(with_worksheet_key(codes), keys)
-    f = with_worksheet_key(fact).select("sector", *keys, "amount")
-    j = _weighted(f, c, keys).withColumn("a", abs_amount() * F.col("w"))
+    groups = fact.groupBy("fy", "sector", "WorkSheetName", "SubCode").agg(
+        F.count(F.lit(1)).alias("rows"), _sum_dec(abs_amount()).alias("abs_amount"))
+    j = _weighted(with_worksheet_key(groups), key_match_counts(with_worksheet_key(codes), keys), keys)
+    a = F.col("abs_amount") * F.col("w")
     return (
         j.groupBy("fy", "sector")
         .agg(
-            F.sum("w").alias("fact_rows"),
-            F.count_if(~F.col("hit")).alias("unmatched_rows"),
-            _sum_dec(F.col("a")).alias("abs_total_amount"),
-            _sum_dec(F.when(~F.col("hit"), F.col("a"))).alias("abs_unmatched_amount"),
+            F.sum(F.col("rows") * F.col("w")).alias("fact_rows"),
+            F.sum(F.when(~F.col("hit"), F.col("rows")).otherwise(F.lit(0))).alias("unmatched_rows"),
+            _sum_dec(a).alias("abs_total_amount"),
+            _sum_dec(F.when(~F.col("hit"), a)).alias("abs_unmatched_amount"),
         )
         .withColumn("share_unmatched_abs", _share("abs_unmatched_amount", "abs_total_amount"))
     )
 
 
+def mapping_groups(fact: DataFrame, providers: DataFrame, codes: DataFrame) -> DataFrame:
+    """Mapped and unmapped totals of the enriched fact per year, sector, sheet, table and code.
+
+    Gives what grouping the output of :func:`enrich` would, without building it:
+    fact rows are weighted by their register matches and summed, and each group
+    is then multiplied by its code-list matches.
+    """
+    org, keys = ["sector", "org_name_raw"], ["fy", "ws_key", "SubCode"]
+    rows = _weighted(fact, key_match_counts(providers, org), org)
+    groups = rows.groupBy("fy", "sector", "WorkSheetName", "TableID", "SubCode").agg(
+        F.sum("w").alias("rows"), _sum_dec(abs_amount() * F.col("w")).alias("abs_amount"))
+    matches = key_match_counts(with_worksheet_key(codes), keys, "subcode_label")
+    all_of, unmapped = F.coalesce("n_match", F.lit(1)), F.coalesce("n_null_label", F.lit(1))
+    return with_worksheet_key(groups).join(matches, keys, "left").select(
+        "fy", "sector", "WorkSheetName", "TableID", "SubCode",
+        (F.col("rows") * all_of).alias("total_rows"), (F.col("rows") * unmapped).alias("unmapped_rows"),
+        (F.col("abs_amount") * all_of).alias("abs_total"), (F.col("abs_amount") * unmapped).alias("abs_unmapped"))
+
+
+def unmapped_totals(groups: DataFrame) -> DataFrame:
+    """:func:`unmapped_summary` from :func:`mapping_groups`."""
+    return groups.groupBy("fy", "sector").agg(
+        F.sum("unmapped_rows").alias("unmapped_rows"), F.sum("total_rows").alias("total_rows"),
+        _sum_dec(F.col("abs_total")).alias("abs_total"), _sum_dec(F.col("abs_unmapped")).alias("abs_unmapped"),
+    ).withColumn("share_abs_unmapped", _share("abs_unmapped", "abs_total"))
+
+
 DIAGNOSE_KEY_SETS = {
     "fy+SubCode": ["fy", "SubCode"],
     "fy+TableID+SubCode": ["fy", "TableID", "SubCode"],
@@ -231,3 +260,42 @@ def unregistered_organisations(fact: DataFrame, providers: DataFrame) -> DataFra
         _sum_dec(abs_amount()).alias("abs_amount"),
     )
     return seed.join(providers.select(*keys), keys, "left_anti")
+
+
+def spend_by_line_category(fact: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fact totals per year, sector and the categories of the form line catalogue.
+
+    A fact row takes the categories of the catalogue lines with its table, codes
+    and row number if those lines agree; without a line, or if they differ, its
+    categories are NULL. Every fact row counts once.
+    """
+    key, categories = config.LINE_KEY, ["category_1", "category_2", "is_digital_data_it"]
+    agreed = lines.groupBy(*key).agg(F.collect_set(F.struct(*categories)).alias("kinds")).filter(F.size("kinds") == 1).select(
+        *key, *[F.col("kinds")[0][c].alias(c) for c in categories])
+    groups = fact.groupBy("fy", "sector", *key).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("total"), F.sum(abs_amount()).alias("abs_total"))
+    out = groups.join(agreed, key, "left").groupBy("fy", "sector", *categories).agg(
+        F.sum("rows").alias("rows"), F.sum("total").cast("decimal(38,6)").alias("total_amount"),
+        _sum_dec(F.col("abs_total")).alias("abs_amount"))
+    everything = F.sum("abs_amount").over(Window.partitionBy("fy", "sector"))
+    return out.withColumn("all_abs", everything).withColumn("share_abs", _share("abs_amount", "all_abs")).drop("all_abs")
+
+
+def propose_code_labels(groups: DataFrame, codes: DataFrame) -> DataFrame:
+    """A label for each unmapped (fy, ws_key, SubCode) of :func:`mapping_groups`, from the nearest listed year.
+
+    Codes match without surrounding spaces. Of years equally near the earliest
+    counts, of several labels in it the least. Codes without any label stay, with
+    NULLs.
+    """
+    year = lambda c: F.regexp_extract(c, "^([0-9]{4})", 1).try_cast("int")
+    code = F.regexp_replace("SubCode", "^ +| +$", "")
+    unmapped = with_worksheet_key(groups.filter("unmapped_rows > 0")).groupBy("fy", "ws_key", "SubCode").agg(
+        F.sum("unmapped_rows").alias("rows"), _sum_dec(F.col("abs_unmapped")).alias("abs_amount")).withColumn("code", code)
+    labels = with_worksheet_key(codes).filter(F.col("subcode_label").isNotNull() & year("fy").isNotNull()).groupBy(
+        "ws_key", code.alias("code"), F.col("fy").alias("label_fy")).agg(F.min("subcode_label").alias("label"))
+    listed = labels.groupBy("ws_key", "code").agg(F.collect_list(F.struct("label_fy", "label")).alias("listed"))
+    nearest = F.array_min(F.transform("listed", lambda x: F.struct(
+        F.abs(year(x["label_fy"]) - year("fy")).alias("years"), x["label_fy"].alias("label_fy"), x["label"].alias("label"))))
+    return unmapped.join(listed, ["ws_key", "code"], "left").withColumn("near", nearest).select(
+        "fy", "ws_key", "SubCode", "rows", "abs_amount", "near.label_fy", F.col("near.label").alias("proposed_label"))

@@ -192,7 +192,7 @@ def provider_name_variants(fact: DataFrame, providers: DataFrame) -> DataFrame:
         seed.join(reg, keys)
         .groupBy("provider_id")
         .agg(
-            F.count(F.lit(1)).alias("n_spellings"),
+            F.countDistinct("org_name_raw").alias("n_spellings"),
             F.array_sort(F.collect_set("org_name_raw")).alias("spellings"),
             F.array_sort(F.collect_set("sector")).alias("sectors"),
             F.min("first_fy_seen").alias("first_fy_seen"),
@@ -225,7 +225,7 @@ def provider_spend_by_year(fact: DataFrame, providers: DataFrame) -> DataFrame:
             F.sum("rows").cast("long").alias("rows"),
             F.sum("total").cast("decimal(38,6)").alias("total_amount"),
             F.coalesce(F.sum("abs_total"), F.lit(0)).cast("decimal(38,6)").alias("abs_amount"),
-            F.countDistinct(*keys).alias("n_spellings"),
+            F.countDistinct("org_name_raw").alias("n_spellings"),
         )
     )
 

@@ -289,3 +289,17 @@ def approx_dataset_overview(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("total_records"),
         F.count("amount").alias("non_null_amounts"),
     )
+
+
+def double_counted_amounts(fact: DataFrame) -> DataFrame:
+    """Per (fy, sector): rows and amounts of rows that repeat another in every column.
+
+    All but one of equal rows (NULLs alike) are surplus. Equal rows are counted
+    before the shuffle, so a row repeated very often moves once per task.
+    """
+    surplus, amount = F.col("copies") - 1, F.coalesce("amount", F.lit(0))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,6)")
+    return fact.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("copies")).groupBy("fy", "sector").agg(
+        F.sum("copies").alias("total_rows"), F.sum(surplus).alias("surplus_rows"),
+        total(amount * F.col("copies")).alias("total_amount"), total(amount * surplus).alias("surplus_amount"),
+        total(F.abs(amount) * surplus).alias("abs_surplus"))

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from ledger_spark import config
 from ledger_spark.operators import coverage, evolution, profiling, ranking, templates, themes
-from ledger_spark.session import run_dir
-from ledger_spark.sources import headers, manifest, returns, sinks
+from ledger_spark.session import run_dir, stored
+from ledger_spark.sources import headers, manifest, returns, sinks, workbooks
 from ledger_spark.sources.tables import Tables
 from ledger_spark.streaming import returns_stream
 
@@ -37,6 +37,10 @@ def _enriched(t: Tables) -> DataFrame:
     return coverage.enrich(_fact(t), t.provider_register, t.code_list)
 
 
+def _mapping_groups(t: Tables) -> DataFrame:
+    return coverage.mapping_groups(_fact(t), t.provider_register, t.code_list)
+
+
 def _data_manifest(t: Tables) -> DataFrame:
     return manifest.workbook_manifest(t.return_files)
 
@@ -80,6 +84,12 @@ def publish_enriched_view(spark: SparkSession, data_dir: str, name: str = "fact_
     return sinks.publish_view(_enriched(t), run_dir(spark, "views"), name)
 
 
+def decode_submitted_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of every sheet of the workbooks that single organisations sent in; ``file_id`` is their ``book_id``."""
+    books = spark.read.parquet(f"{data_dir}/submitted_workbooks.parquet")
+    return workbooks.decode_workbook_cells(books.select(F.col("book_id").alias("file_id"), "content"))
+
+
 def load_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.load_qc(_fact(Tables(spark, data_dir)))
 
@@ -93,7 +103,7 @@ def build_provider_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 # Coverage -------------------------------------------------------------------
 
 def unmapped_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coverage.unmapped_summary(_enriched(Tables(spark, data_dir)))
+    return coverage.unmapped_totals(_mapping_groups(Tables(spark, data_dir)))
 
 
 def unmapped_by_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +112,24 @@ def unmapped_by_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coverage.top_unmapped_codes(_enriched(Tables(spark, data_dir)))
+    return coverage.top_unmapped_codes(_mapping_groups(Tables(spark, data_dir)))
+
+
+def double_counted_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated rows inflate the totals of each year and sector."""
+    return profiling.double_counted_amounts(_fact(Tables(spark, data_dir)))
+
+
+def spend_by_line_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per year, sector and the categories that people gave the form lines."""
+    t = Tables(spark, data_dir)
+    return coverage.spend_by_line_category(_fact(t), t.line_catalog)
+
+
+def propose_code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A label for every unmapped code from the nearest year whose code list has one."""
+    t = Tables(spark, data_dir)
+    return coverage.propose_code_labels(_mapping_groups(t), t.code_list)
 
 
 def provider_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,7 +498,7 @@ def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     map_cols = headers.resolve_columns(cells, map_sheets, config.MAPPING_ALIASES)
     missing = headers.missing_columns(data_cols, data_sheets, config.DATA_REQUIRED).unionByName(
         headers.missing_columns(map_cols, map_sheets, config.MAPPING_REQUIRED))
-    for r in missing.limit(20).collect():
+    for r in missing.toLocalIterator():
         log.warning("sheet %s of workbook %s has no column for %s", r["sheet_index"], r["file_id"], r["target"])
     return data_cols.unionByName(map_cols)
 
@@ -508,8 +535,8 @@ def build_code_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     tm = manifest.template_manifest(t.return_files)
     forms = _form_sheets(t)
     # Anchors, labels and table ids each read the form cells; they are
-    # selected and de-duplicated once and checkpointed to the shared folder.
-    cells = templates.unique_cells(templates.cells_of(t.workbook_cells, forms)).checkpoint()
+    # selected and de-duplicated once and stored in the shared folder.
+    cells = stored(templates.unique_cells(templates.cells_of(t.workbook_cells, forms)), "form_cells")
     dim = templates.build_code_dimension(cells, forms, tm, check=False)
     # The emptiness check reads the written table, so the mining runs once.
     out = sinks.publish_table(dim, f"{run_dir(spark, 'code_dimension')}/table", partition_by=("fy",))
@@ -532,36 +559,36 @@ def build_lines_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streaming -------------------------------------------------------------------------
 
-def _rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns_stream.return_rows_stream(spark, data_dir, file_glob="return_rows.parquet")
+def _streamed_fact(t: Tables, spark: SparkSession, data_dir: str) -> DataFrame:
+    # The pattern matches the table whether it is one file or a folder of part files.
+    rows = returns_stream.return_rows_stream(spark, f"{data_dir}/return_rows.parque[t]")
+    return returns_stream.fact_stream(rows, t.return_files, t.sheet_list, t.workbook_cells)
 
 
-def incremental_return_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the return rows into a partitioned fact with a restartable checkpoint."""
-    t = Tables(spark, data_dir)
-    base = run_dir(spark, "incremental_fact")
-    rows = _rows_stream(spark, data_dir)
-    stream = returns_stream.fact_stream(rows, t.return_files, t.sheet_list, t.workbook_cells)
+def incremental_return_load(spark: SparkSession, data_dir: str, progress: str | None = None) -> DataFrame:
+    """Stream the return rows into a partitioned fact.
+
+    A call with the ``progress`` folder of an earlier one takes only rows that
+    arrived since; without it the load starts in a new folder.
+    """
+    base = progress or run_dir(spark, "incremental_fact")
+    stream = _streamed_fact(Tables(spark, data_dir), spark, data_dir)
     returns_stream.append_fact(stream, f"{base}/fact", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/fact").select(*returns.FACT_COLUMNS)
 
 
-def streaming_load_qc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep load control totals current while return rows stream in."""
-    t = Tables(spark, data_dir)
-    base = run_dir(spark, "stream_load_qc")
-    rows = _rows_stream(spark, data_dir)
-    stream = returns_stream.fact_stream(rows, t.return_files, t.sheet_list, t.workbook_cells)
-    returns_stream.keep_current(returns_stream.stream_load_qc(stream), f"{base}/out", f"{base}/checkpoint")
+def streaming_load_qc(spark: SparkSession, data_dir: str, progress: str | None = None) -> DataFrame:
+    """Keep load control totals current while return rows stream in; ``progress`` as in the incremental load."""
+    base = progress or run_dir(spark, "stream_load_qc")
+    totals = returns_stream.stream_load_qc(_streamed_fact(Tables(spark, data_dir), spark, data_dir))
+    returns_stream.keep_current(totals, f"{base}/out", f"{base}/checkpoint")
     return returns_stream.read_current(spark, f"{base}/out")
 
 
-def streaming_unmapped_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep unmapped-spend totals current while return rows stream in."""
+def streaming_unmapped_summary(spark: SparkSession, data_dir: str, progress: str | None = None) -> DataFrame:
+    """Keep unmapped-spend totals current while return rows stream in; ``progress`` as in the incremental load."""
     t = Tables(spark, data_dir)
-    base = run_dir(spark, "stream_unmapped")
-    rows = _rows_stream(spark, data_dir)
-    stream = returns_stream.fact_stream(rows, t.return_files, t.sheet_list, t.workbook_cells)
-    agg = returns_stream.stream_unmapped_summary(stream, t.provider_register, t.code_list)
-    returns_stream.keep_current(agg, f"{base}/out", f"{base}/checkpoint")
+    base = progress or run_dir(spark, "stream_unmapped")
+    totals = returns_stream.stream_unmapped_summary(_streamed_fact(t, spark, data_dir), t.provider_register, t.code_list)
+    returns_stream.keep_current(totals, f"{base}/out", f"{base}/checkpoint")
     return returns_stream.read_current(spark, f"{base}/out")

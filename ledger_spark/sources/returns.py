@@ -5,9 +5,8 @@ all-data sheet, keyed by (file_id, sheet_index). The year and sector of a row
 come only from its file's name, so the loader builds a small manifest of data
 files and their all-data sheets, checks it, and joins it to the rows.
 
-The manifest holds one row per data workbook, so it is broadcast (after its
-size is checked) and the join runs inside the scan stage of the rows: the fact
-never shuffles on its way in.
+The manifest holds one row per data workbook and is stored before the join, so
+Spark knows its size and broadcasts it: the rows join inside their scan stage.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledger_spark import config
 from ledger_spark.functions.text import parse_amount
+from ledger_spark.session import stored
 from ledger_spark.sources import headers, manifest as mf
 
 FACT_COLUMNS = [
@@ -25,15 +25,6 @@ FACT_COLUMNS = [
 ]
 
 
-MANIFEST_SCHEMA = (
-    "file_id bigint, file_name string, sector string, fy string, valid boolean, "
-    "sheet_index int, sheet_name string, found boolean, missing array<string>"
-)
-# A manifest with more workbooks than this is joined as a DataFrame instead of
-# being checked and broadcast from the driver (about 100 bytes a row).
-MANIFEST_MAX_FILES = 50_000
-
-
 def data_sheet_manifest(files: DataFrame, sheets: DataFrame, cells: DataFrame,
                         folder: str = config.RETURNS_FOLDER,
                         aliases: dict = config.DATA_ALIASES,
@@ -60,26 +51,6 @@ def data_sheet_manifest(files: DataFrame, sheets: DataFrame, cells: DataFrame,
     )
 
 
-def check_manifest_rows(rows) -> None:
-    """Raise on the load guards over collected manifest rows.
-
-    Guards: the folder has a data workbook; every globbed name matches the
-    pattern; every data workbook has an all-data sheet; every all-data sheet's
-    header row has each required column.
-    """
-    if not rows:
-        raise ValueError("no data workbook found in the folder")
-    for r in sorted(rows, key=lambda r: r["file_name"]):
-        if not r["valid"]:
-            raise ValueError(f"data workbook name does not match the pattern: {r['file_name']}")
-    for r in sorted(rows, key=lambda r: r["file_name"]):
-        if not r["found"]:
-            raise ValueError(f"data workbook has no all-data sheet: {r['file_name']}")
-        if r["missing"]:
-            raise ValueError(f"all-data sheet of {r['file_name']} lacks required columns: "
-                             f"{', '.join(r['missing'])}")
-
-
 def check_manifest(manifest: DataFrame) -> int:
     """Raise on the load guards with one small aggregate job; return the workbook count."""
     row = manifest.agg(
@@ -87,7 +58,7 @@ def check_manifest(manifest: DataFrame) -> int:
         F.min(F.when(~F.col("valid"), F.col("file_name"))).alias("malformed"),
         F.min(F.when(F.col("valid") & ~F.col("found"), F.col("file_name"))).alias("no_sheet"),
         F.min(F.when(F.size("missing") > 0,
-                     F.concat_ws(": ", "file_name", F.array_join("missing", ", ")))).alias("no_column"),
+                     F.concat_ws(" lacks required columns: ", "file_name", F.array_join("missing", ", ")))).alias("no_column"),
     ).collect()[0]
     if row["n"] == 0:
         raise ValueError("no data workbook found in the folder")
@@ -96,73 +67,29 @@ def check_manifest(manifest: DataFrame) -> int:
     if row["no_sheet"] is not None:
         raise ValueError(f"data workbook has no all-data sheet: {row['no_sheet']}")
     if row["no_column"] is not None:
-        raise ValueError(f"all-data sheet lacks required columns: {row['no_column']}")
+        raise ValueError(f"all-data sheet of {row['no_column']}")
     return row["n"]
 
 
-_MANIFEST_MEMO: dict = {}
-
-
-def _fingerprint(spark, frames, folder: str):
-    """Identity of the files behind ``frames``: path, size and modification time.
-
-    None when a frame is not read from files, so nothing is memoised for it.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [spark.sparkContext.applicationId, folder]
-    for df in frames:
-        paths = df.inputFiles()
-        if not paths:
-            return None
-        for p in sorted(paths):
-            path = jvm.org.apache.hadoop.fs.Path(p)
-            st = path.getFileSystem(conf).getFileStatus(path)
-            parts.append((p, st.getLen(), st.getModificationTime()))
-    return tuple(parts)
-
-
 def checked_data_sheets(files: DataFrame, sheets: DataFrame, cells: DataFrame,
                         folder: str = config.RETURNS_FOLDER, check: bool = True) -> DataFrame:
     """The checked data sheets (file_id, sheet_index, file_name, sector, fy).
 
-    The manifest holds one row per data workbook, like a file listing. It is
-    computed in one job and checked; with at most ``MANIFEST_MAX_FILES`` rows
-    (a proven size) it is broadcast into the scan of the return rows, so the
-    fact is never shuffled or broadcast itself. Above that bound it stays
-    distributed: it is checked with one aggregate and joined as a DataFrame,
-    and the planner picks the join.
-
-    The collected rows are kept for the life of the Spark application, keyed
-    by the path, size and modification time of every file behind the three
-    inputs, so later jobs over unchanged inputs skip the manifest job; any
-    change to those files builds and checks it again.
+    The manifest has one row per data workbook, like a file listing. It is
+    stored once, checked from the stored copy and joined from there: Spark
+    broadcasts it into the scan of the return rows while its size allows.
     """
-    m = data_sheet_manifest(files, sheets, cells, folder)
-    spark = files.sparkSession
-    key = _fingerprint(spark, (files, sheets, cells), folder)
-    rows = _MANIFEST_MEMO.get(key) if key else None
-    if rows is None:
-        rows = m.limit(MANIFEST_MAX_FILES + 1).collect()
-        if key and len(rows) <= MANIFEST_MAX_FILES:
-            _MANIFEST_MEMO[key] = rows
-    cols = ["file_id", "sheet_index", "file_name", "sector", "fy"]
-    if len(rows) <= MANIFEST_MAX_FILES:
-        if check:
-            check_manifest_rows(rows)
-        good = [r for r in rows if r["valid"] and r["found"]]
-        local = spark.createDataFrame(good, MANIFEST_SCHEMA) if good else spark.createDataFrame([], MANIFEST_SCHEMA)
-        return F.broadcast(local.select(*cols))
+    manifest = stored(data_sheet_manifest(files, sheets, cells, folder), "manifest")
     if check:
-        check_manifest(m)
-    return m.filter(F.col("valid") & F.col("found")).select(*cols)
+        check_manifest(manifest)
+    return manifest.filter(F.col("valid") & F.col("found")).select("file_id", "sheet_index", "file_name", "sector", "fy")
 
 
 def rows_to_fact(rows: DataFrame, sheets: DataFrame, lineage: bool = False) -> DataFrame:
     """Join return rows to their data sheets and project the fact columns.
 
     ``sheets`` has file_id, sheet_index, file_name, sector, fy (one row per data
-    sheet) and must be small; the caller decides whether to broadcast it.
+    sheet).
     Repeated rows stay separate rows; amounts that are not plain numbers become
     NULL and their rows are kept. With ``lineage``, line_no and loaded_at are
     kept for operators that need a stable row identity.

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def publish_table(df: DataFrame, path: str, partition_by=("fy", "sector"),
@@ -42,24 +41,13 @@ def publish_view(df: DataFrame, base_path: str, name: str, partition_by=("fy", "
     return df.sparkSession.table(name)
 
 
-# A report with at most this many rows may be written by a single task as one file.
-SINGLE_FILE_MAX_ROWS = 1_000_000
-
-
-def export_csv(df: DataFrame, path: str, single_file: bool = True, order_by=None) -> None:
+def export_csv(df: DataFrame, path: str, order_by=None) -> None:
     """Write a report as headered CSV, keeping leading and trailing spaces.
 
-    Reports are small aggregates, so by default they are written as one file
-    by one task, after checking that the report has at most
-    ``SINGLE_FILE_MAX_ROWS`` rows; a larger result (or ``single_file=False``)
-    is written by all tasks in parallel, still in ``order_by`` order across
-    the part files.
+    With ``order_by`` the rows are in that order within and across the part
+    files. Adaptive execution merges the partitions of a small report into one.
     """
-    out = df
-    if order_by:
-        out = out.orderBy(*order_by)
-    if single_file and df.limit(SINGLE_FILE_MAX_ROWS + 1).count() <= SINGLE_FILE_MAX_ROWS:
-        out = out.coalesce(1)
+    out = df.orderBy(*order_by) if order_by else df
     (out.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
@@ -76,14 +64,3 @@ def read_csv(spark, path: str, schema) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
-
-
-def as_metric_rows(one_row: DataFrame, formats: dict | None = None) -> DataFrame:
-    """Unpivot a one-row frame into (metric, value) rows, values as text.
-
-    ``formats`` maps a column to a Column expression producing its text; other
-    columns are cast to string.
-    """
-    formats = formats or {}
-    cols = [formats.get(c, F.col(c).cast("string")).alias(c) for c in one_row.columns]
-    return one_row.select(*cols).unpivot([], one_row.columns, "metric", "value")

@@ -290,3 +290,41 @@ def test_dimension_builds_fail_on_forms_without_codes(spark):
 def test_require_rows_returns_the_rows_once_computed(spark):
     df = spark.createDataFrame([(1,), (2,)], "x int")
     assert sorted(r["x"] for r in templates.require_rows(df, "none").collect()) == [1, 2]
+
+
+FACT = ("org_name_raw string, WorkSheetName string, TableID int, MainCode string, RowNumber int, SubCode string, "
+        "amount decimal(28,6), fy string, sector string")
+
+
+def test_repeated_rows_inflate_totals(spark):
+    from ledger_spark.operators.profiling import double_counted_amounts
+    row = ("Org", "S", 1, "A", None, "X", Decimal("-5"), "2022-23", "FT")
+    fact = spark.createDataFrame([row, row, row, (*row[:6], None, *row[7:]), (*row[:6], Decimal("7"), *row[7:])], FACT)
+    assert [tuple(r) for r in double_counted_amounts(fact).collect()] == [("2022-23", "FT", 5, 2, -8, -10, 10)]
+
+
+def test_categories_need_agreeing_lines(spark):
+    fact = spark.createDataFrame([("Org", "S", 1, "A", 1, c, Decimal(a), "2022-23", "FT") for c, a in (("X", 3), ("X", -1), ("Y", 4), ("Z", 0))], FACT)
+    lines = spark.createDataFrame([(1, "A", 1, "X", "IT", None, "Y"), (1, "A", 1, "X", "IT", None, "Y"), (1, "A", 1, "Y", "IT", None, "Y"),
+                                   (1, "A", 1, "Y", None, None, "N")],
+                                  "TableID int, MainCode string, RowNumber int, SubCode string, category_1 string, category_2 string, is_digital_data_it string")
+    out = {r["category_1"]: tuple(r)[5:] for r in coverage.spend_by_line_category(fact, lines).collect()}
+    assert out == {"IT": (2, 2, 4, 0.5), None: (2, 4, 4, 0.5)}
+
+
+def test_labels_come_from_the_nearest_year(spark):
+    groups = spark.createDataFrame([("2021-22", "FT", "Sheet 1", 1, " X", 3, 2, Decimal(9), Decimal(5)), ("2021-22", "FT", "Sheet 1", 2, "Q", 1, 1, Decimal(1), Decimal(1))],
+                                   "fy string, sector string, WorkSheetName string, TableID int, SubCode string, total_rows long, "
+                                   "unmapped_rows long, abs_total decimal(38,6), abs_unmapped decimal(38,6)")
+    codes = spark.createDataFrame([("2022-23", "sheet1", "X ", "late"), ("2020-21", "SHEET 1", "X", "b"), ("2020-21", "sheet1", "X", "a"), ("none", "sheet1", "X", "no")],
+                                  "fy string, WorkSheetName string, SubCode string, subcode_label string")
+    out = {r["SubCode"]: tuple(r)[3:] for r in coverage.propose_code_labels(groups, codes).collect()}
+    assert out == {" X": (2, 5, "2020-21", "a"), "Q": (1, 1, None, None)}
+
+
+def test_a_converted_provider_counts_its_spelling_once(spark):
+    from ledger_spark.operators.evolution import provider_name_variants, provider_spend_by_year
+    fact = spark.createDataFrame([("Org", "S", 1, "A", 1, "X", Decimal(1), "2022-23", s) for s in ("FT", "Trust")], FACT)
+    register = spark.createDataFrame([(s, "Org", "P1") for s in ("FT", "Trust")], "sector string, org_name_raw string, provider_id string")
+    assert provider_name_variants(fact, register).first()["n_spellings"] == 1
+    assert provider_spend_by_year(fact, register).first()["n_spellings"] == 1

@@ -136,15 +136,19 @@ def test_csv_round_trip_keeps_spaces_commas_and_apostrophes(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(data, key=str)
 
 
-def test_large_csv_report_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "SINGLE_FILE_MAX_ROWS", 3)
-    df = spark.range(40).repartition(4).selectExpr("id", "cast(id as string) as s")
-    sinks.export_csv(df, str(tmp_path / "big"))
-    sinks.export_csv(df.limit(3), str(tmp_path / "small"))
-    parts = lambda d: [p for p in (tmp_path / d).iterdir() if p.name.startswith("part-")]
-    assert len(parts("big")) > 1 and len(parts("small")) == 1
-    back = sinks.read_csv(spark, str(tmp_path / "big"), "id long, s string")
-    assert sorted(r["id"] for r in back.collect()) == list(range(40))
+def test_csv_report_is_in_order_with_a_header(spark, tmp_path):
+    df = spark.range(40).repartition(4).selectExpr("id", "concat(' ', id) as s")
+    sinks.export_csv(df, str(tmp_path / "out"), order_by=["id"])
+    lines = [x for p in sorted((tmp_path / "out").glob("part-*")) for x in p.read_text().splitlines() if x != "id,s"]
+    assert lines == [f"{i}, {i}" for i in range(40)]
+
+
+def test_every_missing_column_is_reported(spark, tmp_path, caplog):
+    files = [(i, f"/landing/returns/TAC_Trusts_20{i}-{i + 1}.xlsx", f"TAC_Trusts_20{i}-{i + 1}.xlsx", 1, T0) for i in range(10, 16)]
+    d = write_landing(spark, tmp_path, files=files, sheets=[(f[0], 0, "All data", 1, 1) for f in files],
+                      cells=[(f[0], 0, 0, 0, "SubCode", "text") for f in files])
+    jobs.resolve_columns(spark, d)
+    assert len([r for r in caplog.records if "has no column for" in r.message]) > 20
 
 
 def test_published_fact_prunes_year_partitions(spark, tmp_path):

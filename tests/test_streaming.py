@@ -79,3 +79,18 @@ def test_streaming_totals_equal_batch_totals_after_restart(spark, tmp_path):
     batch = coverage.unmapped_summary(coverage.enrich(fact, t.provider_register, t.code_list))
     got = rs.read_current(spark, out_un).select(*batch.columns)
     assert rows_of(got.collect()) == rows_of(batch.collect())
+
+
+def test_stream_jobs_take_a_folder_of_files_and_resume(spark, tmp_path):
+    rows = _rows()
+    providers = [("FT", "Org 1", "2022-23", "2022-23", 1, "P1", "Org 1")] * 2
+    codes = [("2022-23", "TAC08 OP EXP", "EXP0001", "IT", "t.xlsx", 1), ("2023-24", "TAC08 Op Exp", "EXP0002", None, "t.xlsx", 1)]
+    d = write_landing(spark, tmp_path / "landing", rows=rows[:15], providers=providers, codes=codes)
+    streams = [(jobs.incremental_return_load, jobs.load_returns), (jobs.streaming_load_qc, jobs.load_qc),
+               (jobs.streaming_unmapped_summary, jobs.unmapped_summary)]
+    for stream, _ in streams:
+        stream(spark, d, str(tmp_path / stream.__name__))
+    _write_batches(spark, f"{d}/return_rows.parquet", rows[15:], 9, "later")
+    for stream, batch in streams:
+        got, want = stream(spark, d, str(tmp_path / stream.__name__)), batch(spark, d)
+        assert rows_of(got.select(*want.columns).collect()) == rows_of(want.collect())
