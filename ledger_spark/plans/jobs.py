@@ -46,8 +46,7 @@ def _data_manifest(t: Tables) -> DataFrame:
 
 
 def _form_sheets(t: Tables) -> DataFrame:
-    templates = t.return_files.filter(manifest.under_folder(config.TEMPLATES_FOLDER)).select("file_id")
-    return manifest.template_form_sheets(templates, t.sheet_list)
+    return manifest.template_form_sheets(manifest.template_manifest(t.return_files).select("file_id"), t.sheet_list)
 
 
 def _publish_small(spark: SparkSession, df: DataFrame, name: str, csv: bool = True,

@@ -62,8 +62,7 @@ template_files AS (
         CASE
           WHEN regexp_matches(file_name, '(^|[^0-9])[0-9]{4}-(to-)?[0-9]{4}([^0-9]|$)') THEN
             regexp_extract(file_name, '(^|[^0-9])([0-9]{4})-(to-)?[0-9]{4}([^0-9]|$)', 2) || '-' ||
-            lpad(CAST((CAST(regexp_extract(file_name, '(^|[^0-9])([0-9]{4})-(to-)?[0-9]{4}([^0-9]|$)', 2)
-                       AS INTEGER) + 1) % 100 AS VARCHAR), 2, '0')
+            right(regexp_extract(file_name, '(^|[^0-9])[0-9]{4}-(to-)?([0-9]{4})([^0-9]|$)', 3), 2)
           WHEN regexp_matches(file_name, '(^|[^0-9])[0-9]{4}-[0-9]{2}([^0-9]|$)') THEN
             regexp_extract(file_name, '(^|[^0-9])([0-9]{4}-[0-9]{2})([^0-9]|$)', 2)
           WHEN regexp_matches(file_name, '(^|[^0-9])[0-9]{6}([^0-9]|$)') THEN
@@ -80,7 +79,8 @@ template_files AS (
 form_sheets AS (
     SELECT s.file_id, s.sheet_index, s.sheet_name
     FROM sheets s
-    WHERE s.file_id IN (SELECT file_id FROM return_files WHERE starts_with(path, '/landing/templates/'))
+    WHERE s.file_id IN (SELECT file_id FROM return_files
+                        WHERE starts_with(path, '/landing/templates/') AND suffix(file_name, '.xlsx'))
       AND starts_with(lower(regexp_replace(s.sheet_name, '^\s+|\s+$', '', 'g')), 'tac')
 ),
 form_code_cells AS (

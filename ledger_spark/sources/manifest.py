@@ -98,9 +98,9 @@ def fy_from_loose_name(name):
     six = r"(?<!\d)(\d{4})(\d{2})(?!\d)"
     four = r"(?<!\d)(\d{2})(\d{2})(?!\d)"
     y1 = F.regexp_extract(c, two_years, 1)
-    next_yy = F.lpad(((y1.cast("int") + 1) % 100).cast("string"), 2, "0")
+    y2 = F.regexp_extract(c, two_years, 2)
     return (
-        F.when(c.rlike(two_years), F.concat(y1, F.lit("-"), next_yy))
+        F.when(c.rlike(two_years), F.concat(y1, F.lit("-"), F.substring(y2, 3, 2)))
         .when(c.rlike(fy), F.regexp_extract(c, fy, 1))
         .when(c.rlike(six), F.concat(F.regexp_extract(c, six, 1), F.lit("-"), F.regexp_extract(c, six, 2)))
         .when(c.rlike(four), F.concat(F.lit("20"), F.regexp_extract(c, four, 1), F.lit("-"),

@@ -41,14 +41,14 @@ def test_glob_skips_lock_files_upper_case_and_subfolders(spark, tmp_path):
 
 def test_template_years_from_loose_names(spark):
     names = ["2020-21-a.xlsx", "202223-a.xlsx", "1920-a.xlsx", "2020-to-2021.xlsx", "notes.xlsx",
-             "TAC forms 2223 v2.xlsx", "x 2020-2021.xlsx"]
+             "TAC forms 2223 v2.xlsx", "x 2020-2021.xlsx", "2020-to-2022.xlsx"]
     files = spark.createDataFrame(
         [(i, f"/landing/templates/{n}", n, 1, T0) for i, n in enumerate(names)],
         SCHEMAS["return_files"])
     got = {r["file_name"]: r["fy"] for r in manifest.template_manifest(files).collect()}
     assert got == {"2020-21-a.xlsx": "2020-21", "202223-a.xlsx": "2022-23", "1920-a.xlsx": "2019-20",
                    "2020-to-2021.xlsx": "2020-21", "notes.xlsx": "unknown",
-                   "TAC forms 2223 v2.xlsx": "2022-23", "x 2020-2021.xlsx": "2020-21"}
+                   "TAC forms 2223 v2.xlsx": "2022-23", "x 2020-2021.xlsx": "2020-21", "2020-to-2022.xlsx": "2020-22"}
 
 
 def test_all_data_sheet_lowest_index_wins(spark, tmp_path):
