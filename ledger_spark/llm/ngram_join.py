@@ -57,9 +57,12 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     by_size = Window.partitionBy("gram").orderBy("n")
     fits = ((100 * F.lag("n").over(by_size) >= percent * F.col("n"))
             | (100 * F.col("n") >= percent * F.lead("n").over(by_size)))
-    lists = prefixes.withColumn("fits", fits).where("fits").select("gram", "key")
-    lists = lists.join(classes.select("key", "n", "bits", "rep"), "key")
-    near = (in_blocks(lists, "gram", "rep", F.lit(1), 8192).select("block", "rep", "n", "bits")
+    # N-grams of one passage are shared by the same sets; one list of members stands for them all.
+    members = F.bit_xor(F.xxhash64("key")).over(Window.partitionBy("gram"))
+    lists = (prefixes.withColumn("fits", fits).where("fits").select(members.alias("list"), "key")
+             .repartition("key").dropDuplicates(["list", "key"]))
+    near = (in_blocks(lists, "list", "key", F.lit(1), 8192).select("block", "key")
+            .join(classes.select("key", "n", "bits", "rep"), "key").select("block", "rep", "n", "bits")
             .repartition("block").sortWithinPartitions("block", "rep")
             .mapInArrow(_bitmap_links(percent), "a long, b long"))
     clusters = connected_components(near).withColumnRenamed("vertex", "rep")
