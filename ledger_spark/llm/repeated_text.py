@@ -50,11 +50,15 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
     text = F.coalesce(F.col(text_col), F.lit(""))
+    # No constant column here: the optimiser would drop it from some of the joins below, which then shuffle the texts anew.
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
-                       F.xxhash64(text).alias("version"), text.alias("text"), F.struct(F.lit(0), *carry).alias("rest"))
+                       F.xxhash64(text).alias("version"), text.alias("text"), F.struct(F.col(text_col).isNull().alias("no_text"), *carry).alias("rest"))
     key = ["id", "version"]
 
-    anchors = rows.mapInArrow(_anchor_counts(length), "anchor long, id long, version long, n long")
+    # All of a text that equals an earlier document's is repeated, so only the first of equal texts is searched.
+    firsts = rows.groupBy(F.unhex(F.md5("text"))).agg(F.min("id").alias("id"), F.min("version").alias("version"))
+    firsts = firsts.select(*key, F.lit(True).alias("first"))
+    anchors = rows.join(firsts, key, "left_semi").mapInArrow(_anchor_counts(length), "anchor long, id long, version long, n long")
     repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
     marks = anchors.join(repeated, "anchor", "left_semi").groupBy(*key).agg(F.collect_set("anchor").alias("anchors"))
     pieces = rows.join(marks, key, "left").where("anchors IS NOT NULL").mapInArrow(
@@ -63,7 +67,11 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .mapInArrow(_repeats(length), "id long, version long, start long, end long")
              .groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     schema = StructType.fromDDL(f"id long, n_bytes long, spans {SPANS}, kept binary").add(rows.schema["rest"])
-    cut = rows.join(spans, key, "left").mapInArrow(_without_spans(whole_characters), schema)
+    size = F.octet_length("text").cast("long")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end")))
+    found = rows.join(firsts, key, "left").join(spans, key, "left").select(
+        *key, "text", "rest", F.when(F.col("first").isNull() & (size >= length), whole).otherwise(F.col("spans")).alias("spans"))
+    cut = found.mapInArrow(_without_spans(whole_characters), schema)
     return cut.select(F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col), "n_bytes", "spans", "kept",
                       *(F.col("rest")[c].alias(c) for c in carry))
 

@@ -78,7 +78,8 @@ def test_ngram_components(spark, words, percent):
 def test_cut_repeats(spark):
     shared, line = " ".join(prose(1, 60)), "-" * 260
     texts = [(1, "start " + shared), (2, shared + " end"), (3, line), (4, None), (5, ""), (6, "short"), (8, "é" * 120),
-             (7, " ".join(prose(2, 40)) + shared[50:300] + "!" + shared[:150]), (9, "x" + "é" * 120), (9, "x" + "é" * 120)]
+             (7, " ".join(prose(2, 40)) + shared[50:300] + "!" + shared[:150]), (9, "x" + "é" * 120), (9, "x" + "é" * 120),
+             (10, "start " + shared), (11, "start " + shared), (12, "short")]
     seen, expected = set(), {}
     for i, text in sorted({i: t for i, t in texts}.items()):
         data = (text or "").encode()
