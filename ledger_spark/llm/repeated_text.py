@@ -52,7 +52,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     text = F.coalesce(F.col(text_col), F.lit(""))
     # No constant column here: the optimiser would drop it from some of the joins below, which then shuffle the texts anew.
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
-                       F.xxhash64(text).alias("version"), text.alias("text"), F.struct(F.col(text_col).isNull().alias("no_text"), *carry).alias("rest"))
+                       F.xxhash64(text).alias("version"), text.alias("text"), F.struct(*(carry or [F.col(text_col).isNull()])).alias("rest"))
     key = ["id", "version"]
 
     # All of a text that equals an earlier document's is repeated, so only the first of equal texts is searched.
