@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledger_spark.llm.frames import document_runs, text_bytes
-from ledger_spark.llm.hashing import RUN_BYTES, byte_table, gram_hashes, mixed
+from ledger_spark.llm.hashing import byte_table, gram_hashes, mixed
 
 GRAM = 24
 #: Pieces sorted together; an anchor's pieces are never separated.
-BATCH_PIECES = 50_000
+BATCH_PIECES = 20_000
+#: Bytes of text whose anchors are chosen at once; the working arrays take some hundred times as much.
+RUN_BYTES = 1 << 18
 #: Fills columns outside a piece. The byte never occurs in UTF-8.
 NOTHING = 0xFF
 NO_ID = 2**63 - 1
