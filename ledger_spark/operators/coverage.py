@@ -299,3 +299,31 @@ def propose_code_labels(groups: DataFrame, codes: DataFrame) -> DataFrame:
         F.abs(year(x["label_fy"]) - year("fy")).alias("years"), x["label_fy"].alias("label_fy"), x["label"].alias("label"))))
     return unmapped.join(listed, ["ws_key", "code"], "left").withColumn("near", nearest).select(
         "fy", "ws_key", "SubCode", "rows", "abs_amount", "near.label_fy", F.col("near.label").alias("proposed_label"))
+
+
+def mapping_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows and unmapped spend per year and sector in two versions of the enriched fact."""
+    def totals(enriched: DataFrame, when: str) -> DataFrame:
+        return unmapped_summary(enriched).select(
+            "fy", "sector", F.col("total_rows").alias(f"rows_{when}"), F.col("unmapped_rows").alias(f"unmapped_{when}"),
+            F.col("abs_unmapped").alias(f"abs_unmapped_{when}"))
+    return totals(before, "before").join(totals(after, "after"), ["fy", "sector"])
+
+
+def provider_benchmark(fact: DataFrame, providers: DataFrame, code_set: DataFrame,
+                       sheet: str = config.OPEX_SHEET) -> DataFrame:
+    """Providers ranked per year and sector by the share of a sheet's spend that goes to the codes of ``code_set``.
+
+    A spelling counts for its provider if the register gives it exactly one id;
+    others are left out. The fact is summed per spelling and code before the joins.
+    """
+    groups = fact.groupBy("fy", "sector", "WorkSheetName", "org_name_raw", "SubCode").agg(F.sum("amount").alias("amount"))
+    groups = with_worksheet_key(groups).filter(F.col("ws_key") == norm(F.lit(sheet)))
+    ids = providers.groupBy("sector", "org_name_raw").agg(
+        F.min("provider_id").alias("provider_id"), F.max("provider_id").alias("other")).filter("provider_id = other").drop("other")
+    themed = code_set.select("SubCode", F.lit(True).alias("themed"))
+    out = groups.join(ids, ["sector", "org_name_raw"]).join(themed, "SubCode", "left").groupBy("fy", "sector", "provider_id").agg(
+        _sum_dec(F.col("amount")).alias("opex_amount"), _sum_dec(F.when(F.col("themed"), F.col("amount"))).alias("it_amount"))
+    place = F.rank().over(Window.partitionBy("fy", "sector").orderBy(F.desc_nulls_last("it_share")))
+    return out.withColumn("it_share", _share("it_amount", "opex_amount")).withColumn(
+        "it_rank", F.when(F.col("it_share").isNotNull(), place))

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from ledger_spark import config
 from ledger_spark.operators import coverage, evolution, profiling, ranking, templates, themes
-from ledger_spark.session import run_dir, stored
-from ledger_spark.sources import headers, manifest, returns, sinks, workbooks
-from ledger_spark.sources.tables import Tables
+from ledger_spark.functions.joins import duplicate_keys
+from ledger_spark.session import run_dir, shared_dir, stored
+from ledger_spark.sources import headers, manifest, returns, sinks, submissions, workbooks
+from ledger_spark.sources.tables import PROVIDER_REGISTER, Tables
 from ledger_spark.streaming import returns_stream
 
 log = logging.getLogger(__name__)
@@ -77,10 +78,67 @@ def enrich_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.publish_table(_enriched(t), f"{run_dir(spark, 'enriched')}/enriched")
 
 
-def publish_enriched_view(spark: SparkSession, data_dir: str, name: str = "fact_enriched") -> DataFrame:
-    """Replace the named enriched view atomically and read it back."""
+def publish_enriched_view(spark: SparkSession, data_dir: str, name: str = "fact_enriched",
+                          tables: str | None = None) -> DataFrame:
+    """Replace the named enriched table atomically and read it back.
+
+    Later sessions read it with ``sinks.read_named`` from the folder ``tables``,
+    by default ``tables`` in the shared folder.
+    """
+    t = Tables(spark, data_dir)
+    return sinks.publish_named(_enriched(t), tables or f"{shared_dir(spark)}/tables", name)
+
+
+def republish_enriched_returns(spark: SparkSession, data_dir: str, codes_before: DataFrame,
+                               name: str = "fact_enriched", tables: str | None = None) -> DataFrame:
+    """Publish the enriched fact with an earlier code list, then with the present one, and report what that maps.
+
+    The report reads both versions from the published table.
+    """
+    t = Tables(spark, data_dir)
+    fact, tables = _fact(t), tables or f"{shared_dir(spark)}/tables"
+    before, after = (sinks.publish_named(coverage.enrich(fact, t.provider_register, codes), tables, name)
+                     for codes in (codes_before, t.code_list))
+    return coverage.mapping_change(before, after)
+
+
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the workbooks that single organisations sent in as fact rows.
+
+    The fact is written partitioned by year and sector, with its control totals and
+    the workbooks set aside, each with its reason, beside it.
+    """
+    fact, faulty = submissions.read_submissions(spark.read.parquet(f"{data_dir}/submitted_workbooks.parquet"))
+    base = run_dir(spark, "submissions")
+    sinks.publish_table(faulty, f"{base}/set_aside", partition_by=())
+    out = sinks.publish_table(fact, f"{base}/fact")
+    sinks.export_csv(profiling.load_qc(out), f"{base}/load_qc", order_by=["fy", "sector"])
+    return out
+
+
+def refresh_provider_register(spark: SparkSession, data_dir: str, edited_csv: str) -> DataFrame:
+    """Bring the hand-edited provider list, a headered CSV, up to date with the returns.
+
+    The refreshed list is written as CSV for the next edit, names listed more
+    than once as another CSV. Blank values other than sector and name are NULL.
+    """
+    names = ["sector", "org_name_raw"]
+    listed = sinks.read_csv(spark, edited_csv, PROVIDER_REGISTER)
+    listed = listed.select(*names, *[F.when(F.col(c).cast("string") != "", F.col(c)).alias(c)
+                                     for c in listed.columns if c not in names])
+    base = run_dir(spark, "provider_register")
+    sinks.export_csv(duplicate_keys(listed, names), f"{base}/repeated", order_by=names)
+    seen = ranking.provider_seed(_fact(Tables(spark, data_dir)))
+    out = sinks.publish_table(ranking.refresh_register(seen, listed), f"{base}/table", partition_by=())
+    sinks.export_csv(out, f"{base}/csv", order_by=names)
+    return out
+
+
+def provider_it_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers ranked per year and sector by the share of operating expenses spent on information technology."""
     t = Tables(spark, data_dir)
-    return sinks.publish_view(_enriched(t), run_dir(spark, "views"), name)
+    it_codes = themes.theme_code_set(themes.search_codes(t.code_list, "it"))
+    return coverage.provider_benchmark(_fact(t), t.provider_register, it_codes)
 
 
 def decode_submitted_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

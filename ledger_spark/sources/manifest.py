@@ -35,6 +35,17 @@ def unique_sheets(sheets: DataFrame) -> DataFrame:
     return sheets.dropDuplicates(["file_id", "sheet_index"])
 
 
+def data_file_name_parts(pattern: str = config.DATA_FILE_PATTERN) -> list[Column]:
+    """``sector`` and ``fy`` of a data workbook's ``file_name``, and ``valid``: whether it follows the pattern."""
+    word = F.regexp_extract("file_name", pattern, 1)
+    sector = F.lit(None).cast("string")
+    for w, s in config.SECTOR_WORDS.items():
+        sector = F.when(word == w, s).otherwise(sector)
+    valid = F.coalesce(F.col("file_name").rlike(pattern), F.lit(False))
+    return [F.when(valid, sector).alias("sector"),
+            F.when(valid, F.regexp_extract("file_name", pattern, 2)).alias("fy"), valid.alias("valid")]
+
+
 def data_file_candidates(files: DataFrame, folder: str = config.RETURNS_FOLDER,
                          glob: str = config.DATA_FILE_GLOB,
                          pattern: str = config.DATA_FILE_PATTERN) -> DataFrame:
@@ -43,20 +54,9 @@ def data_file_candidates(files: DataFrame, folder: str = config.RETURNS_FOLDER,
     Columns: file_id, file_name, sector, fy, valid. ``valid`` is false for a
     globbed name that breaks the anchored pattern; its sector and fy are NULL.
     """
-    word = F.regexp_extract("file_name", pattern, 1)
-    sector = F.lit(None).cast("string")
-    for w, s in config.SECTOR_WORDS.items():
-        sector = F.when(word == w, s).otherwise(sector)
-    valid = F.col("file_name").rlike(pattern)
     return (
         files.filter(in_folder(folder) & F.col("file_name").rlike(glob))
-        .select(
-            "file_id",
-            "file_name",
-            F.when(valid, sector).alias("sector"),
-            F.when(valid, F.regexp_extract("file_name", pattern, 2)).alias("fy"),
-            valid.alias("valid"),
-        )
+        .select("file_id", "file_name", *data_file_name_parts(pattern))
     )
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def publish_table(df: DataFrame, path: str, partition_by=("fy", "sector"),
@@ -28,17 +29,26 @@ def publish_table(df: DataFrame, path: str, partition_by=("fy", "sector"),
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def publish_view(df: DataFrame, base_path: str, name: str, partition_by=("fy", "sector")) -> DataFrame:
-    """Replace the view ``name`` atomically with the content of ``df``.
+def publish_named(df: DataFrame, tables: str, name: str, partition_by=("fy", "sector")) -> DataFrame:
+    """Replace the table ``name`` in the folder ``tables`` atomically and read it back by name.
 
-    The rows go to a fresh version folder below ``base_path``; only after the
-    write has succeeded is the view re-pointed, in one catalog call. Readers see
-    either the old version or the new one, never a half-written table.
+    The rows go to a fresh version folder. Only after that write has succeeded
+    is the version added to the table's list, as one small file; until then, and
+    if the write fails, readers keep the version before. Old versions stay.
     """
-    path = f"{base_path.rstrip('/')}/{name}/version={uuid.uuid4().hex}"
-    published = publish_table(df, path, partition_by)
-    published.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    version = uuid.uuid4().hex
+    publish_table(df, f"{tables}/{name}/{version}", partition_by)
+    entry = df.sparkSession.range(1).select(
+        F.current_timestamp().alias("published_at"), F.lit(version).alias("version"),
+        F.array(*[F.lit(c) for c in df.columns]).alias("columns"))
+    entry.coalesce(1).write.mode("append").parquet(f"{tables}/{name}/versions")
+    return read_named(df.sparkSession, tables, name)
+
+
+def read_named(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """The newest version of a table from :func:`publish_named`, in this session or a later one."""
+    last = spark.read.parquet(f"{tables}/{name}/versions").orderBy(F.desc("published_at"), "version").first()
+    return spark.read.parquet(f"{tables}/{name}/{last['version']}").select(*last["columns"])
 
 
 def export_csv(df: DataFrame, path: str, order_by=None) -> None:
@@ -57,9 +67,10 @@ def export_csv(df: DataFrame, path: str, order_by=None) -> None:
 
 
 def read_csv(spark, path: str, schema) -> DataFrame:
-    """Read a headered CSV written by :func:`export_csv` with a declared schema."""
+    """Read a headered CSV, such as one of :func:`export_csv`, with a declared schema; values may hold line breaks."""
     return (spark.read.schema(schema)
             .option("header", True)
+            .option("multiLine", True)
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

@@ -135,14 +135,21 @@ def _sheet_cells(zf: zipfile.ZipFile, path: str, shared: list[str]):
                 elem.clear()
 
 
-def decode_workbook(file_id: int, content: bytes):
-    """Cells of one workbook as tuples in CELL_SCHEMA order; nothing for an unreadable file."""
+def _opened(content: bytes):
+    """The archive, shared strings and sheets of a workbook; None for an unreadable file."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
-        shared = _shared_strings(zf)
-        parts = _sheet_parts(zf)
+        return zf, _shared_strings(zf), _sheet_parts(zf)
     except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError):
+        return None
+
+
+def decode_workbook(file_id: int, content: bytes):
+    """Cells of one workbook as tuples in CELL_SCHEMA order; nothing for an unreadable file."""
+    opened = _opened(content)
+    if opened is None:
         return
+    zf, shared, parts = opened
     for idx, name, path in parts:
         try:
             for r, c, v, k in _sheet_cells(zf, path, shared):
@@ -167,6 +174,19 @@ def _decode_batches(batches):
         yield pd.DataFrame(buf, columns=cols)
 
 
+def _list_batches(batches):
+    for pdf in batches:
+        rows = [(int(fid), index, name) for fid, content in zip(pdf["file_id"], pdf["content"]) if content is not None
+                for index, name, _ in (_opened(bytes(content)) or ((), (), ()))[2]]
+        yield pd.DataFrame(rows, columns=["file_id", "sheet_index", "sheet_name"])
+
+
+def decode_sheet_list(binaries: DataFrame) -> DataFrame:
+    """Sheets of every readable workbook in ``binaries`` (file_id, content), empty and hidden ones included."""
+    return binaries.select("file_id", "content").mapInPandas(
+        _list_batches, "file_id long, sheet_index int, sheet_name string")
+
+
 def decode_workbook_cells(binaries: DataFrame) -> DataFrame:
     """Positioned cells of every workbook in ``binaries`` (file_id, content)."""
     return binaries.select("file_id", "content").mapInPandas(_decode_batches, CELL_SCHEMA)

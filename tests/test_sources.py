@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from landing import DEFAULT_CELLS, DEFAULT_FILES, DEFAULT_SHEETS, HEADER, T0, header_cells, row, write_landing
 from ledger_spark import config
@@ -160,15 +161,22 @@ def test_published_fact_prunes_year_partitions(spark, tmp_path):
     assert [r["amount"] for r in fact.filter("fy = '2023-24'").collect()] == [Decimal("2")]
 
 
-def test_publish_view_replaces_the_view(spark, tmp_path):
+def test_published_table_is_replaced_and_survives_a_failed_write(spark, tmp_path):
     rows = [row(1, 1, "Org A", "S", "EXP0001", "1")]
     d = write_landing(spark, tmp_path, rows=rows)
-    first = jobs.publish_enriched_view(spark, d, name="enriched_test_view")
+    tables = str(tmp_path / "tables")
+    first = jobs.publish_enriched_view(spark, d, tables=tables)
     assert first.count() == 1
     rows2 = rows + [row(2, 2, "Org B", "S", "EXP0001", "2")]
     d2 = write_landing(spark, tmp_path / "b", rows=rows2)
-    jobs.publish_enriched_view(spark, d2, name="enriched_test_view")
-    assert spark.table("enriched_test_view").count() == 2
+    jobs.publish_enriched_view(spark, d2, tables=tables)
+    later = spark.newSession()
+    assert sinks.read_named(later, tables, "fact_enriched").count() == 2
+    failing = first.withColumn("amount", F.raise_error(F.lit("made up for the test")))
+    with pytest.raises(Exception, match="made up for the test"):
+        sinks.publish_named(failing, tables, "fact_enriched")
+    assert sinks.read_named(later, tables, "fact_enriched").columns == first.columns
+    assert sinks.read_named(later, tables, "fact_enriched").count() == 2
 
 
 def test_timestamps_do_not_leak_into_the_fact(spark, tmp_path):
@@ -210,3 +218,28 @@ def test_sheet_rules_pick_the_first_match_per_file(spark):
     assert named == [(2, 1, "Pivot - All providers")]
     forms = sorted(r["sheet_index"] for r in mf.pick_sheets(sheets, mf.stripped_name_starts("tac"), first=False).collect())
     assert forms == [0, 1]
+
+
+def test_edited_register_is_refreshed(spark, tmp_path):
+    # Made-up names for the test, among them one with a line break, quotes and a trailing space.
+    odd = 'Org "B",\nNorth '
+    rows = [row(1, 1, "Org A", "S", "EXP0001", "1"), row(2, 1, odd, "S", "EXP0001", "1"),
+            row(3, 1, odd, "S", "EXP0001", "1"), row(4, 1, None, "S", "EXP0001", "1"), row(5, 2, "Org C", "S", "EXP0001", "1")]
+    d = write_landing(spark, tmp_path, rows=rows)
+    edited = [("FT", odd, "2018-19", "2018-19", 9, "P1", "Org B"), ("FT", "Org Z", "2017-18", "2019-20", 5, "P9", None),
+              ("Trust", "Org C", None, None, None, "P2", "C"), ("Trust", "Org C", None, None, None, "P3", "C")]
+    sinks.export_csv(spark.createDataFrame(edited, SCHEMAS["provider_register"]), str(tmp_path / "edited"))
+    got = {tuple(r) for r in jobs.refresh_provider_register(spark, d, str(tmp_path / "edited")).collect()}
+    assert got == {
+        ("FT", "Org A", "2022-23", "2022-23", 1, None, None, "new"), ("FT", odd, "2022-23", "2022-23", 2, "P1", "Org B", "kept"),
+        ("FT", None, "2022-23", "2022-23", 1, None, None, "new"), ("FT", "Org Z", "2017-18", "2019-20", 0, "P9", None, "gone"),
+        ("Trust", "Org C", "2023-24", "2023-24", 1, None, None, "repeated")}
+
+
+def test_new_code_list_maps_more_rows(spark, tmp_path):
+    codes = [("2022-23", "S", "EXP0001", "Rent", "a", 1), ("2023-24", "S", "EXP0001", "Rent", "b", 1)]
+    rows = [row(1, 1, "Org A", "S", "EXP0001", "-3"), row(2, 2, "Org C", "S", "EXP0001", "5"), row(3, 2, "Org C", "S", "X", None)]
+    d = write_landing(spark, tmp_path, rows=rows, codes=codes)
+    before = spark.createDataFrame(codes[:1], SCHEMAS["code_list"])
+    got = {tuple(r) for r in jobs.republish_enriched_returns(spark, d, before, tables=str(tmp_path / "tables")).collect()}
+    assert got == {("2022-23", "FT", 1, 0, Decimal(0), 1, 0, Decimal(0)), ("2023-24", "Trust", 2, 2, Decimal(5), 2, 1, Decimal(0))}

@@ -5,7 +5,9 @@ The workbook content (sheet names, labels, codes) is made up for the test.
 
 import io
 import zipfile
+from decimal import Decimal
 
+from ledger_spark.sources.submissions import read_submissions
 from ledger_spark.sources.workbooks import column_index, decode_workbook, decode_workbook_cells
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -63,3 +65,41 @@ def test_decode_on_executors(spark):
     got = decode_workbook_cells(df).collect()
     assert {(r["row_idx"], r["col_idx"], r["value"], r["kind"]) for r in got} == WANT
     assert {r["file_id"] for r in got} == {1}
+
+
+def _book(sheets: dict) -> bytes:
+    """A workbook of the given sheets; each is a list of rows, numbers become number cells and None no cell."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        names = "".join(f'<sheet name="{n}" sheetId="{i}" r:id="r{i}"/>' for i, n in enumerate(sheets))
+        links = "".join(f'<Relationship Id="r{i}" Target="worksheets/{i}.xml"/>' for i in range(len(sheets)))
+        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>{names}</sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels",
+                    f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{links}</Relationships>')
+        for i, rows in enumerate(sheets.values()):
+            cells = lambda row: "".join("<c/>" if v is None else f"<c><v>{v}</v></c>" if not isinstance(v, str)
+                                        else f'<c t="inlineStr"><is><t>{v}</t></is></c>' for v in row)
+            body = "".join(f"<row>{cells(row)}</row>" for row in rows)
+            zf.writestr(f"xl/worksheets/{i}.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>')
+    return buf.getvalue()
+
+
+def test_submitted_workbooks_become_fact_rows_or_are_set_aside(spark):
+    # Made-up organisations and amounts.
+    header = ["Total", "OrgName", "WorkSheetName", "Table ID", "MainCode", "Row Number", "SubCode"]
+    line = ["Org A ", "TAC08 Op Exp", 3.9, "A01", "n/a", "EXP0001"]
+    good = _book({"Notes": [["x"]], "All_data": [
+        header, [1234.0000005, *line], [1234.0000005, *line], [None] * 7, ["1,234", *line], [" 12 ", "Org B"]]})
+    name = "TAC_FTs_2022-23.xlsx"
+    books = [(1, name, good), (2, "tac_FTs_2022-23.xlsx", good), (3, name, b"<html>"), (4, name, None),
+             (5, name, _book({"Notes": [header]})), (6, name, _book({"ALL DATA": [header[:-1]], "All data": [header]})),
+             (7, name, _book({"ALL DATA": [], "All data": [header, [1, *line]]}))]
+    fact, aside = read_submissions(spark.createDataFrame(books, "book_id long, file_name string, content binary"))
+    rows = sorted(tuple(r) for r in fact.select("book_id", "row_idx", "org_name_raw", "TableID", "RowNumber", "amount", "fy", "sector").collect())
+    half_up = Decimal("1234.000001")
+    assert rows == [(1, 1, "Org A ", 3, None, half_up, "2022-23", "FT"), (1, 2, "Org A ", 3, None, half_up, "2022-23", "FT"),
+                    (1, 4, "Org A ", 3, None, None, "2022-23", "FT"), (1, 5, "Org B", None, None, Decimal(12), "2022-23", "FT")]
+    reasons = {r["book_id"]: r["reason"] for r in aside.collect()}
+    assert sorted(reasons) == [2, 3, 4, 5, 6, 7]
+    assert reasons[3] == reasons[4] == "not a readable workbook" and reasons[5] == "no all-data sheet"
+    assert reasons[6] == "no column for SubCode" and reasons[7].startswith("no column for org_name_raw, ")
