@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from ledger_spark.llm.byte_bpe import PIECES, decode_texts, encode_texts, read_ranks, stream_text
 from ledger_spark.llm.language_id import fit_languages, identify_language
-from ledger_spark.llm.licenses import license_scan
+from ledger_spark.llm.licenses import license_scan, license_texts
 from ledger_spark.llm.packing import pack_lengths, pack_pieces, token_pieces
 from ledger_spark.llm.sharding import assign_shards, jump_shards
 from ledger_spark.llm.url_filter import filter_urls
@@ -92,6 +92,35 @@ def test_licenses(spark):
     assert out[2].directory == "a" and out[6].directory == "a/b/c/d" and out[3].origin == "own" and out[2].origin == "directory"
 
 
+def test_wrapped_inline_and_whole_licenses(spark):
+    # File headers and prose made up for the test around the usual wordings.
+    gpl = """# Copyright (C) 2020 A. Writer
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY.
+import os"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""
+    apache = """// Copyright 2019 Some Authors
+// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License."""
+    inline = ("The parser reads tables of any width and keeps the order of their columns. Licensed under the Apache License, "
+              "Version 2.0. It was first written for weather stations in the far north, where paper was scarce and winters long.")
+    lesser = gpl.replace("GNU General", "GNU Lesser General").replace("program", "library")
+    cases = [("GPL-3.0", gpl), ("GPL-2.0", gpl.replace("version 3", "version 2")), ("LGPL-3.0", lesser), ("MPL-2.0", mpl),
+             ("Apache-2.0", apache), ("Apache-2.0", inline), (None, "The words of the driving licence " + "of the and to a in that " * 300)]
+    cases += [(name, "Copyright 2021 A. Writer\n\n" + text) for name, text in license_texts()]
+    rows = spark.createDataFrame([(i, f"{i}/LICENSE", text) for i, (_, text) in enumerate(cases)], "id long, path string, text string")
+    out = {r.id: r.license for r in license_scan(rows, "id").collect()}
+    assert [out[i] for i in range(len(cases))] == [name for name, _ in cases]
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.com/en/1?q", "https://www.example.com/en/2", "http://b.net/fr/3#t", "http://badexample.com/en/", "b.net/fr/3", None,
             "http://x.org", "http://b.net/de/9"]
