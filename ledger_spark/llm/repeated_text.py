@@ -7,7 +7,8 @@ meet by anchor. There they are lined up at the anchor and sorted as a
 collection: each round inserts one symbol of every piece, from right to left,
 and updates the order of all suffixes (their column of the Burrows-Wheeler
 transform) and the common prefix of neighbours. Neighbours with a common prefix
-of ``length`` start the same string. Spark's shuffle files take the place of the
+of ``length`` start the same string. The strings around an anchor with very many
+pieces are told apart by their digests instead, and spread by them. Spark's shuffle files take the place of the
 external files between the rounds' inputs; the columns of one batch of pieces
 fit in memory.
 """
@@ -15,6 +16,7 @@ fit in memory.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +29,19 @@ from ledger_spark.llm.frames import document_runs, text_bytes
 from ledger_spark.llm.hashing import byte_table, gram_hashes, mixed
 
 GRAM = 24
-#: Pieces sorted together; an anchor's pieces are never separated.
+#: Pieces sorted together. Those of one anchor are never separated; if it has more, they are compared string by string.
 BATCH_PIECES = 20_000
 #: Bytes of text whose anchors are chosen at once; the working arrays take some hundred times as much.
 RUN_BYTES = 1 << 18
 #: Fills columns outside a piece. The byte never occurs in UTF-8.
 NOTHING = 0xFF
 NO_ID = 2**63 - 1
+PIECE = ["anchor", "digest", "id", "version", "start", "lead", "end", "body"]
 SPANS = "array<struct<start:long,end:long>>"
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100,
-                whole_characters: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+                whole_characters: bool = False, carry: Sequence[str] = (), together: int = BATCH_PIECES) -> DataFrame:
     """Remove each byte of a text covered by a ``length``-byte string that also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same
@@ -47,7 +50,9 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ranges, merged and in order) and ``kept`` (remaining bytes as binary), and the
     columns named in ``carry``. With ``whole_characters`` a character that is
     removed in part stays, so that ``kept`` is valid UTF-8. NULL texts count as empty. Rows repeated with the same id and text are one
-    document and get the same result; NULL ids come last.
+    document and get the same result; NULL ids come last. The pieces of an anchor
+    that occurs more than ``together`` times are not held in one task; this moves
+    work, not results.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
@@ -61,11 +66,13 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     firsts = rows.groupBy(F.unhex(F.md5("text"))).agg(F.min("id").alias("id"), F.min("version").alias("version"))
     firsts = firsts.select(*key, F.lit(True).alias("first"))
     anchors = rows.join(firsts, key, "left_semi").mapInArrow(_anchor_counts(length), "anchor long, id long, version long, n long")
-    repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
-    marks = anchors.join(repeated, "anchor", "left_semi").groupBy(*key).agg(F.collect_set("anchor").alias("anchors"))
+    repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select(
+        "anchor", F.when(F.col("n") > together, F.col("anchor")).alias("crowded"))
+    marks = anchors.join(repeated, "anchor").groupBy(*key).agg(
+        F.collect_set("anchor").alias("anchors"), F.collect_set("crowded").alias("crowded"))
     pieces = rows.join(marks, key, "left").where("anchors IS NOT NULL").mapInArrow(
-        _pieces(length), "anchor long, id long, version long, start long, lead int, end long, body binary")
-    spans = (pieces.repartition("anchor").sortWithinPartitions("anchor")
+        _pieces(length), "anchor long, digest long, id long, version long, start long, lead int, end long, body binary")
+    spans = (pieces.repartition("anchor").sortWithinPartitions("anchor", "digest", "id", "version", "start")
              .mapInArrow(_repeats(length), "id long, version long, start long, end long")
              .groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     schema = StructType.fromDDL(f"id long, n_bytes long, spans {SPANS}, kept binary").add(rows.schema["rest"])
@@ -130,7 +137,8 @@ def _pieces(length: int):
 
     Of equal pieces in a batch only the first keeps its text. The others repeat
     it as a whole; they go along without text and without their anchor, so that
-    a passage in very many documents does not fill one partition.
+    a passage in very many documents does not fill one partition. Crowded anchors'
+    pieces are taken apart into strings (see ``_strings``).
     """
     def run(batches):
         for batch in batches:
@@ -156,21 +164,70 @@ def _pieces(length: int):
                 first = earliest.setdefault((bodies[i], int(lead[i])), i)
                 copies[i] = places[first] != places[i]
             sizes = np.array([len(x) for x in bodies], np.int64)
+            crowded = ~copies & np.isin(anchor, batch["crowded"].flatten().to_numpy())
+            if crowded.any():
+                yield _strings(bodies, places, np.flatnonzero(crowded), length)
+                kept = np.flatnonzero(~crowded)
+                bodies = [bodies[i] for i in kept.tolist()]
+                anchor, owner, version, start, lead, copies, sizes = (
+                    x[kept] for x in (anchor, owner, version, start, lead, copies, sizes))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(copies, mixed((owner ^ start).view(np.uint64)).view(np.int64), anchor)), pa.array(owner),
+                [pa.array(np.where(copies, mixed((owner ^ start).view(np.uint64)).view(np.int64), anchor)),
+                 pa.array(np.zeros(len(bodies), np.int64)), pa.array(owner),
                  pa.array(version), pa.array(start), pa.array(lead.astype(np.int32)), pa.array(start + sizes),
-                 pa.array(bodies, pa.binary(), mask=copies)], ["anchor", "id", "version", "start", "lead", "end", "body"])
+                 pa.array(bodies, pa.binary(), mask=copies)], PIECE)
     return run
 
 
+def _strings(bodies: list[bytes], places: list[tuple[int, int, int]], chosen: np.ndarray, length: int) -> pa.RecordBatch:
+    """Every string of the chosen pieces by its digest, half of which takes the anchor's place.
+
+    Of equal strings only the first keeps its digest and gets an empty text. The
+    others are repeats already and go along like equal pieces, neighbours as one.
+    """
+    first: dict[bytes, tuple[int, int, int]] = {}
+    rows, repeats = [], []
+    for i in sorted(chosen.tolist(), key=places.__getitem__):
+        owner, version, start = places[i]
+        for at in range(len(bodies[i]) - length + 1):
+            place = owner, version, start + at
+            digest = md5(bodies[i][at:at + length]).digest()
+            if first.setdefault(digest, place) == place:
+                rows.append((*np.frombuffer(digest, np.int64).tolist(), *place, start + at + length))
+            elif repeats and repeats[-1][:2] == [owner, version] and repeats[-1][3] == start + at + length - 1:
+                repeats[-1][3] += 1
+            else:
+                repeats.append([owner, version, start + at, start + at + length])
+    table = np.array(rows + [(0, 0, *r) for r in repeats], np.int64).reshape(-1, 6)
+    anchor, digest, owner, version, start, end = table.T.copy()
+    anchor[len(rows):] = mixed((owner ^ start)[len(rows):].view(np.uint64)).view(np.int64)
+    return pa.RecordBatch.from_arrays(
+        [*map(pa.array, (anchor, digest, owner, version, start)), pa.array(np.zeros(len(table), np.int32)), pa.array(end),
+         pa.array([b""] * len(rows) + [None] * len(repeats), pa.binary())], PIECE)
+
+
+def _later_strings(batch: pa.RecordBatch, head: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Strings of a sorted batch that are not the first with their digest; ``head`` is the last first one, if any."""
+    rows = np.concatenate([head, np.stack([batch[c].to_numpy() for c in PIECE[:5]])], 1)
+    new = np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(0))
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    later = (rows[2:] != rows[2:, first]).any(0)[head.shape[1]:]
+    return batch.filter(pa.array(later)).select(["id", "version", "start", "end"]), rows[:, first[-1:]]
+
+
 def _repeats(length: int):
     """Ranges of the strings in a partition's pieces that start earlier too."""
     def run(batches):
-        held, rows = [], 0
+        held, rows, head = [], 0, np.zeros((5, 0), np.int64)
         for batch in batches:
             copies = batch["body"].is_null()
             yield batch.filter(copies).select(["id", "version", "start", "end"])
             batch = batch.filter(pc.invert(copies))
+            strings = pc.equal(pc.binary_length(batch["body"]), 0)
+            if pc.any(strings).as_py():
+                later, head = _later_strings(batch.filter(strings), head)
+                yield later
+                batch = batch.filter(pc.invert(strings))
             if not batch.num_rows:
                 continue
             held.append(batch)

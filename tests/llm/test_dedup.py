@@ -3,10 +3,13 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ledger_spark.llm import repeated_text
 from ledger_spark.llm.components import connected_components, spanning_links
 from ledger_spark.llm.exact_dedup import exact_copies, without_copies
 from ledger_spark.llm.ngram_join import ngram_components
@@ -75,11 +78,7 @@ def test_ngram_components(spark, words, percent):
     assert {i: r.n_shingles for i, r in out.items()} == {i: len(s) for i, s in sets.items()}
 
 
-def test_cut_repeats(spark):
-    shared, line = " ".join(prose(1, 60)), "-" * 260
-    texts = [(1, "start " + shared), (2, shared + " end"), (3, line), (4, None), (5, ""), (6, "short"), (8, "é" * 120),
-             (7, " ".join(prose(2, 40)) + shared[50:300] + "!" + shared[:150]), (9, "x" + "é" * 120), (9, "x" + "é" * 120),
-             (10, "start " + shared), (11, "start " + shared), (12, "short")]
+def without_seen_strings(texts):
     seen, expected = set(), {}
     for i, text in sorted({i: t for i, t in texts}.items()):
         data = (text or "").encode()
@@ -88,6 +87,15 @@ def test_cut_repeats(spark):
             gone[k:k + 100] |= data[k:k + 100] in seen
             seen.add(data[k:k + 100])
         expected[i] = bytes(np.frombuffer(data, np.uint8)[~gone])
+    return expected
+
+
+def test_cut_repeats(spark):
+    shared, line = " ".join(prose(1, 60)), "-" * 260
+    texts = [(1, "start " + shared), (2, shared + " end"), (3, line), (4, None), (5, ""), (6, "short"), (8, "é" * 120),
+             (7, " ".join(prose(2, 40)) + shared[50:300] + "!" + shared[:150]), (9, "x" + "é" * 120), (9, "x" + "é" * 120),
+             (10, "start " + shared), (11, "start " + shared), (12, "short")]
+    expected = without_seen_strings(texts)
     out = cut_repeats(rows_of(spark, texts), carry=["digest"]).collect()
     assert len(out) == len(texts) and {r.doc_id: bytes(r.kept) for r in out} == expected
     assert all(r.n_bytes - sum(s.end - s.start for s in r.spans) == len(r.kept) and r.digest == "x" for r in out)
@@ -95,6 +103,23 @@ def test_cut_repeats(spark):
         bytes(r.kept).decode()
 
 
+def test_cut_repeats_of_a_passage_in_many_surroundings(spark):
+    passage = " ".join(prose(1, 40))
+    texts = [(i, f"{' '.join(prose(2 * i, 12))} {passage} {' '.join(prose(2 * i + 1, 12))}") for i in range(300)]
+    texts.append(texts[50])
+    out = cut_repeats(rows_of(spark, texts).repartition(5), together=40).collect()
+    assert len(out) == len(texts) and {r.doc_id: bytes(r.kept) for r in out} == without_seen_strings(texts)
+
+    # No anchor of the passage gathers a row of every document.
+    ids, anchors = [i for i, _ in texts[:300]], repeated_text._anchor_counts(100)
+    batch = pa.RecordBatch.from_pydict({"id": ids, "version": ids, "text": [t for _, t in texts[:300]]})
+    found = Counter(a for part in anchors([batch]) for a in part["anchor"].to_pylist())
+    crowded = [a for a, n in found.items() if n > 40]
+    marked = pa.RecordBatch.from_pydict({**batch.to_pydict(), "anchors": [list(found)] * 300, "crowded": [crowded] * 300})
+    rows = Counter(a for part in repeated_text._pieces(100)([marked]) for a in part["anchor"].to_pylist())
+    assert max(found.values()) == 300 and max(rows.values()) <= 40
+
+
 def test_near_vectors(spark):
     random_numbers = np.random.default_rng(5)
     base = random_numbers.normal(size=(40, 48))
