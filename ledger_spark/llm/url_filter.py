@@ -37,10 +37,12 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str
     """Allow or block each URL: by the longest fitting rule, else by its path template.
 
     Templates form a tree per host. A segment becomes a wildcard if it looks like
-    an identifier or has more than ``max_children`` siblings. Sibling branches
-    that rules have decided are merged if their share of blocked URLs does not
-    differ from that of all siblings by more than ``z`` standard errors;
-    branches without decided URLs give no evidence and stay apart. A template is
+    an identifier, or if it has more than ``max_children`` siblings and rules
+    decide no URL below it. Sibling branches that rules have decided are merged
+    if their share of blocked URLs does not differ from that of all siblings by
+    more than ``z`` standard errors. URLs in a branch without decided ones are
+    judged apart from all others, even below an equal template, so no verdict
+    depends on the number of siblings. A template is
     rejected if (blocked + s) / (decided + 2 s) reaches ``purity``, with s the
     ``smoothing``; a template without decided URLs is allowed.
 
@@ -67,13 +69,14 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str
                                 <= z * F.sqrt(F.col("share") * (1 - F.col("share")) / F.col("n")))
     branches = (branches.withColumn("share", F.when(F.sum("n").over(siblings) > 0, share))
                 .withColumn("children", F.count("*").over(siblings))
-                .withColumn("name", F.when(F.col("children") > max_children, "*")
+                .withColumn("name", F.when((F.col("children") > max_children) & (F.col("n") == 0), "*")
                             .when((F.col("children") > 1) & alike, "(alike)").otherwise(F.col("part"))))
-    named = (steps.join(branches.select(*node, "part", "name"), [*node, "part"])
-             .groupBy("host", "parts").agg(F.sort_array(F.collect_list(F.struct("at", "name"))).alias("names")))
+    named = (steps.join(branches.select(*node, "part", "name", "n"), [*node, "part"])
+             .groupBy("host", "parts").agg(F.sort_array(F.collect_list(F.struct("at", "name"))).alias("names"),
+                                           (F.min("n") > 0).alias("evident")))
     templates = shapes.join(named, ["host", "parts"], "left").withColumn("template", F.concat(
         F.lit("/"), F.coalesce(F.array_join(F.col("names.name"), "/"), F.lit(""))))
-    same = Window.partitionBy("host", "template")
+    same = Window.partitionBy("host", "template", "evident")
     rate = (F.sum("blocked").over(same) + smoothing) / (F.sum("decided").over(same) + 2 * smoothing)
     judged = templates.select("host", "parts", "template",
                               F.when((F.sum("decided").over(same) > 0) & (rate >= purity), "block")

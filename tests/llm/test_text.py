@@ -138,3 +138,14 @@ def test_url_templates_learn_from_ruled_pages(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     out = {r.page_id: r.verdict for r in filter_urls(pages, [("h.org/ads/1", "block")]).collect()}
     assert out[40] == "block" and out[41] == "allow"
+
+
+def test_url_verdicts_do_not_depend_on_siblings(spark):
+    rules = [("net/es/", "block"), ("net/fr/", "block"), ("net/shop/ads/", "block")]
+    urls = [f"http://{host}.net/{part}/{i}" for host in ("small", "large") for part in ("es", "fr", "shop/ads", "en", "about", "shop")
+            for i in range(12)]
+    urls += [f"http://large.net/section-{chr(97 + i // 26)}{chr(97 + i % 26)}/{j}" for i in range(60) for j in range(2)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    out = {r.page_id: r.verdict for r in filter_urls(pages, rules).collect()}
+    assert [out[i] for i in range(72)] == [out[i] for i in range(72, 144)] and len(out) == len(urls)
+    assert {out[i] for i in range(36, 60)} == {out[i] for i in range(144, len(urls))} == {"allow"}
