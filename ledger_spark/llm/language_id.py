@@ -35,9 +35,8 @@ class LanguageModel:
         """A log score per language; all zero if not even single characters are known."""
         if (known := self.words.get(word)) is not None:
             return known
-        marked = f"<{word}>"
         for n in GRAM_LENGTHS:
-            known = [s for i in range(len(marked) - n + 1) if (s := self.grams.get(marked[i:i + n])) is not None]
+            known = [s for gram in grams_of(word, n) if (s := self.grams.get(gram)) is not None]
             if known:
                 return np.mean(known, axis=0)
         return np.zeros(len(self.languages))
@@ -48,6 +47,12 @@ def words_of(text: str) -> list[str]:
     return WORDS.findall(unicodedata.normalize("NFC", text).lower())
 
 
+def grams_of(word: str, length: int) -> list[str]:
+    """Character n-grams of a word with its ends marked; a mark alone says nothing and is none."""
+    marked = f"<{word}>" if length > 1 else word
+    return [marked[i:i + length] for i in range(len(marked) - length + 1)]
+
+
 def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> dict[str, np.ndarray]:
     keys = set().union(*counts.values()) if counts else set()
     totals = np.array([sum(counts[x].values()) + 0.5 * len(keys) for x in languages])
@@ -93,22 +98,21 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         counts: dict[str, Counter] = defaultdict(Counter)
         for lang in languages:
             for word, n in words[lang].items():
-                marked = f"<{word}>"
-                for i in range(len(marked) - length + 1):
-                    counts[lang][marked[i:i + length]] += n
+                for gram in grams_of(word, length):
+                    counts[lang][gram] += n
         grams |= _log_frequencies(counts, languages)
     return LanguageModel(languages, _log_frequencies(words, languages), grams)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """Predicted language of a text as struct<lang_pred: string, score: double>; see ``identify_language``."""
+    """Predicted language of a text as struct<lang_pred: string, score: double, known: double>; see ``identify_language``."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         predictor = Predictor(shared.value)
         for texts in batches:
-            yield pd.DataFrame([predictor.predict(t or "") for t in texts], columns=["lang_pred", "score"])
+            yield pd.DataFrame([predictor.predict(t or "") for t in texts], columns=["lang_pred", "score", "known"])
 
     return predict(text)
 
@@ -120,10 +124,10 @@ class Predictor:
         self.model, self.places = model, {}
         self.scores = np.zeros((1024, len(model.languages)))
 
-    def predict(self, text: str) -> tuple[str, float]:
+    def predict(self, text: str) -> tuple[str, float, float]:
         words = words_of(text)
         if not words or not self.model.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         if len(self.places) > REMEMBERED:
             self.places.clear()
         for word in set(words).difference(self.places):
@@ -135,19 +139,20 @@ class Predictor:
         found = self.scores[[self.places[w] for w in words]]
         found = found[~np.isnan(found[:, 0])]
         if not len(found):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         total = found.sum(0)
         best = int(total.argmax())
-        return self.model.languages[best], 1 / math.fsum(np.exp(total - total[best]))
+        return self.model.languages[best], 1 / math.fsum(np.exp(total - total[best])), float(found.any(1).mean())
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Predict the language of every whole text from its words alone.
 
-    Returns one row per input row: ``id_col``, ``lang_pred`` and ``score``, the
+    Returns one row per input row: ``id_col``, ``lang_pred``, ``score``, the
     share of the predicted language in the total likelihood (0 to 1; of equal
-    languages the first by name). NULL texts and texts without a letter get
-    ``und`` and 0, as does everything if the model knows no language.
+    languages the first by name), and ``known``, the share of words of which the
+    model knows at least a letter. NULL texts and texts without a letter get
+    ``und``, 0 and 0, as does everything if the model knows no language.
     """
     found = language_of(F.col(text_col), model)
-    return docs.select(F.col(id_col), found.alias("found")).select(id_col, "found.lang_pred", "found.score")
+    return docs.select(F.col(id_col), found.alias("found")).select(id_col, "found.lang_pred", "found.score", "found.known")

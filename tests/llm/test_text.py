@@ -7,6 +7,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
+from corpus_pipeline import in_known_language
 from ledger_spark.llm.byte_bpe import PIECES, decode_texts, encode_texts, read_ranks, stream_text
 from ledger_spark.llm.language_id import fit_languages, identify_language
 from ledger_spark.llm.licenses import license_scan, license_texts
@@ -149,3 +150,13 @@ def test_url_verdicts_do_not_depend_on_siblings(spark):
     out = {r.page_id: r.verdict for r in filter_urls(pages, rules).collect()}
     assert [out[i] for i in range(72)] == [out[i] for i in range(72, 144)] and len(out) == len(urls)
     assert {out[i] for i in range(36, 60)} == {out[i] for i in range(144, len(urls))} == {"allow"}
+
+
+def test_language_stage_drops_unlearned_scripts(spark):
+    texts = [("the cat sat on the mat", "en"), ("le chat est sur le tapis", "fr"), ("Кошка сидит на ковре и смотрит в окно", None),
+             ("猫は窓の外を見ている。 今日は雨です。", None), ("a cat called Мурка", None), ("12 + 3", None)]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = in_known_language(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4] and kept.columns == docs.columns
+    shares = {r.doc_id: r.known for r in identify_language(docs, fit_languages(docs)).collect()}
+    assert [shares[i] for i in range(6)] == [1, 1, 0, 0, 0.75, 0]
