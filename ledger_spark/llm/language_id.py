@@ -59,6 +59,16 @@ def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> dict[s
     return {k: np.log((np.array([counts[x][k] for x in languages]) + 0.5) / totals) for k in keys}
 
 
+def _lowest_hashes(ids: DataFrame, wanted: int) -> DataFrame:
+    """Rows that can be among the ``wanted`` lowest hashes of their language, so that ranking never sorts a whole one."""
+    part = F.shiftright(F.xxhash64("id"), 48)
+    before = Window.partitionBy("lang").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    last = (ids.groupBy("lang", part.alias("part")).agg(F.count("*").alias("n"))
+            .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).where(F.col("before") < wanted)
+            .groupBy("lang").agg(F.max("part").alias("last")))
+    return ids.join(F.broadcast(last), "lang").where(part <= F.col("last")).select("id", "lang")
+
+
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
                   docs_per_language: int = 2000, words_per_language: int = 20_000) -> LanguageModel:
     """Count words per language on a bounded sample of labelled texts.
@@ -69,8 +79,9 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     serve unseen words. Rows with a NULL text or language are not used.
     """
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+    ids = usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    sample = (usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
+    sample = (_lowest_hashes(ids, docs_per_language)
               .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= docs_per_language)
               .select("id", "lang").distinct())
     texts = usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))

@@ -5,11 +5,12 @@ import random
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import in_known_language
 from ledger_spark.llm.byte_bpe import PIECES, decode_texts, encode_texts, read_ranks, stream_text
-from ledger_spark.llm.language_id import fit_languages, identify_language
+from ledger_spark.llm.language_id import _lowest_hashes, fit_languages, identify_language
 from ledger_spark.llm.licenses import license_scan, license_texts
 from ledger_spark.llm.packing import pack_lengths, pack_pieces, token_pieces
 from ledger_spark.llm.sharding import assign_shards, jump_shards
@@ -160,3 +161,11 @@ def test_language_stage_drops_unlearned_scripts(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4] and kept.columns == docs.columns
     shares = {r.doc_id: r.known for r in identify_language(docs, fit_languages(docs)).collect()}
     assert [shares[i] for i in range(6)] == [1, 1, 0, 0, 0.75, 0]
+
+
+def test_few_ids_are_ranked_per_language(spark):
+    ids = spark.range(50_000).select("id", F.when(F.col("id") % 100 == 0, "yy").otherwise("xx").alias("lang"))
+    kept = _lowest_hashes(ids, 600).withColumn("hash", F.xxhash64("id")).toPandas().groupby("lang").hash
+    every = ids.withColumn("hash", F.xxhash64("id")).toPandas().groupby("lang").hash
+    assert 600 <= kept.size()["xx"] < 620 and kept.size()["yy"] == 500
+    assert all(sorted(kept.get_group(x))[:600] == sorted(every.get_group(x))[:600] for x in ("xx", "yy"))
