@@ -172,21 +172,26 @@ def _bitmap_links(percent: int):
             n = group["n"].to_numpy()
             bits = [np.frombuffer(x, np.uint64) for x in group["bits"].to_pylist()]
             wide = np.array([len(x) for x in bits])
-            # Halves of a bitmap laid over each other are the bitmap of half the size.
-            tables = {w: np.zeros((len(bits), w), np.uint64) for w in {*wide.tolist(), *(wide // 2).tolist()}}
+            tables = {w: np.zeros((len(bits), w), np.uint64) for w in set(wide.tolist())}
+            # Widths are powers of two, so those of sets that link differ by less than 200 / percent.
+            widths = {w: [v for v in tables if v <= w and 200 * v > percent * w] for w in tables}
             for i, x in enumerate(bits):
-                tables[len(x)][i], tables[len(x) // 2][i] = x, x[:len(x) // 2] ^ x[len(x) // 2:]
+                for w in sorted(widths[len(x)], reverse=True):
+                    # Halves of a bitmap laid over each other are the bitmap of half the size.
+                    while len(x) > w:
+                        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+                    tables[w][i] = x
 
             def linked(i, others):
                 # Sets that link differ in at most (100 - percent) / (100 + percent) of both sizes' sum.
                 both = n[others] + n[i]
                 near = 100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i])
                 common = np.minimum(wide[others], wide[i])
-                for w in (int(wide[i]), int(wide[i]) // 2):
+                for w in widths[int(wide[i])]:
                     at = np.flatnonzero(near & (common == w))
                     apart = np.bitwise_count(tables[w][others[at]] ^ tables[w][i]).sum(1, dtype=np.int64)
                     near[at] = (100 + percent) * apart <= (100 - percent) * both[at]
-                return near & (common >= wide[i] // 2)
+                return near
 
             if links := spanning_links(len(group), linked):
                 yield _edges(group["rep"].to_numpy(), links)

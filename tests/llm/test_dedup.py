@@ -78,6 +78,13 @@ def test_ngram_components(spark, words, percent):
     assert {i: r.n_shingles for i, r in out.items()} == {i: len(s) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("sizes", [(500, 1100), (1100, 500)])
+def test_ngram_components_of_very_different_sizes(spark, sizes):
+    texts = [(i, " ".join(f"w{k}" for k in range(n))) for i, n in enumerate(sizes)]
+    out = ngram_components(rows_of(spark, texts), words=1, percent=40).collect()
+    assert [r.component_id for r in out] == [0, 0]
+
+
 def without_seen_strings(texts):
     seen, expected = set(), {}
     for i, text in sorted({i: t for i, t in texts}.items()):
