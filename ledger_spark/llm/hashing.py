@@ -62,16 +62,46 @@ def gram_hashes(data: np.ndarray, width: int, table: np.ndarray) -> np.ndarray:
     return mixed((sums[width:] - sums[:-width]) * powers(R_INVERSE, len(data) - width + 1))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words (runs of bytes other than ASCII white space), and each document's first word index."""
-    space = (data == 32) | ((data >= 9) & (data <= 13))
+def byte_flags(*codes: int) -> np.ndarray:
+    """A table that is true for the given bytes."""
+    out = np.zeros(256, bool)
+    out[list(codes)] = True
+    return out
+
+
+#: ASCII white space.
+SPACES = byte_flags(32, *range(9, 14))
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of all documents: runs of bytes other than ``gaps`` that don't cross ``offsets``."""
+    gap = gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    starts = np.flatnonzero(~space & (np.append(True, space)[:-1] | edge[:-1]))
-    ends = np.flatnonzero(~space & (np.append(space, True)[1:] | edge[1:])) + 1
-    sums = running_sums(data, table)
-    hashes = mixed((sums[ends] - sums[starts]) * powers(R_INVERSE, len(data) + 1)[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    starts = np.flatnonzero(~gap & (np.append(True, gap)[:-1] | edge[:-1]))
+    ends = np.flatnonzero(~gap & (np.append(gap, True)[1:] | edge[1:])) + 1
+    return starts, ends
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Hash of each byte range; ranges are in order and do not overlap. Works through a long text in runs of bounded size."""
+    out = np.zeros(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        base = starts[first]
+        end = max(first + 1, int(np.searchsorted(ends, base + RUN_BYTES, side="right")))
+        sums = running_sums(data[base:ends[end - 1]], table)
+        a, b = starts[first:end] - base, ends[first:end] - base
+        out[first:end] = mixed((sums[b] - sums[a]) * powers(R_INVERSE, len(sums))[a])
+        first = end
+    return out
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray,
+                gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words, and each document's first word index."""
+    starts, ends = word_spans(data, offsets, gaps)
+    return span_hashes(data, starts, ends, table), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int, table: np.ndarray) -> list[np.ndarray]:

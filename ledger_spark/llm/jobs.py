@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_spark.llm.byte_bpe import round_trip
 from ledger_spark.llm.exact_dedup import exact_copies
+from ledger_spark.llm.filter_audit import audit_filters
 from ledger_spark.llm.frames import share_package
 from ledger_spark.llm.language_id import fit_languages, identify_language
+from ledger_spark.llm.line_cleaning import clean_lines
 from ledger_spark.llm.ngram_join import ngram_components
 from ledger_spark.llm.packing import pack_documents
+from ledger_spark.llm.ranked_search import search
 from ledger_spark.llm.repeated_text import cut_repeats
 from ledger_spark.llm.sharding import assign_shards
 from ledger_spark.llm.url_filter import filter_urls
@@ -90,3 +93,33 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     return assign_shards(docs, "doc_id", 24).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def texts_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five usual text filters remove, per language and for every order of them.
+
+    A: under 100 words. B: under four fifths of the words are distinct. C: over a
+    tenth of the characters are A-Z. D: one of ``#$%&*|``. E: repeats an earlier text.
+    """
+    def words(text: Column) -> Column:
+        return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    checks = {
+        "A": lambda text: F.size(words(text)) < 100,
+        "B": lambda text: 100 * F.size(F.array_distinct(words(text))) < 80 * F.size(words(text)),
+        "C": lambda text: 100 * (F.octet_length(text) - F.octet_length(F.translate(text, capitals, ""))) > 10 * F.length(text),
+        "D": lambda text: text.rlike(r"[#$%&*|]"),
+    }
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"), checks, repeats="E")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Basic measures of every document, and whether it stays after faulty lines are cut."""
+    return clean_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
