@@ -2,8 +2,8 @@
 
 Lines are what ``\\n`` separates. Three kinds of rules remove a line:
 
-* punctuation: it ends without a sentence mark and no following line goes on in
-  lower case, or it is full of symbols;
+* punctuation: it ends no sentence and the next line does not go on in lower case,
+  or it is full of symbols;
 * navigation: separators such as ``|`` or ``>`` stand between its words;
 * boilerplate: it repeats an earlier line or word sequences of the text, is
   written in capitals, or is short and holds a phrase such as "privacy policy".
@@ -139,7 +139,7 @@ def _clean(data: np.ndarray, edges: np.ndarray, rules: LineRules, phrases: re.Pa
     upper, lower = _sums(UPPER[data], bounds), _sums(LOWER[data], bounds)
     lone = (ends - starts == 1) & SEPARATORS[data[starts]]
     faults = {
-        "punctuation": (_open_ended(data, starts, ends, word_at, owner, spoken) & (2 * (upper + lower) >= size))
+        "punctuation": (_without_end(data, starts, ends, word_at, owner, spoken) & (2 * (upper + lower) >= size))
         | (_sums(MARKUP[data], bounds) > rules.symbols * size),
         "navigation": np.diff(np.append(0, np.cumsum(lone))[word_at]) > rules.separators * words,
         "boilerplate": copies | (upper > rules.capitals * (upper + lower)) & (upper > 3)
@@ -169,16 +169,14 @@ def _clean(data: np.ndarray, edges: np.ndarray, rules: LineRules, phrases: re.Pa
         "base_failed": pa.array(failed), "kept": pa.array(~failed & (lost <= rules.lost * n_words)), "cleaned": cleaned, **left}
 
 
-def _open_ended(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, word_at: np.ndarray, owner: np.ndarray,
-                spoken: np.ndarray) -> np.ndarray:
-    """Lines whose last word ends no sentence, unless the text's next line with a word starts in lower case."""
-    out = np.zeros(len(spoken), bool)
-    lines = np.flatnonzero(spoken)
-    if not len(lines):
-        return out
-    last = ends[word_at[lines + 1] - 1] - 1
-    last = np.where(CLOSERS[data[last]] & (last > starts[word_at[lines + 1] - 1]), last - 1, last)
-    goes_on = np.append(LOWER[data[starts[word_at[lines[1:]]]]] & (owner[lines[1:]] == owner[lines[:-1]]), False)
+def _without_end(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, word_at: np.ndarray, owner: np.ndarray,
+                 spoken: np.ndarray) -> np.ndarray:
+    """Lines in which no word ends a sentence, unless the text's next line with a word starts in lower case."""
+    last = ends - 1
+    last = np.where(CLOSERS[data[last]] & (last > starts), last - 1, last)
     wide = (data[last] >= 0x80) & WIDE_MARKS[data[np.maximum(last - 2, 0)]]
-    out[lines] = ~SENTENCE_ENDS[data[last]] & ~wide & ~goes_on
+    out = spoken & (np.diff(np.append(0, np.cumsum(SENTENCE_ENDS[data[last]] | wide))[word_at]) == 0)
+    lines = np.flatnonzero(spoken)
+    goes_on = LOWER[data[starts[word_at[lines[1:]]]]] & (owner[lines[1:]] == owner[lines[:-1]])
+    out[lines[:-1][goes_on]] = False
     return out
