@@ -5,8 +5,8 @@ Lines are what ``\\n`` separates. Three kinds of rules remove a line:
 * punctuation: it ends no sentence and the next line does not go on in lower case,
   or it is full of symbols;
 * navigation: separators such as ``|`` or ``>`` stand between its words;
-* boilerplate: it repeats an earlier line or word sequences of the text, is
-  written in capitals, or is short and holds a phrase such as "privacy policy".
+* boilerplate: it repeats an earlier line, word sequences of the text or the same
+  word over and over, is written in capitals, or is short and holds a phrase such as "privacy policy".
 
 All rules look at one text only, so no text is shuffled and any number of tasks can work on a collection.
 """
@@ -138,12 +138,14 @@ def _clean(data: np.ndarray, edges: np.ndarray, rules: LineRules, phrases: re.Pa
     size = np.maximum(_sums(chars, bounds), 1)
     upper, lower = _sums(UPPER[data], bounds), _sums(LOWER[data], bounds)
     lone = (ends - starts == 1) & SEPARATORS[data[starts]]
+    again = repeated.copy()  # or the same word once more
+    again[1:] |= hashes[1:] == hashes[:-1]
     faults = {
         "punctuation": (_without_end(data, starts, ends, word_at, owner, spoken) & (2 * (upper + lower) >= size))
         | (_sums(MARKUP[data], bounds) > rules.symbols * size),
         "navigation": np.diff(np.append(0, np.cumsum(lone))[word_at]) > rules.separators * words,
         "boilerplate": copies | (upper > rules.capitals * (upper + lower)) & (upper > 3)
-        | (np.diff(np.append(0, np.cumsum(repeated))[word_at]) > rules.repeated * words),
+        | (np.diff(np.append(0, np.cumsum(again))[word_at]) > rules.repeated * words),
     }
     said = np.array([m.start() for m in phrases.finditer(data.tobytes().lower())], np.int64)
     phrase = np.zeros(len(first), bool)
