@@ -29,6 +29,8 @@ GAPS = byte_flags(*(b for b in range(128) if not chr(b).isalnum()))
 QUERY_BYTES = 16 << 20
 #: Texts of one segment.
 SEGMENT = 4096
+#: Texts that one task searches; a task's best texts so far spare it later intervals.
+TASK_TEXTS = 50_000
 #: Intervals of each query that are opened together.
 WIDTH = 16
 #: Stands for a NULL id.
@@ -105,7 +107,9 @@ def _search_block(texts: DataFrame, queries: QueryBlock, k: int) -> DataFrame:
     df[counted["term"].to_numpy()] = counted["df"].to_numpy()
     weights = np.floor(1000 * np.log((2 * n_texts + 2) / (2 * df + 1))).astype(np.int64)
     shared = context.broadcast(QueryBlock(queries.items, queries.hashes, queries.at, queries.terms, queries.times, weights))
-    best = postings.where(F.size("terms") > 0).mapInArrow(
+    # The stored lists are small for the work they make, so they are dealt anew.
+    dealt = postings.where(F.size("terms") > 0).repartition(-(-n_texts // TASK_TEXTS) or 1)
+    best = dealt.mapInArrow(
         _search_segments(shared, k, n_texts, n_terms), "item long, query int, id long, score long")
     order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"))
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("item", "rank", "id", "score")

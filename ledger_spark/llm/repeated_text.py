@@ -16,7 +16,6 @@ fit in memory.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,8 @@ GRAM = 24
 BATCH_PIECES = 20_000
 #: Bytes of text whose anchors are chosen at once; the working arrays take some hundred times as much.
 RUN_BYTES = 1 << 18
+#: Bytes of pieces that a task holds before it passes them on.
+HELD_BYTES = 1 << 22
 #: Fills columns outside a piece. The byte never occurs in UTF-8.
 NOTHING = 0xFF
 NO_ID = 2**63 - 1
@@ -85,14 +86,25 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       *(F.col("rest")[c].alias(c) for c in carry))
 
 
+def _windows(offsets: np.ndarray, length: int):
+    """Runs of whole documents (first, edges), and windows over longer ones that overlap so that each holds whole strings."""
+    for a, b in document_runs(offsets, RUN_BYTES):
+        if offsets[b] - offsets[a] <= 2 * RUN_BYTES:
+            yield a, offsets[a:b + 1]
+        else:
+            for start in range(int(offsets[a]), int(offsets[b]) - length + 1, RUN_BYTES):
+                yield a, np.array([start, min(start + RUN_BYTES + length - 1, offsets[b])])
+
+
 def _runs(batch: pa.RecordBatch, length: int):
-    """Per run of documents: bytes, and for each stretch of strings with one anchor its document, start, end and anchor."""
+    """Per run of documents: bytes, and for each stretch of strings with one anchor its document, where that starts, start, end and anchor."""
     data, offsets = text_bytes(batch["text"])
     table = byte_table(fold_case=False)
     width = length - GRAM + 1
-    for a, b in document_runs(offsets, RUN_BYTES):
-        text = data[offsets[a]:offsets[b]]
-        edges = offsets[a:b + 1] - offsets[a]
+    for a, edges in _windows(offsets, length):
+        base = edges[0]
+        text = data[base:edges[-1]]
+        edges = edges - base
         if len(text) < length:
             continue
         grams = gram_hashes(text, GRAM, table)
@@ -105,7 +117,7 @@ def _runs(batch: pa.RecordBatch, length: int):
         if width > span:
             low = np.minimum(low[:span - width], low[width - span:])
         at = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        owner = np.repeat(np.arange(b - a), np.diff(edges))[:len(at)]
+        owner = np.repeat(np.arange(len(edges) - 1), np.diff(edges))[:len(at)]
         inside = np.arange(len(at)) + length <= edges[owner + 1]
         change = np.ones(len(at) + 1, bool)
         change[1:-1] = (at[1:] != at[:-1]) | (inside[1:] != inside[:-1]) | (owner[1:] != owner[:-1])
@@ -113,7 +125,7 @@ def _runs(batch: pa.RecordBatch, length: int):
         first, end = cuts[:-1], cuts[1:]
         whole = inside[first]
         first, end = first[whole], end[whole]
-        yield text, a + owner[first], edges[owner[first]], first, end, at[first], grams[at[first]].view(np.int64)
+        yield text, a + owner[first], offsets[a + owner[first]] - base, first, end, at[first], grams[at[first]].view(np.int64)
 
 
 def _anchor_counts(length: int):
@@ -135,7 +147,7 @@ def _anchor_counts(length: int):
 def _pieces(length: int):
     """The text around each repeated anchor: all strings that have it, and how far before it they start.
 
-    Of equal pieces in a batch only the first keeps its text. The others repeat
+    Of equal pieces that come out together only the first keeps its text. The others repeat
     it as a whole; they go along without text and without their anchor, so that
     a passage in very many documents does not fill one partition. Crowded anchors'
     pieces are taken apart into strings (see ``_strings``).
@@ -143,67 +155,78 @@ def _pieces(length: int):
     def run(batches):
         for batch in batches:
             ids, versions = batch["id"].to_numpy(), batch["version"].to_numpy()
-            marks = batch["anchors"]
+            marks, crowds = batch["anchors"], np.unique(batch["crowded"].flatten().to_numpy())
             marked, mark_at = marks.flatten().to_numpy(), np.append(0, np.cumsum(marks.value_lengths().to_numpy()))
-            bodies, parts = [], []
+            bodies, parts, held = [], [], 0
             for text, owner, edge, first, end, at, anchor in _runs(batch, length):
                 here = np.zeros(len(owner), bool)
                 for doc in np.unique(owner).tolist():
                     a, b = np.searchsorted(owner, [doc, doc + 1])
                     here[a:b] = np.isin(anchor[a:b], marked[mark_at[doc]:mark_at[doc + 1]])
+                crowded = here & np.isin(anchor, crowds)
+                if crowded.any():
+                    yield _strings(text, ids[owner[crowded]], versions[owner[crowded]], edge[crowded], first[crowded], end[crowded], length)
+                here &= ~crowded
                 owner, edge, first, end, at, anchor = (x[here] for x in (owner, edge, first, end, at, anchor))
                 raw = text.tobytes()
                 bodies += [raw[s:e] for s, e in zip(first.tolist(), (end - 1 + length).tolist())]
                 parts.append(np.stack([anchor, ids[owner], versions[owner], first - edge, at - first]))
-            if not bodies:
-                continue
-            anchor, owner, version, start, lead = np.concatenate(parts, 1)
-            earliest: dict[tuple[bytes, int], int] = {}
-            copies, places = np.zeros(len(bodies), bool), list(zip(owner.tolist(), version.tolist(), start.tolist()))
-            for i in np.lexsort((start, version, owner)).tolist():
-                first = earliest.setdefault((bodies[i], int(lead[i])), i)
-                copies[i] = places[first] != places[i]
-            sizes = np.array([len(x) for x in bodies], np.int64)
-            crowded = ~copies & np.isin(anchor, batch["crowded"].flatten().to_numpy())
-            if crowded.any():
-                yield _strings(bodies, places, np.flatnonzero(crowded), length)
-                kept = np.flatnonzero(~crowded)
-                bodies = [bodies[i] for i in kept.tolist()]
-                anchor, owner, version, start, lead, copies, sizes = (
-                    x[kept] for x in (anchor, owner, version, start, lead, copies, sizes))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(copies, mixed((owner ^ start).view(np.uint64)).view(np.int64), anchor)),
-                 pa.array(np.zeros(len(bodies), np.int64)), pa.array(owner),
-                 pa.array(version), pa.array(start), pa.array(lead.astype(np.int32)), pa.array(start + sizes),
-                 pa.array(bodies, pa.binary(), mask=copies)], PIECE)
+                held += int((end - first).sum()) + length * len(first)
+                if held > HELD_BYTES:
+                    yield _whole_pieces(bodies, np.concatenate(parts, 1))
+                    bodies, parts, held = [], [], 0
+            if bodies:
+                yield _whole_pieces(bodies, np.concatenate(parts, 1))
     return run
 
 
-def _strings(bodies: list[bytes], places: list[tuple[int, int, int]], chosen: np.ndarray, length: int) -> pa.RecordBatch:
-    """Every string of the chosen pieces by its digest, half of which takes the anchor's place.
+def _whole_pieces(bodies: list[bytes], table: np.ndarray) -> pa.RecordBatch:
+    anchor, owner, version, start, lead = table
+    earliest: dict[tuple[bytes, int], int] = {}
+    copies, places = np.zeros(len(bodies), bool), list(zip(owner.tolist(), version.tolist(), start.tolist()))
+    for i in np.lexsort((start, version, owner)).tolist():
+        first = earliest.setdefault((bodies[i], int(lead[i])), i)
+        copies[i] = places[first] != places[i]
+    sizes = np.array([len(x) for x in bodies], np.int64)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.where(copies, _spread(owner, start), anchor)), pa.array(np.zeros(len(bodies), np.int64)), pa.array(owner),
+         pa.array(version), pa.array(start), pa.array(lead.astype(np.int32)), pa.array(start + sizes),
+         pa.array(bodies, pa.binary(), mask=copies)], PIECE)
+
+
+def _spread(owner: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Keys that deal rows evenly, for those that need not meet any other."""
+    return mixed((owner ^ start).view(np.uint64)).view(np.int64)
+
+
+def _strings(text: np.ndarray, owner: np.ndarray, version: np.ndarray, edge: np.ndarray, first: np.ndarray, end: np.ndarray,
+             length: int) -> pa.RecordBatch:
+    """Every string of some stretches of a run by two hashes, one of which takes the anchor's place.
 
-    Of equal strings only the first keeps its digest and gets an empty text. The
+    Of equal strings only the first keeps its hashes and gets an empty text. The
     others are repeats already and go along like equal pieces, neighbours as one.
     """
-    first: dict[bytes, tuple[int, int, int]] = {}
-    rows, repeats = [], []
-    for i in sorted(chosen.tolist(), key=places.__getitem__):
-        owner, version, start = places[i]
-        for at in range(len(bodies[i]) - length + 1):
-            place = owner, version, start + at
-            digest = md5(bodies[i][at:at + length]).digest()
-            if first.setdefault(digest, place) == place:
-                rows.append((*np.frombuffer(digest, np.int64).tolist(), *place, start + at + length))
-            elif repeats and repeats[-1][:2] == [owner, version] and repeats[-1][3] == start + at + length - 1:
-                repeats[-1][3] += 1
-            else:
-                repeats.append([owner, version, start + at, start + at + length])
-    table = np.array(rows + [(0, 0, *r) for r in repeats], np.int64).reshape(-1, 6)
-    anchor, digest, owner, version, start, end = table.T.copy()
-    anchor[len(rows):] = mixed((owner ^ start)[len(rows):].view(np.uint64)).view(np.int64)
+    size = end - first
+    at = np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
+    owner, version, start = (np.repeat(x, size) for x in (owner, version, -edge))
+    start = start + at
+    low, high = (gram_hashes(text, length, table)[at].view(np.int64) for table in (byte_table(False), byte_table(False)[::-1]))
+    order = np.lexsort((start, version, owner, high, low))
+    new = np.append(True, (low[order][1:] != low[order][:-1]) | (high[order][1:] != high[order][:-1]))
+    source = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    same = (owner[source] == owner[order]) & (version[source] == version[order]) & (start[source] == start[order])
+    kept, rest = order[same], np.sort(order[~same])  # rows repeated with their id keep their strings too
+
+    cut = np.flatnonzero(np.append(True, (owner[rest][1:] != owner[rest][:-1]) | (version[rest][1:] != version[rest][:-1])
+                                   | (start[rest][1:] != start[rest][:-1] + 1)))[:len(rest)]
+    begin, last = rest[cut], rest[np.append(cut[1:], len(rest))[:len(cut)] - 1]
+    both = np.concatenate([kept, begin])
+    empty = np.zeros(len(both), np.int64)
     return pa.RecordBatch.from_arrays(
-        [*map(pa.array, (anchor, digest, owner, version, start)), pa.array(np.zeros(len(table), np.int32)), pa.array(end),
-         pa.array([b""] * len(rows) + [None] * len(repeats), pa.binary())], PIECE)
+        [pa.array(np.concatenate([low[kept], _spread(owner[begin], start[begin])])), pa.array(np.concatenate([high[kept], empty[:len(begin)]])),
+         pa.array(owner[both]), pa.array(version[both]), pa.array(start[both]), pa.array(empty.astype(np.int32)),
+         pa.array(np.concatenate([start[kept], start[last]]) + length),
+         pa.array([b""] * len(kept) + [None] * len(begin), pa.binary())], PIECE)
 
 
 def _later_strings(batch: pa.RecordBatch, head: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
@@ -325,9 +348,9 @@ def _without_spans(whole_characters: bool):
     def run(batches):
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
-            raw, spans, kept = data.tobytes(), [], []
-            for found, first, end in zip(batch["spans"].to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
-                text = raw[first:end]
+            spans, kept = [], []
+            for found, first, end in zip(batch["spans"], offsets[:-1].tolist(), offsets[1:].tolist()):
+                text, found = data[first:end].tobytes(), found.as_py()
                 merged, parts, at = [], [], 0
                 for s in sorted(found or (), key=lambda s: s["start"]):
                     if merged and s["start"] <= merged[-1]["end"]:

@@ -106,6 +106,8 @@ def test_cut_repeats(spark):
     out = cut_repeats(rows_of(spark, texts), carry=["digest"]).collect()
     assert len(out) == len(texts) and {r.doc_id: bytes(r.kept) for r in out} == expected
     assert all(r.n_bytes - sum(s.end - s.start for s in r.spans) == len(r.kept) and r.digest == "x" for r in out)
+    long = [(20, " ".join(prose(3, 80_000))), (21, " ".join(prose(3, 80_000)[30_000:70_000]) + shared)]
+    assert {r.doc_id: bytes(r.kept) for r in cut_repeats(rows_of(spark, long)).collect()} == without_seen_strings(long)
     for r in cut_repeats(rows_of(spark, texts), whole_characters=True).collect():
         bytes(r.kept).decode()
 

@@ -6,7 +6,6 @@ import re
 from collections import Counter
 from itertools import permutations
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledger_spark.llm import filter_audit, jobs, ranked_search
@@ -52,20 +51,18 @@ def best_texts(texts, queries, k):
             yield item, rank, i, -s
 
 
-@pytest.mark.parametrize("segment, width", [(4096, 16), (16, 1)])
-def test_search(spark, monkeypatch, segment, width):
-    texts = [(i * 7 % 501, prose(i % 150, 3 + i % 60)) for i in range(400)] + [(1000 + i, t) for i, t in enumerate(ODD)]
-    texts += [(2000, "word " * 3000 + "rare"), (None, "rare words beta1")]
+def test_search(spark, monkeypatch):
+    texts = [(i * 7 % 12001, prose(i % 4000, 3 + i % 40)) for i in range(12000)] + [(20000 + i, t) for i, t in enumerate(ODD)]
+    texts += [(30000, "word " * 3000 + "rare"), (None, "rare words beta1")]
     queries = [(1, prose(3, 30)), (2, "rare rare RARE été1"), (3, None), (4, "?!"), (5, "nothing here"), (None, "beta1 beta2"),
                (7, prose(5, 400)), (8, "日本 x y")]
-    monkeypatch.setattr(ranked_search, "SEGMENT", segment)
-    monkeypatch.setattr(ranked_search, "WIDTH", width)
     items = spark.createDataFrame(queries + queries[:1], "item_id long, text string")
-    got = search(frame(spark, texts), items).collect()
+    docs = frame(spark, texts).coalesce(1)  # several segments in one task
+    got = search(docs, items).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(best_texts(texts, queries, 10), key=repr)
     monkeypatch.setattr(ranked_search, "QUERY_BYTES", 500)
-    assert sorted(map(repr, search(frame(spark, texts), items).collect())) == sorted(map(repr, got))
-    assert search(frame(spark, []), items).count() == search(frame(spark, texts), items.limit(0)).count() == 0
+    assert sorted(map(repr, search(docs, items).collect())) == sorted(map(repr, got))
+    assert search(frame(spark, []), items).count() == search(docs, items.limit(0)).count() == 0
 
 
 def test_marked_repeats(spark):
