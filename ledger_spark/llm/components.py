@@ -62,15 +62,64 @@ def in_blocks(df: DataFrame, key: str, member: str, weight: Column, capacity: in
             .drop("__parts"))
 
 
-def spanning_links(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect whatever is connected among ``n`` items, without listing all pairs.
+def linked_groups(members: DataFrame, capacity: int, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Edges (``a``, ``b``) that connect whatever is linked within each group.
 
-    ``linked(i, others)`` says which of ``others`` item ``i`` links with. Every
+    ``members`` has ``grp``, ``member`` and ``weight``. ``links`` takes rows (``block``, ``member``, ``known``) and tests the members of
+    each block, but for those with one ``known`` component. A group heavier than
+    ``capacity`` is dealt to parts, each member to one. Then one member of each component
+    found stands for it and meets those of other parts. Only members outside the
+    group's largest component are then compared with all parts, so a
+    large group of copies is never multiplied.
+    """
+    share = members.groupBy("grp").agg(F.ceil(F.sum("weight") / capacity).cast("int").alias("parts"))
+    dealt = stored(members.join(share, "grp"))
+
+    def alone(rows: DataFrame, salt: int) -> DataFrame:
+        part = F.pmod(F.xxhash64("member", F.lit(salt)), F.col("parts"))
+        return rows.select(F.xxhash64("grp", part).alias("block"), "member", F.coalesce("component", "member").alias("known"))
+
+    edges = links(alone(dealt.withColumn("component", F.lit(None).cast("long")), 0))
+    large = dealt.where("parts > 1")
+    if large.isEmpty():
+        return edges
+    edges = stored(edges)
+    large = _with_component(large, edges)
+    heads = large.groupBy("grp", "component").agg(F.min_by("weight", "member").alias("weight"), F.min("member").alias("member"))
+    share = heads.groupBy("grp").agg(F.ceil(F.sum("weight") / capacity).cast("int").alias("parts"), F.count("*").alias("n"))
+    edges = stored(edges.union(links(alone(heads.join(share.where("n > 1"), "grp"), 1))))
+
+    large = _with_component(large.drop("component"), edges)
+    sizes = large.groupBy("grp", "component").agg(F.sum("weight").alias("size"))
+    main = sizes.groupBy("grp").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
+                                    F.max("size").alias("main_size"), F.sum("size").alias("size"), F.count("*").alias("n"))
+    half = capacity / 2
+    # The largest component has the last part numbers; its parts meet those of all others, but not each other.
+    rest = (large.drop("parts").join(main.where("n > 1"), "grp").withColumn("others", F.ceil((F.col("size") - F.col("main_size")) / half).cast("int"))
+            .withColumn("parts", F.ceil(F.col("main_size") / half).cast("int"))
+            .withColumn("is_main", F.col("component") == F.col("main"))
+            .withColumn("part", F.when(F.col("is_main"), F.col("others") + F.pmod(F.xxhash64("member"), "parts"))
+                        .otherwise(F.pmod(F.xxhash64("member"), "others")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1 + F.when(F.col("is_main"), 0).otherwise(F.col("parts"))))))
+    return edges.union(links(rest.select(F.xxhash64("grp", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
+                                         "member", F.col("component").alias("known"))))
+
+
+def _with_component(members: DataFrame, edges: DataFrame) -> DataFrame:
+    found = connected_components(edges)
+    return stored(members.join(found, members["member"] == found["vertex"], "left")
+                  .withColumn("component", F.coalesce("component", "member")).drop("vertex"))
+
+
+def spanning_links(known: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect whatever is connected among some items, without listing all pairs.
+
+    ``known`` gives each item's component so far. ``linked(i, others)`` says which of ``others`` item ``i`` links with. Every
     pair is either tested or already known to be connected.
     """
-    group = np.arange(n)
+    group = np.unique(known, return_inverse=True)[1]
     out = []
-    for i in range(n - 1):
+    for i in range(len(group) - 1):
         others = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
         if not len(others):
             continue

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_spark.llm.components import connected_components, in_blocks, spanning_links
+from ledger_spark.llm.components import connected_components, linked_groups, spanning_links
 from ledger_spark.llm.frames import document_runs, key_groups, stored, text_bytes
 from ledger_spark.llm.hashing import RUN_BYTES, byte_table, shingle_sets
 
@@ -32,6 +32,10 @@ FREQUENT_IN_SPLIT = 4
 #: At most so many frequent n-grams are ordered by their count; the others are ordered by hash. Results don't depend on it.
 ORDERED_GRAMS = 1_000_000
 FRAGMENTS = 8
+#: Sets compared by bitmap in one block.
+LISTED_TOGETHER = 4096
+#: N-grams compared in one block, each text counting for 256 more.
+VERIFIED_TOGETHER = 2_000_000
 
 
 def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -61,17 +65,16 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     members = F.bit_xor(F.xxhash64("key")).over(Window.partitionBy("gram"))
     lists = (prefixes.withColumn("fits", fits).where("fits").select(members.alias("list"), "key")
              .repartition("key").dropDuplicates(["list", "key"]))
-    near = (in_blocks(lists, "list", "key", F.lit(1), 8192).select("block", "key")
-            .join(classes.select("key", "n", "bits", "rep"), "key").select("block", "rep", "n", "bits")
-            .repartition("block").sortWithinPartitions("block", "rep")
-            .mapInArrow(_bitmap_links(percent), "a long, b long"))
-    clusters = connected_components(near).withColumnRenamed("vertex", "rep")
-
-    members = in_blocks(clusters.join(classes.select("rep", "n"), "rep"), "component", "rep",
-                        F.col("n") + 256, 4_000_000).select("block", "rep")
-    texts = (docs.join(members, docs["id"] == members["rep"]).select("block", "rep", "text")
-             .repartition("block").sortWithinPartitions("block", "rep"))
-    links = texts.mapInArrow(_verified_links(words, percent), "a long, b long")
+    bits = classes.select(F.col("key").alias("member"), "n", "bits")
+    near = linked_groups(lists.select(F.col("list").alias("grp"), F.col("key").alias("member"), F.lit(1).alias("weight")), LISTED_TOGETHER,
+                         lambda dealt: _by_block(dealt.join(bits, "member")).mapInArrow(_bitmap_links(percent), "a long, b long"))
+    clusters = connected_components(near)
+
+    members = clusters.join(classes, F.col("vertex") == F.col("key")).select(
+        F.col("component").alias("grp"), F.col("rep").alias("member"), (F.col("n") + 256).alias("weight"))
+    texts = docs.withColumnRenamed("id", "member")
+    links = linked_groups(members, VERIFIED_TOGETHER, lambda dealt: _by_block(dealt.join(texts, "member")).mapInArrow(
+        _verified_links(words, percent), "a long, b long"))
     components = connected_components(links)
 
     named = (classes.select("digest", "rep").join(components, F.col("rep") == F.col("vertex"), "left")
@@ -80,6 +83,10 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
 
+def _by_block(rows: DataFrame) -> DataFrame:
+    return rows.repartition("block").sortWithinPartitions("block", "member")
+
+
 def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     data, offsets = text_bytes(column)
     table = byte_table(fold_case=True)
@@ -193,8 +200,8 @@ def _bitmap_links(percent: int):
                     near[at] = (100 + percent) * apart <= (100 - percent) * both[at]
                 return near
 
-            if links := spanning_links(len(group), linked):
-                yield _edges(group["rep"].to_numpy(), links)
+            if links := spanning_links(group["known"].to_numpy(), linked):
+                yield _edges(group["member"].to_numpy(), links)
     return run
 
 
@@ -220,6 +227,6 @@ def _verified_links(words: int, percent: int):
                 union = n[others] + n[i] - overlap[others]
                 return 100 * overlap[others] >= percent * union
 
-            if links := spanning_links(len(sets), linked):
-                yield _edges(group["rep"].to_numpy(), links)
+            if links := spanning_links(group["known"].to_numpy(), linked):
+                yield _edges(group["member"].to_numpy(), links)
     return run

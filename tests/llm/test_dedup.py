@@ -8,10 +8,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from ledger_spark.llm import repeated_text
-from ledger_spark.llm.components import connected_components, spanning_links
+from ledger_spark.llm import ngram_join, repeated_text
+from ledger_spark.llm.components import connected_components, linked_groups, spanning_links
 from ledger_spark.llm.exact_dedup import exact_copies, without_copies
+from ledger_spark.llm.frames import key_groups
 from ledger_spark.llm.ngram_join import ngram_components
 from ledger_spark.llm.repeated_text import cut_repeats
 from ledger_spark.llm.vector_dedup import near_vectors
@@ -55,8 +57,11 @@ def test_exact_copies(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 6, 7, 9, 100] and kept.columns == ["doc_id", "text", "digest", "n"]
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
-def test_ngram_components(spark, words, percent):
+@pytest.mark.parametrize("words, percent, together", [(3, 90, None), (5, 80, None), (5, 80, 4)])
+def test_ngram_components(spark, monkeypatch, words, percent, together):
+    if together:  # groups of copies are then too large for one block
+        monkeypatch.setattr(ngram_join, "LISTED_TOGETHER", together)
+        monkeypatch.setattr(ngram_join, "VERIFIED_TOGETHER", together * 300)
     texts = {}
     for k in range(12):
         base = prose(k, random.Random(k).choice([4, 30, 60, 300]))
@@ -146,11 +151,34 @@ def test_near_vectors(spark):
     assert all(out[i].n_links == 0 and out[i].kept for i in range(900, 906)) and out[907].component_id == 906
 
 
+def test_linked_groups_copy_no_large_group(spark):
+    """All links are found, and members of the largest component meet only those outside it."""
+    rows = [(1, i) for i in range(3000)] + [(2, i) for i in range(2990, 3020)]
+    members = spark.createDataFrame(rows, "grp long, member long").withColumn("weight", F.lit(1))
+    seen = []
+
+    def links(dealt):
+        seen.append(dealt.count())
+
+        def test_all(batches):
+            for block in key_groups(batches, "block"):
+                # Members below 2980 link with each other, all others with the next one only.
+                ids = np.sort(block["member"].to_numpy())
+                known = spanning_links(ids, lambda i, others: (ids[others] < 2980) | (ids[others] - ids[i] == 1))
+                pairs = np.array([(ids[i], ids[j]) for i, j in known], np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(test_all, "a long, b long")
+
+    out = connected_components(linked_groups(members, 100, links)).collect()
+    assert len(out) == 3020 and {r.component for r in out} == {0}
+    assert seen[0] == len(rows) and sum(seen) < 3 * len(rows)
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(20)] + [(50, 40 + k) for k in range(10)] + [(7, 7), (None, 3)]
     out = {r.vertex: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert out == {i: 0 for i in range(21)} | {i: 40 for i in range(40, 51)}
-    assert spanning_links(4, lambda i, others: (others - i) == 2) == [(0, 2), (1, 3)]
+    assert spanning_links(np.arange(4), lambda i, others: (others - i) == 2) == [(0, 2), (1, 3)]
 
 
 def test_empty_tables(spark):
