@@ -27,6 +27,9 @@ def jump_shards(keys: np.ndarray, shards: int) -> np.ndarray:
     return shard
 
 
+PLACE = ("shard", "slot", "grown_shard")
+
+
 def shard_of(key_hash: Column, shards: int) -> Column:
     """Shard number of a 64-bit hash column."""
     @F.pandas_udf("int")
@@ -36,7 +39,7 @@ def shard_of(key_hash: Column, shards: int) -> Column:
 
 
 def assign_shards(rows: DataFrame, key_col: str, shards: int) -> DataFrame:
-    """Add ``shard``, ``slot`` and ``grown_shard`` (the shard with one more shard) to ``rows``.
+    """Add ``shard``, ``slot`` and ``grown_shard`` (the shard with one more shard) to ``rows``, or replace columns of these names.
 
     Only the key and the number of shards decide the shard; equal keys share it,
     NULL keys too. Slots number a shard's rows from 0 without gaps, in hash
@@ -58,7 +61,7 @@ def assign_shards(rows: DataFrame, key_col: str, shards: int) -> DataFrame:
     return (placed(rows).join(starts, ["shard", "__slice"])
             .withColumn("slot", F.col("__start") + F.row_number().over(within) - 1)
             .withColumn("grown_shard", shard_of(F.col("__hash"), shards + 1))
-            .select(*rows.columns, "shard", "slot", "grown_shard"))
+            .select(*[c for c in rows.columns if c not in PLACE], *PLACE))
 
 
 def write_shards(rows: DataFrame, key_col: str, shards: int, path: str) -> None:
