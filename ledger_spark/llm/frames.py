@@ -26,6 +26,16 @@ def share_package(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def small_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Hand texts to Python workers in smaller batches than Spark's default, unless the session sets its own size.
+
+    Whole documents are large rows, and a worker needs several times the bytes of a batch.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, rows)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 

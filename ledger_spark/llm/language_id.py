@@ -19,26 +19,27 @@ UNKNOWN = "und"
 #: Runs of word characters other than digits and the underscore.
 WORDS = re.compile(r"[^\W\d_]+")
 GRAM_LENGTHS = (4, 3, 2, 1)
-#: Words whose scores a task remembers, beyond which it starts anew.
-REMEMBERED = 500_000
+#: Words beyond the vocabulary whose scores a task remembers, after which it starts anew.
+REMEMBERED = 200_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per word and per character n-gram, the log frequency in each language."""
+    """Log frequencies per language (a column of ``scores`` each); words and character n-grams name their row."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    grams: dict[str, int]
+    scores: np.ndarray
 
     def score_word(self, word: str) -> np.ndarray:
         """A log score per language; all zero if not even single characters are known."""
         if (known := self.words.get(word)) is not None:
-            return known
+            return self.scores[known]
         for n in GRAM_LENGTHS:
-            known = [s for gram in grams_of(word, n) if (s := self.grams.get(gram)) is not None]
+            known = [row for gram in grams_of(word, n) if (row := self.grams.get(gram)) is not None]
             if known:
-                return np.mean(known, axis=0)
+                return self.scores[known].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
@@ -53,10 +54,11 @@ def grams_of(word: str, length: int) -> list[str]:
     return [marked[i:i + length] for i in range(len(marked) - length + 1)]
 
 
-def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> dict[str, np.ndarray]:
-    keys = set().union(*counts.values()) if counts else set()
-    totals = np.array([sum(counts[x].values()) + 0.5 * len(keys) for x in languages])
-    return {k: np.log((np.array([counts[x][k] for x in languages]) + 0.5) / totals) for k in keys}
+def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """Sorted words or n-grams, and their row of scores."""
+    keys = sorted(set().union(*counts.values()))
+    found = np.array([[counts[x][k] for x in languages] for k in keys], float).reshape(len(keys), len(languages)) + 0.5
+    return keys, np.log(found / found.sum(axis=0))
 
 
 def _lowest_hashes(ids: DataFrame, wanted: int) -> DataFrame:
@@ -104,15 +106,20 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     for lang, word, n in zip(*(table[c].to_pylist() for c in ("lang", "word", "n"))):
         words[lang][word] = n
     languages = sorted(words)
-    grams: dict[str, np.ndarray] = {}
+    names, scores = _log_frequencies(words, languages)
+    rows, grams = dict(zip(names, range(len(names)))), {}
+    scores = [scores]
     for length in GRAM_LENGTHS:
         counts: dict[str, Counter] = defaultdict(Counter)
         for lang in languages:
             for word, n in words[lang].items():
                 for gram in grams_of(word, length):
                     counts[lang][gram] += n
-        grams |= _log_frequencies(counts, languages)
-    return LanguageModel(languages, _log_frequencies(words, languages), grams)
+        names, found = _log_frequencies(counts, languages)
+        first = sum(map(len, scores))
+        grams |= zip(names, range(first, first + len(names)))
+        scores.append(found)
+    return LanguageModel(languages, rows, grams, np.concatenate(scores))
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -129,18 +136,22 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
 
 class Predictor:
-    """Applies a model to texts and remembers the scores of words."""
+    """Applies a model to texts and remembers the scores of words that its vocabulary lacks."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.places = model, {}
-        self.scores = np.zeros((1024, len(model.languages)))
+        self.model = model
+        self.forget()
+
+    def forget(self) -> None:
+        self.places = dict(self.model.words)
+        self.scores = np.concatenate([self.model.scores[:len(self.places)], np.zeros((1024, len(self.model.languages)))])
 
     def predict(self, text: str) -> tuple[str, float, float]:
         words = words_of(text)
         if not words or not self.model.languages:
             return UNKNOWN, 0.0, 0.0
-        if len(self.places) > REMEMBERED:
-            self.places.clear()
+        if len(self.places) > len(self.model.words) + REMEMBERED:
+            self.forget()
         for word in set(words).difference(self.places):
             place = self.places[word] = len(self.places)
             if place == len(self.scores):

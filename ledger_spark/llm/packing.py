@@ -69,6 +69,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                     [rows["id"].take(pa.array(owner)), pa.array((start // capacity).astype(np.int32)), pa.array(start),
                      pa.array([len(b) // 4 for b in bodies], pa.int64()), pa.array(bodies, pa.binary())],
                     ["id", "piece", "start", "length", "ids"])
+        encoder.clear()  # Spark keeps the worker for other tasks
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -19,7 +19,7 @@ from ledger_spark.llm.hashing import R_INVERSE, RUN_BYTES, byte_table, mixed, po
 
 SPACE, LETTER, DIGIT, OTHER = range(4)
 #: Encoded pieces that a worker remembers, beyond which it starts anew.
-MOST_PIECES = 1_000_000
+MOST_PIECES = 300_000
 #: Lead byte of the letters from A with grave to y with diaeresis; the two signs among them are no letters.
 LATIN, SIGNS = 0xC3, (0x97, 0xB7)
 
