@@ -142,9 +142,14 @@ def provider_it_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_submitted_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells of every sheet of the workbooks that single organisations sent in; ``file_id`` is their ``book_id``."""
+    """Cells of every sheet of the workbooks that single organisations sent in.
+
+    Those that cannot be read in full give no cells and are listed in the shared folder with their reason.
+    """
     books = spark.read.parquet(f"{data_dir}/submitted_workbooks.parquet")
-    return workbooks.decode_workbook_cells(books.select(F.col("book_id").alias("file_id"), "content"))
+    unpacked = workbooks.unpack_workbooks(books.select(F.col("book_id").alias("file_id"), "content"))
+    _publish_small(spark, unpacked.faults(), "unreadable_workbooks", order_by=["file_id"])
+    return workbooks.named_cells(unpacked).withColumnRenamed("file_id", "book_id")
 
 
 def load_qc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,27 +17,27 @@ from ledger_spark.sources import headers, manifest, workbooks
 def read_submissions(books: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The fact rows of ``books`` (book_id, file_name, content), and the workbooks set aside (book_id, file_name, reason).
 
-    The bytes are decoded once for the sheet names and once for the cells of the
-    chosen data sheets, which are stored. A row is kept if any of the fact's columns has a
+    The workbooks are unpacked once, and the cells of their data sheets stored. One that cannot be read in full is set aside. A row is kept if any of the fact's columns has a
     value; repeated rows stay. Amounts that are not numbers are NULL.
     """
     books = books.filter("book_id IS NOT NULL").withColumnRenamed("book_id", "file_id")
     names = books.select("file_id", "file_name", *manifest.data_file_name_parts()).dropDuplicates(["file_id"])
-    sheets = stored(workbooks.decode_sheet_list(books), "submitted_sheets")
-    chosen = manifest.select_data_sheets(names, sheets).filter("found").select("file_id", "sheet_index")
+    unpacked = workbooks.unpack_workbooks(books)
+    sheets = unpacked.sheets()
+    chosen = stored(manifest.select_data_sheets(names, sheets).filter("found").select("file_id", "sheet_index"), "data_sheets")
     key = ["file_id", "sheet_index"]
-    cells = stored(workbooks.decode_workbook_cells(books).join(chosen, key, "left_semi"), "submitted_cells")
+    cells = stored(unpacked.cells(chosen), "submitted_cells")
     columns = headers.resolve_columns(cells, chosen, config.DATA_ALIASES)
 
     need = F.array(*[F.lit(c) for c in config.DATA_REQUIRED])
     found = columns.groupBy("file_id").agg(F.collect_set("target").alias("targets"))
     missing = F.array_except(need, F.coalesce("targets", F.array().cast("array<string>")))
     reason = (F.when(~F.col("valid"), "the file name does not give sector and year")
-              .when(F.col("readable").isNull(), "not a readable workbook")
+              .when(F.col("fault").isNotNull(), F.col("fault"))
               .when(F.col("sheet_index").isNull(), "no all-data sheet")
               .when(F.size(missing) > 0, F.concat(F.lit("no column for "), F.array_join(missing, ", "))))
     checked = stored(
-        names.join(sheets.select("file_id", F.lit(True).alias("readable")).distinct(), "file_id", "left")
+        names.join(unpacked.faults(), "file_id", "left")
         .join(chosen, "file_id", "left").join(found, "file_id", "left")
         .select("file_id", "file_name", "sector", "fy", reason.alias("reason")), "submissions")
 

@@ -1,21 +1,18 @@
 """Decoding of binary workbooks (Office Open XML spreadsheets) into positioned cells.
 
-Input is a DataFrame with one row per workbook, ``file_id`` and ``content``
-(the file bytes), such as ``spark.read.format("binaryFile")`` joined to the
-file inventory. Decoding runs on the executors with ``mapInPandas``: each task
-opens its workbooks with the standard zip and XML readers, streams every
-sheet's cells and yields them in bounded batches, so a large workbook is never
-held as one table. A workbook cannot be split, so decoding parallelism is the
-number of workbooks; repartition the input so that large workbooks spread over
-tasks.
-
-Output (one row per non-empty cell, positions from 0): file_id, sheet_index
-(workbook order), sheet_name, row_idx, col_idx, value, kind. ``kind`` is
-'text', 'number', 'bool' or 'error'; numbers keep the text as stored, booleans
-read TRUE or FALSE, and a formula without a cached value reads as '=' plus
-the formula. Text comes from shared strings (rich-text runs joined), inline
-strings or cached formula strings. Files that are not readable workbooks give
-no cells.
+Input is a DataFrame with one row per workbook, ``file_id`` and ``content`` (the
+file bytes), such as ``spark.read.format("binaryFile")`` joined to the file
+inventory. A workbook is an archive and cannot be split, so it is decoded in two steps:
+
+1. :func:`unpack_workbooks` streams each archive once into a table in the shared
+   folder: sheet names, shared strings, and the sheets' XML cut between rows into
+   parts of about a megabyte. Damage is found here, because every sheet is read to its end.
+2. :meth:`Unpacked.cells` deals the parts to tasks, reads their cells and joins the
+   shared strings, so one large sheet keeps all cores busy.
+
+``kind`` of a cell is 'text', 'number', 'bool' or 'error'; numbers keep the text as
+stored, booleans read TRUE or FALSE, and a formula without a stored result reads as
+'=' plus the formula. Blank cells are left out.
 """
 
 from __future__ import annotations
@@ -24,169 +21,212 @@ import io
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+import zlib
+from dataclasses import dataclass
+from xml.parsers import expat
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-CELL_SCHEMA = ("file_id long, sheet_index int, sheet_name string, row_idx int, col_idx int, "
-               "value string, kind string")
-BATCH_CELLS = 50_000
+from ledger_spark.session import run_dir
+
+PART_BYTES = 1 << 20
+PARTS_PER_TASK = 4
+#: Rows of the unpacked table: a sheet's name, a shared string, a part of a sheet, or a fault and its reason.
+UNPACKED = "file_id long, kind string, sheet_index int, position int, text string, xml binary"
+CELLS = "file_id long, sheet_index int, row_idx int, col_idx int, value string, kind string, shared int"
+DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, NotImplementedError)
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
-_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_ROW = re.compile(rb"<(?:[\w.-]+:)?row(?:\s[^>]*)?>")
+_ROW_END = re.compile(rb"</(?:[\w.-]+:)?row\s*>")
+_ROW_NUMBER = re.compile(rb"""\sr\s*=\s*["'](\d+)""")
+_NAMESPACE = re.compile(rb"""xmlns(?::[\w.-]+)?\s*=\s*(?:"[^"]*"|'[^']*')""")
+_LINK = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 
-def _local(tag: str) -> str:
-    return tag.rsplit("}", 1)[-1]
+@dataclass(frozen=True)
+class Unpacked:
+    """Workbooks unpacked to the shared folder."""
+
+    table: DataFrame
+
+    def sheets(self) -> DataFrame:
+        """Every sheet of every readable workbook (file_id, sheet_index, sheet_name), empty and hidden ones included."""
+        return self.table.where("kind = 'sheet'").select("file_id", "sheet_index", F.col("text").alias("sheet_name"))
+
+    def faults(self) -> DataFrame:
+        """Workbooks that cannot be read in full (file_id, fault)."""
+        return self.table.where("kind = 'fault'").groupBy("file_id").agg(F.min("text").alias("fault"))
+
+    def cells(self, chosen: DataFrame | None = None) -> DataFrame:
+        """Cells of all sheets of workbooks without a fault, or of the ``chosen`` sheets (file_id, sheet_index)."""
+        parts = (self.table.where("kind = 'part'").select("file_id", "sheet_index", "position", "xml")
+                 .join(self.faults(), "file_id", "left_anti"))
+        if chosen is not None:
+            parts = parts.join(chosen.select("file_id", "sheet_index").distinct(), ["file_id", "sheet_index"], "left_semi")
+        tasks = -(-self.table.where("kind = 'part'").count() // PARTS_PER_TASK) or 1
+        strings = self.table.where("kind = 'string'").select("file_id", F.col("position").alias("shared"), "text")
+        found = parts.repartition(tasks).mapInArrow(_part_cells, CELLS).join(strings, ["file_id", "shared"], "left")
+        return found.withColumn("value", F.coalesce("value", "text")).where("value != ''").select(
+            "file_id", "sheet_index", "row_idx", "col_idx", "value", "kind")
+
+
+def unpack_workbooks(binaries: DataFrame) -> Unpacked:
+    """Unpack every workbook of ``binaries`` (file_id, content) once; a faulty one does not stop the others."""
+    path = run_dir(binaries.sparkSession, "unpacked")
+    binaries.select("file_id", "content").mapInArrow(_unpack, UNPACKED).write.partitionBy("kind").parquet(path)
+    return Unpacked(binaries.sparkSession.read.schema(UNPACKED).parquet(path))
+
+
+def named_cells(books: Unpacked) -> DataFrame:
+    """Positioned cells of every workbook, with their sheet's name."""
+    return books.cells().join(books.sheets(), ["file_id", "sheet_index"]).select(
+        "file_id", "sheet_index", "sheet_name", "row_idx", "col_idx", "value", "kind")
 
 
 def column_index(letters: str) -> int:
     """'A' -> 0, 'Z' -> 25, 'AA' -> 26."""
     n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
+    for letter in letters:
+        n = n * 26 + ord(letter) - 64
     return n - 1
 
 
-def _text_of(elem) -> str:
-    """All text runs below a string item, joined (plain or rich text)."""
-    return "".join(t.text or "" for t in elem.iter() if _local(t.tag) == "t")
+def _local(tag: str) -> str:
+    return tag.rsplit("}", 1)[-1]
 
 
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    try:
-        data = zf.read("xl/sharedStrings.xml")
-    except KeyError:
-        return []
-    root = ET.fromstring(data)
-    return [_text_of(si) for si in root if _local(si.tag) == "si"]
-
-
-def _sheet_parts(zf: zipfile.ZipFile) -> list[tuple[int, str, str]]:
-    """(index, name, part path) of each sheet in workbook order."""
-    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    target = {r.get("Id"): r.get("Target") for r in rels}
-    wb = ET.fromstring(zf.read("xl/workbook.xml"))
-    out = []
-    for elem in wb.iter():
-        if _local(elem.tag) == "sheet":
-            t = target.get(elem.get(f"{{{_REL_NS}}}id"), "")
-            path = t.lstrip("/") if t.startswith("/") else f"xl/{t}"
-            out.append((len(out), elem.get("name"), path))
-    return out
-
-
-def _cell_value(c, shared: list[str]):
-    """(value, kind) of a cell element, or None for an empty cell."""
-    t = c.get("t", "n")
-    v = f = None
-    inline = None
-    for child in c:
-        name = _local(child.tag)
-        if name == "v":
-            v = child.text
-        elif name == "f":
-            f = child.text or ""
-        elif name == "is":
-            inline = _text_of(child)
-    if t == "s" and v is not None:
-        return shared[int(v)], "text"
-    if t == "inlineStr":
-        return (inline, "text") if inline is not None else None
-    if t == "str":
-        return (v, "text") if v is not None else (("=" + f, "text") if f is not None else None)
-    if t == "b" and v is not None:
-        return ("TRUE" if v.strip() == "1" else "FALSE"), "bool"
-    if t == "e":
-        return (v, "error") if v is not None else (("=" + f, "error") if f is not None else None)
-    if v is not None:
-        return v, "number"
-    if f is not None:
-        return "=" + f, "text"
-    return None
-
-
-def _sheet_cells(zf: zipfile.ZipFile, path: str, shared: list[str]):
-    """(row_idx, col_idx, value, kind) of each non-empty cell of one sheet, streamed.
-
-    Rows and cells without a reference take the position after the previous one.
-    """
-    row = -1
-    col = -1
-    with zf.open(path) as fh:
-        for event, elem in ET.iterparse(fh, events=("start", "end")):
-            name = _local(elem.tag)
-            if event == "start":
-                if name == "row":
-                    r = elem.get("r")
-                    row = int(r) - 1 if r else row + 1
-                    col = -1
-                continue
-            if name == "c":
-                ref = _REF.match(elem.get("r") or "")
-                if ref:
-                    col, row = column_index(ref.group(1)), int(ref.group(2)) - 1
-                else:
-                    col += 1
-                cell = _cell_value(elem, shared)
-                if cell is not None and cell[0] is not None and cell[0] != "":
-                    yield row, col, cell[0], cell[1]
-                elem.clear()
-            elif name == "row":
-                elem.clear()
-
-
-def _opened(content: bytes):
-    """The archive, shared strings and sheets of a workbook; None for an unreadable file."""
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        return zf, _shared_strings(zf), _sheet_parts(zf)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError):
-        return None
+def _text_of(item: ET.Element) -> str:
+    """All text runs below an item, joined (plain or formatted in runs)."""
+    return "".join(t.text or "" for t in item.iter() if _local(t.tag) == "t")
 
 
-def decode_workbook(file_id: int, content: bytes):
-    """Cells of one workbook as tuples in CELL_SCHEMA order; nothing for an unreadable file."""
-    opened = _opened(content)
-    if opened is None:
+def _unpack(batches):
+    """Unpacked rows of each workbook, passed on whenever a few megabytes have gathered."""
+    columns = [f.split()[0] for f in UNPACKED.split(", ")]
+    kinds = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.binary()]
+
+    def batch_of(rows):
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], columns)
+
+    for batch in batches:
+        for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
+            held, size = [], 0
+            for row in _workbook_rows(content.as_py()):
+                held.append((file_id, *row))
+                size += 100 + len(row[3] or "") + len(row[4] or b"")
+                if size > 4 * PART_BYTES:
+                    yield batch_of(held)
+                    held, size = [], 0
+            if held:
+                yield batch_of(held)
+
+
+def _workbook_rows(content: bytes | None):
+    """(kind, sheet_index, position, text, xml) of everything in one workbook."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        links = {r.get("Id"): r.get("Target") for r in ET.fromstring(archive.read("xl/_rels/workbook.xml.rels"))}
+        named = [(e.get("name"), links.get(e.get(_LINK)) or "")
+                 for e in ET.fromstring(archive.read("xl/workbook.xml")).iter() if _local(e.tag) == "sheet"]
+        if "xl/sharedStrings.xml" in archive.namelist():
+            yield from _shared_strings(archive)
+    except (*DAMAGE, KeyError, ET.ParseError, ValueError) as error:
+        yield "fault", None, None, f"not a readable workbook: {error}", None
         return
-    zf, shared, parts = opened
-    for idx, name, path in parts:
+    for index, (name, target) in enumerate(named):
+        yield "sheet", index, None, name, None
         try:
-            for r, c, v, k in _sheet_cells(zf, path, shared):
-                yield file_id, idx, name, r, c, v, k
-        except (KeyError, ET.ParseError, IndexError, ValueError):
-            continue
-
-
-def _decode_batches(batches):
-    cols = ["file_id", "sheet_index", "sheet_name", "row_idx", "col_idx", "value", "kind"]
-    buf = []
-    for pdf in batches:
-        for fid, content in zip(pdf["file_id"], pdf["content"]):
-            if content is None:
-                continue
-            for cell in decode_workbook(int(fid), bytes(content)):
-                buf.append(cell)
-                if len(buf) >= BATCH_CELLS:
-                    yield pd.DataFrame(buf, columns=cols)
-                    buf = []
-    if buf:
-        yield pd.DataFrame(buf, columns=cols)
-
-
-def _list_batches(batches):
-    for pdf in batches:
-        rows = [(int(fid), index, name) for fid, content in zip(pdf["file_id"], pdf["content"]) if content is not None
-                for index, name, _ in (_opened(bytes(content)) or ((), (), ()))[2]]
-        yield pd.DataFrame(rows, columns=["file_id", "sheet_index", "sheet_name"])
-
-
-def decode_sheet_list(binaries: DataFrame) -> DataFrame:
-    """Sheets of every readable workbook in ``binaries`` (file_id, content), empty and hidden ones included."""
-    return binaries.select("file_id", "content").mapInPandas(
-        _list_batches, "file_id long, sheet_index int, sheet_name string")
-
-
-def decode_workbook_cells(binaries: DataFrame) -> DataFrame:
-    """Positioned cells of every workbook in ``binaries`` (file_id, content)."""
-    return binaries.select("file_id", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
+            yield from _sheet_parts(archive, target[1:] if target.startswith("/") else f"xl/{target}", index)
+        except (*DAMAGE, KeyError, expat.ExpatError, ValueError) as error:
+            yield "fault", None, None, f"sheet {name!r} is damaged or breaks off: {error}", None
+
+
+def _shared_strings(archive: zipfile.ZipFile):
+    position, depth = 0, 0
+    with archive.open("xl/sharedStrings.xml") as stream:
+        for event, item in ET.iterparse(stream, events=("start", "end")):
+            depth += 1 if event == "start" else -1
+            if event == "end" and depth == 1 and _local(item.tag) == "si":
+                yield "string", None, position, _text_of(item), None
+                position += 1
+                item.clear()
+
+
+def _sheet_parts(archive: zipfile.ZipFile, path: str, index: int):
+    """A sheet's rows in parts; ``position`` is the number of the row before the part. Raises if the XML is faulty anywhere."""
+    check, rest, head, row = expat.ParserCreate(), b"", None, 0
+    with archive.open(path) as stream:
+        while piece := stream.read(PART_BYTES):
+            check.Parse(piece, False)
+            rest += piece
+            if head is None:
+                if not (first := _ROW.search(rest)):
+                    continue
+                head = b"<rows " + b" ".join(dict.fromkeys(_NAMESPACE.findall(rest[:first.start()]))) + b">"
+                rest = rest[first.start():]
+            end = _last_row_end(rest)
+            if end:
+                yield "part", index, row, None, head + rest[:end] + b"</rows>"
+                row = _last_row_number(rest[:end], row)
+                rest = rest[end:]
+    check.Parse(b"", True)
+
+
+def _last_row_end(xml: bytes) -> int:
+    """Where the last whole row ends; 0 if there is none."""
+    at = len(xml)
+    while (at := xml.rfind(b"</", 0, at)) >= 0:
+        if end := _ROW_END.match(xml, at):
+            return end.end()
+    return 0
+
+
+def _last_row_number(xml: bytes, before: int) -> int:
+    """Number of the last row; rows without a number follow the one before."""
+    tags = _ROW.findall(xml)
+    for unnumbered, tag in enumerate(reversed(tags)):
+        if found := _ROW_NUMBER.search(tag):
+            return int(found[1]) + unnumbered
+    return before + len(tags)
+
+
+def _part_cells(batches):
+    columns = [f.split()[0] for f in CELLS.split(", ")]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.int32()]
+    for batch in batches:
+        for file_id, sheet, position, xml in zip(*(batch[c] for c in ("file_id", "sheet_index", "position", "xml"))):
+            file_id, sheet = file_id.as_py(), sheet.as_py()
+            cells = [(file_id, sheet, *cell) for cell in _row_cells(ET.fromstring(xml.as_py()), position.as_py())]
+            if cells:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*cells), kinds)], columns)
+
+
+def _row_cells(rows: ET.Element, row: int):
+    """(row_idx, col_idx, value, kind, shared) of each cell; those without a reference follow the one before."""
+    for item in rows:
+        row = int(item.get("r") or row + 1)
+        column = -1
+        for cell in item:
+            place = _REF.match(cell.get("r") or "")
+            column = column_index(place[1]) if place else column + 1
+            value, kind, shared = _cell_value(cell)
+            if value or shared is not None:
+                yield row - 1, column, value, kind, shared
+
+
+def _cell_value(cell: ET.Element) -> tuple[str | None, str, int | None]:
+    """A cell's value and kind, or the number of its shared string."""
+    inside = {_local(part.tag): part for part in cell}
+    stored = inside["v"].text if "v" in inside else None
+    kind = {"s": "text", "inlineStr": "text", "str": "text", "b": "bool", "e": "error"}.get(cell.get("t", "n"), "number")
+    if cell.get("t") == "s" and stored is not None:
+        return None, kind, int(stored)
+    if cell.get("t") == "inlineStr":
+        return (_text_of(inside["is"]) if "is" in inside else None), kind, None
+    if stored is None and "f" in inside:
+        return "=" + (inside["f"].text or ""), "error" if kind == "error" else "text", None
+    if kind == "bool" and stored is not None:
+        return ("TRUE" if stored.strip() == "1" else "FALSE"), kind, None
+    return stored, kind, None

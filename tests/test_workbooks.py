@@ -7,8 +7,10 @@ import io
 import zipfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledger_spark.sources.submissions import read_submissions
-from ledger_spark.sources.workbooks import column_index, decode_workbook, decode_workbook_cells
+from ledger_spark.sources.workbooks import column_index, named_cells, unpack_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -53,18 +55,67 @@ def test_column_letters():
     assert [column_index(x) for x in ("A", "Z", "AA", "AZ", "BA")] == [0, 25, 26, 51, 52]
 
 
-def test_decode_one_workbook():
-    got = list(decode_workbook(5, _workbook()))
-    assert {(r, c, v, k) for _, _, _, r, c, v, k in got} == WANT
-    assert {(i, n) for _, i, n, *_ in got} == {(0, "TAC08 Op Exp")}
-    assert list(decode_workbook(6, b"not a workbook")) == []
-
-
-def test_decode_on_executors(spark):
+def test_cells(spark):
     df = spark.createDataFrame([(1, _workbook()), (2, b"garbage"), (3, None)], "file_id long, content binary")
-    got = decode_workbook_cells(df).collect()
+    books = unpack_workbooks(df)
+    got = named_cells(books).collect()
     assert {(r["row_idx"], r["col_idx"], r["value"], r["kind"]) for r in got} == WANT
-    assert {r["file_id"] for r in got} == {1}
+    assert {(r["file_id"], r["sheet_index"], r["sheet_name"]) for r in got} == {(1, 0, "TAC08 Op Exp")}
+    assert books.sheets().count() == 2 and sorted(r["file_id"] for r in books.faults().collect()) == [2, 3]
+
+
+def test_large_sheet_is_read_by_many_tasks(spark):
+    """Rows keep their numbers across parts, whether the sheet gives them or not."""
+    n = 60_000
+    book = _book({"All data": [[i, f"text &lt;/row> {i}"] for i in range(n)]})
+    rows = "".join(f'<x:row r="{2 * i + 1}"><x:c><x:v>{i}</x:v></x:c></x:row><x:row/>' for i in range(n))
+    prefixed = _with_part(book, "xl/worksheets/0.xml", f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData>{rows}</x:sheetData></x:worksheet>')
+    books = unpack_workbooks(spark.createDataFrame([(1, book), (2, prefixed)], "file_id long, content binary"))
+    cells = books.cells()
+    assert cells.where("file_id = 1 AND col_idx = 0 AND value = cast(row_idx AS string)").count() == n
+    assert cells.where("file_id = 1 AND value = concat('text </row> ', row_idx)").count() == n
+    assert cells.where("file_id = 2 AND row_idx = 2 * value").count() == n
+    assert cells.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def _with_part(book: bytes, name: str, xml: str) -> bytes:
+    """The same workbook with other content for one part."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(buf, "w") as new:
+        for part in old.namelist():
+            new.writestr(part, xml if part == name else old.read(part))
+    return buf.getvalue()
+
+
+def _damaged(book: bytes) -> dict[str, bytes]:
+    """Copies of a workbook with one fault each, made for the test."""
+    compressed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(compressed, "w", zipfile.ZIP_DEFLATED) as new:
+        for part in old.namelist():
+            new.writestr(part, old.read(part))
+        sheet = old.read("xl/worksheets/0.xml").decode()
+    content = bytearray(compressed.getvalue())
+    at = content.index(b"xl/worksheets/0.xml") + 60
+    content[at:at + 20] = bytes(20)
+    locked = bytearray(book)  # the flag of password-protected parts, in both places that hold it
+    for mark, offset in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        start = 0
+        while (start := locked.find(mark, start)) >= 0:
+            locked[start + offset] |= 1
+            start += 4
+    return {"damaged data": bytes(content), "password": bytes(locked), "cut off": book[:len(book) // 2],
+            "sheet breaks off": _with_part(book, "xl/worksheets/0.xml", sheet[:len(sheet) // 2])}
+
+
+def test_damaged_workbooks_are_set_aside(spark):
+    header = ["Total", "OrgName", "WorkSheetName", "Table ID", "MainCode", "Row Number", "SubCode"]
+    good = _book({"All data": [header] + [[i, "Org A", "TAC08", 1, "A01", 2, "EXP"] for i in range(400)]})
+    faulty = _damaged(good)
+    books = [(i, "TAC_FTs_2022-23.xlsx", x) for i, x in enumerate([good, *faulty.values()])]
+    fact, aside = read_submissions(spark.createDataFrame(books, "book_id long, file_name string, content binary"))
+    assert {r["book_id"]: r["count"] for r in fact.groupBy("book_id").count().collect()} == {0: 400}
+    reasons = {r["book_id"]: r["reason"] for r in aside.collect()}
+    assert sorted(reasons) == [1, 2, 3, 4] and all(reasons.values())
 
 
 def _book(sheets: dict) -> bytes:
@@ -101,5 +152,5 @@ def test_submitted_workbooks_become_fact_rows_or_are_set_aside(spark):
                     (1, 4, "Org A ", 3, None, None, "2022-23", "FT"), (1, 5, "Org B", None, None, Decimal(12), "2022-23", "FT")]
     reasons = {r["book_id"]: r["reason"] for r in aside.collect()}
     assert sorted(reasons) == [2, 3, 4, 5, 6, 7]
-    assert reasons[3] == reasons[4] == "not a readable workbook" and reasons[5] == "no all-data sheet"
+    assert all(reasons[i].startswith("not a readable workbook") for i in (3, 4)) and reasons[5] == "no all-data sheet"
     assert reasons[6] == "no column for SubCode" and reasons[7].startswith("no column for org_name_raw, ")
