@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_spark import config
 from ledger_spark.functions.text import strip
+from ledger_spark.operators.coverage import with_worksheet_key
 
 
 def _pct_of_all(c: str) -> Column:
@@ -252,3 +253,30 @@ def code_label_changes(codes: DataFrame) -> DataFrame:
                    F.lag("labels").over(w).alias("prev_labels"))
         .filter(F.col("prev_fy").isNotNull() & (F.col("labels") != F.col("prev_labels")))
     )
+
+
+def restated_amounts(fact: DataFrame, providers: DataFrame) -> DataFrame:
+    """Lines whose prior-year amount in one year's accounts differs from the amount reported the year before.
+
+    A main code with CY holds a year's own figure, one with PY that of the year
+    before; rows with neither or both are left out. Organisations are followed by
+    their provider id where the register gives exactly one, else by name, and
+    across sectors. One row per year and line with both figures.
+    """
+    ids = providers.groupBy("sector", "org_name_raw").agg(F.collect_set("provider_id").alias("ids")).where(F.size("ids") == 1)
+    line = ["provider", "ws_key", "TableID", "MainCode", "SubCode"]
+    own, prior = F.col("MainCode").contains("CY"), F.col("MainCode").contains("PY")
+    # Sums come first, so the register is joined to one row per organisation and line.
+    sums = (with_worksheet_key(fact.where(own != prior)).withColumn("prior", prior)
+            .withColumn("MainCode", F.replace("MainCode", F.lit("PY"), F.lit("CY")))
+            .withColumn("year", F.substring("fy", 1, 4).cast("int") - F.col("prior").cast("int"))
+            .groupBy("sector", "org_name_raw", "ws_key", "TableID", "MainCode", "SubCode", "year", "prior")
+            .agg(F.sum("amount").alias("amount"), F.max("fy").alias("fy")))
+    named = sums.join(ids, ["sector", "org_name_raw"], "left").withColumn("provider", F.coalesce(F.col("ids")[0], "org_name_raw"))
+    amount = F.col("amount").cast("decimal(38,6)")
+    both = named.groupBy("year", *line).agg(
+        F.max(F.when(F.col("prior"), F.col("fy"))).alias("fy"), F.sum(F.when(~F.col("prior"), amount)).alias("reported_amount"),
+        F.sum(F.when(F.col("prior"), amount)).alias("restated_amount"))
+    return both.where("reported_amount != restated_amount").select(
+        "fy", *line, *[F.col(c).cast("decimal(38,6)").alias(c) for c in ("reported_amount", "restated_amount")],
+        (F.col("restated_amount") - F.col("reported_amount")).cast("decimal(38,6)").alias("change"))

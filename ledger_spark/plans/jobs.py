@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_spark import config
-from ledger_spark.operators import coverage, evolution, profiling, ranking, templates, themes
+from ledger_spark.operators import coverage, evolution, matching, profiling, ranking, templates, themes
 from ledger_spark.functions.joins import duplicate_keys
 from ledger_spark.session import run_dir, shared_dir, stored
 from ledger_spark.sources import headers, manifest, returns, sinks, submissions, workbooks
@@ -116,6 +116,24 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def load_workbook_releases(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Load the yearly workbooks as published; corrected versions replace their predecessors.
+
+    A call with the ``tables`` folder of an earlier one updates that table; without it a new one
+    is made. The versions set aside and the control totals are written beside it.
+    """
+    tables = tables or run_dir(spark, "releases")
+    fact, faulty = submissions.load_releases(spark.read.parquet(f"{data_dir}/workbook_releases.parquet"), tables)
+    sinks.publish_table(faulty, f"{tables}/set_aside", partition_by=())
+    sinks.export_csv(profiling.load_qc(fact), f"{tables}/load_qc", order_by=["fy", "sector"])
+    return fact.select("release_id", "row_idx", *returns.FACT_COLUMNS)
+
+
+def find_restated_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prior-year amounts that differ from what the year before reported."""
+    return evolution.restated_amounts(load_workbook_releases(spark, data_dir), Tables(spark, data_dir).provider_register)
+
+
 def refresh_provider_register(spark: SparkSession, data_dir: str, edited_csv: str) -> DataFrame:
     """Bring the hand-edited provider list, a headered CSV, up to date with the returns.
 
@@ -220,6 +238,13 @@ def unregistered_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.unregistered_organisations(_fact(t), t.provider_register)
 
 
+def suggest_provider_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered providers with the most similar name for each organisation spelling without a provider id."""
+    t = Tables(spark, data_dir)
+    spellings = _fact(t).groupBy("sector", "org_name_raw").agg(F.count("*").alias("rows"))
+    return matching.suggest_providers(spellings, t.provider_register)
+
+
 def provider_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings and sectors each registered provider is reported under."""
     t = Tables(spark, data_dir)

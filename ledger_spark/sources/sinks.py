@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def publish_table(df: DataFrame, path: str, partition_by=("fy", "sector"),
@@ -51,6 +53,55 @@ def read_named(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}/{last['version']}").select(*last["columns"])
 
 
+def replace_parts(df: DataFrame, tables: str, name: str, parts: DataFrame, partition_by=("fy", "sector")) -> DataFrame:
+    """Replace the listed ``parts`` of the table ``name`` by the rows of ``df``; all other parts stay as they are.
+
+    ``parts`` has the partition columns, one row per part; one without rows in
+    ``df`` becomes empty. The rows go to a new version of these parts only. After that write has succeeded, one small
+    file names the version of every part, so a failed load changes nothing and readers never see half of one.
+    """
+    spark, by, version = df.sparkSession, list(partition_by), uuid.uuid4().hex
+    (df.hint("rebalance", *by).withColumn("version", F.lit(version))
+     .write.mode("append").partitionBy("version", *by).parquet(f"{tables}/{name}/rows"))
+    replaced = {tuple(r) for r in parts.select(by).distinct().toLocalIterator()}
+    held = {tuple(r) for r in spark.read.schema(_with_version(df.schema)).parquet(f"{tables}/{name}/rows")
+            .where(F.col("version") == version).select(by).distinct().toLocalIterator()}
+    if not held <= replaced:
+        raise ValueError(f"rows of parts that are not to be replaced: {sorted(held - replaced)}")
+    last = _last_list(spark, f"{tables}/{name}/parts")
+    stay = [(p["version"], p["key"]) for p in (last["parts"] if last else []) if tuple(p["key"]) not in replaced]
+    entry = spark.createDataFrame([(stay + [(version, list(key)) for key in sorted(held)],)],
+                                  "parts array<struct<version: string, key: array<string>>>")
+    entry.withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{tables}/{name}/parts")
+    return read_parts(spark, tables, name, df.schema, by)
+
+
+def read_parts(spark: SparkSession, tables: str, name: str, schema, partition_by=("fy", "sector")) -> DataFrame | None:
+    """The present rows of a table from :func:`replace_parts`; None if there is no such table."""
+    last = _last_list(spark, f"{tables}/{name}/parts")
+    if last is None:
+        return None
+    rows = spark.read.schema(_with_version(schema)).parquet(f"{tables}/{name}/rows")
+    present = F.lit(False)
+    for version in sorted({p["version"] for p in last["parts"]}):
+        keys = ["/".join(p["key"]) for p in last["parts"] if p["version"] == version]
+        present |= (F.col("version") == version) & F.concat_ws("/", *partition_by).isin(keys)
+    return rows.where(present).select(*schema.names)
+
+
+def _with_version(schema: StructType) -> StructType:
+    return StructType([*schema, StructField("version", StringType())])
+
+
+def _last_list(spark: SparkSession, path: str):
+    try:
+        return spark.read.parquet(path).orderBy(F.desc("published_at")).first()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def export_csv(df: DataFrame, path: str, order_by=None) -> None:
     """Write a report as headered CSV, keeping leading and trailing spaces.
 

@@ -1,4 +1,4 @@
-"""Fact rows from workbooks that single organisations send in.
+"""Fact rows from workbooks given as file bytes: those of single organisations, and published ones with their corrections.
 
 A faulty workbook is set aside with its reason and does not stop the others.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledger_spark import config
 from ledger_spark.functions.text import parse_amount, truncate_to_int
 from ledger_spark.session import stored
-from ledger_spark.sources import headers, manifest, workbooks
+from ledger_spark.sources import headers, manifest, sinks, workbooks
 
 
 def read_submissions(books: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,3 +51,31 @@ def read_submissions(books: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("file_id").alias("book_id"), "row_idx", *config.DATA_ALIASES, "fy", "sector",
         F.col("file_name").alias("source_file"), F.col("fy").alias("schema_version"))
     return fact, checked.filter("reason IS NOT NULL").select(F.col("file_id").alias("book_id"), "file_name", "reason")
+
+
+def load_releases(releases: DataFrame, tables: str, name: str = "published_returns") -> tuple[DataFrame, DataFrame]:
+    """Bring the table ``name`` up to date with published workbooks, and list the versions set aside.
+
+    ``releases`` (release_id, path, file_name, released_at, content) holds versions of
+    the workbooks at their paths, ordered by ``released_at``, then ``release_id``. The last good version
+    of a path replaces all rows loaded from that path before; a faulty one
+    changes nothing. Only the years and sectors of changed workbooks are written. Loading the
+    versions together or one by one gives the same table.
+    """
+    order = F.struct("released_at", "release_id")
+    fact, aside = read_submissions(releases.withColumnRenamed("release_id", "book_id"))
+    versions = releases.select("release_id", "path", "released_at")
+    good = versions.join(aside.select(F.col("book_id").alias("release_id")), "release_id", "left_anti")
+    last = good.groupBy("path").agg(F.max(order).alias("new"))
+    rows = fact.withColumnRenamed("book_id", "release_id").join(versions, "release_id")
+    before = sinks.read_parts(releases.sparkSession, tables, name, rows.schema)
+    if before is None:
+        before = rows.limit(0)
+    loaded = before.groupBy("path").agg(F.max(order).alias("old"))
+    changed = stored(last.join(loaded, "path", "left").where("old IS NULL OR new > old")
+                     .select("path", "new.release_id"), "changed_workbooks")
+    new = stored(rows.join(changed, ["path", "release_id"], "left_semi"), "changed_rows")
+    part = ["fy", "sector"]
+    parts = stored(new.select(part).union(before.join(changed, "path", "left_semi").select(part)).distinct(), "changed_parts")
+    stay = before.join(parts, part, "left_semi").join(changed, "path", "left_anti")
+    return sinks.replace_parts(stay.unionByName(new), tables, name, parts), aside.withColumnRenamed("book_id", "release_id")

@@ -9,7 +9,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledger_spark.sources.submissions import read_submissions
+from ledger_spark.sources.sinks import read_parts
+from ledger_spark.sources.submissions import load_releases, read_submissions
 from ledger_spark.sources.workbooks import column_index, named_cells, unpack_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -154,3 +155,36 @@ def test_submitted_workbooks_become_fact_rows_or_are_set_aside(spark):
     assert sorted(reasons) == [2, 3, 4, 5, 6, 7]
     assert all(reasons[i].startswith("not a readable workbook") for i in (3, 4)) and reasons[5] == "no all-data sheet"
     assert reasons[6] == "no column for SubCode" and reasons[7].startswith("no column for org_name_raw, ")
+
+
+def test_corrected_workbooks_replace_their_predecessors(spark, tmp_path):
+    """Loading all versions at once or one by one ends in the same table, and only changed parts are written."""
+    header = ["Total", "OrgName", "WorkSheetName", "Table ID", "MainCode", "Row Number", "SubCode"]
+
+    def book(*amounts):  # made-up organisations and amounts
+        return _book({"All data": [header] + [[x, f"Org {i}", "TAC08", 1, "A", 2, "E"] for i, x in enumerate(amounts)]})
+
+    a, b, c = (f"TAC_{x}.xlsx" for x in ("FTs_2021-22", "FTs_2022-23", "Trusts_2022-23"))
+    good = book(7, 8)
+    versions = [(3, "1/" + a, a, 1, book(1, 2)), (9, "1/" + a, a, 1, book(1, 2, 3)), (1, "1/" + b, b, 1, book(5)), (2, "2/" + b, b, 2, good),
+                (5, "1/" + b, b, 5, _damaged(book(4))["damaged data"]), (6, "2/" + b, b, 6, book(7)), (7, "1/" + c, c, 7, b"<html>"),
+                (8, "2/" + b, b, 4, good)]
+    releases = spark.createDataFrame(versions, "release_id long, path string, file_name string, released_at long, content binary").withColumn(
+        "released_at", F.timestamp_seconds("released_at")).cache()
+    want = [(1, 5, "2022-23"), (6, 7, "2022-23"), (9, 1, "2021-22"), (9, 2, "2021-22"), (9, 3, "2021-22")]
+
+    def rows(table):
+        return sorted((r["release_id"], int(r["amount"]), r["fy"]) for r in table.collect())
+
+    table, aside = load_releases(releases, str(tmp_path / "once"))
+    assert rows(table) == want and sorted(r["release_id"] for r in aside.collect()) == [5, 7]
+    folder, files = str(tmp_path / "steps"), set()
+    for wanted in ("released_at < timestamp_seconds(3)", "release_id = 5", "release_id = 6", "release_id = 8"):
+        before = files
+        table, _ = load_releases(releases.where(wanted), folder)
+        files = set(table.inputFiles())
+    assert rows(table) == want and files == before
+    kept = [f for f in files if "2021-22" in f]
+    load_releases(releases.where("release_id = 6").withColumn("released_at", F.timestamp_seconds(F.lit(99))), folder)
+    table = read_parts(spark, folder, "published_returns", table.schema)
+    assert rows(table) == want and set(kept) < set(table.inputFiles()) != files
