@@ -18,6 +18,8 @@ totals with one probe per fact row.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -327,3 +329,33 @@ def provider_benchmark(fact: DataFrame, providers: DataFrame, code_set: DataFram
     place = F.rank().over(Window.partitionBy("fy", "sector").orderBy(F.desc_nulls_last("it_share")))
     return out.withColumn("it_share", _share("it_amount", "opex_amount")).withColumn(
         "it_rank", F.when(F.col("it_share").isNotNull(), place))
+
+
+def minimal_keys(dim: DataFrame, columns: list[str]) -> list[list[str]]:
+    """All smallest sets of ``columns`` in which no two rows of ``dim`` are equal, NULLs alike.
+
+    Sets are tried by size, all of one size in one pass; those that hold a key already found are left out.
+    """
+    keys: list[list[str]] = []
+    for size in range(1, len(columns) + 1):
+        sets = [list(c) for c in combinations(columns, size) if not any(set(k) <= set(c) for k in keys)]
+        if sets:
+            rows, *distinct = dim.agg(F.count("*"), *[F.countDistinct(F.struct(*c)) for c in sets]).first()
+            keys += [c for c, n in zip(sets, distinct) if n == rows]
+    return keys
+
+
+def find_join_keys(fact: DataFrame, lists: dict[str, DataFrame]) -> DataFrame:
+    """Every minimal key by which a curated list joins the fact without multiplying rows, and the fact rows it matches.
+
+    Only columns that both have by the same name count. NULL matches nothing.
+    """
+    total = fact.agg(F.count("*").alias("fact_rows"))
+    schema = "list_name string, key_columns string, matched_rows long"
+    found = fact.sparkSession.createDataFrame([], schema)
+    for name, dim in lists.items():
+        for key in minimal_keys(dim, sorted(set(dim.columns) & set(fact.columns))):
+            groups = fact.groupBy(*key).agg(F.count("*").alias("rows")).join(dim.select(*key), key, "left_semi")
+            found = found.union(groups.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("matched_rows")).select(
+                F.lit(name), F.lit("+".join(key)), "matched_rows"))
+    return found.join(F.broadcast(total)).select("list_name", "key_columns", "fact_rows", "matched_rows")

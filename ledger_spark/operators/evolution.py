@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledger_spark import config
 from ledger_spark.functions.text import strip
 from ledger_spark.operators.coverage import with_worksheet_key
+from ledger_spark.session import stored
 
 
 def _pct_of_all(c: str) -> Column:
@@ -280,3 +281,39 @@ def restated_amounts(fact: DataFrame, providers: DataFrame) -> DataFrame:
     return both.where("reported_amount != restated_amount").select(
         "fy", *line, *[F.col(c).cast("decimal(38,6)").alias(c) for c in ("reported_amount", "restated_amount")],
         (F.col("restated_amount") - F.col("reported_amount")).cast("decimal(38,6)").alias("change"))
+
+
+def renumbered_codes(fact: DataFrame, codes: DataFrame) -> DataFrame:
+    """Codes that only changed their number between two listed years, matched one to one.
+
+    A code that left the list can pair with one that joined it if they share a label, but for
+    case and white space. The pair whose absolute amounts differ least is
+    accepted first (ties: least old, then least new code), and rivals with either code
+    drop out. A pair that comes first for both of its codes is safe to accept at once, so each round
+    accepts many.
+    """
+    label = F.lower(F.regexp_replace(strip("subcode_label"), r"\s+", " "))
+    listed = codes.select("fy", F.col("SubCode").alias("code"), label.alias("label")).distinct()
+    years = listed.select("fy").distinct().withColumn("previous_fy", F.lag("fy").over(Window.orderBy("fy")))
+    before = listed.withColumnRenamed("fy", "previous_fy").join(years, "previous_fy")
+    after = listed.join(years.where("previous_fy IS NOT NULL"), "fy")
+    removed = before.join(listed.select("fy", "code"), ["fy", "code"], "left_anti").where("label != ''")
+    new = after.join(before.select("fy", "code"), ["fy", "code"], "left_anti").where("label != ''")
+    amounts = fact.groupBy(F.col("fy").alias("year"), F.col("SubCode").alias("amount_code")).agg(F.sum(F.abs("amount")).alias("amount"))
+
+    def with_amount(rows: DataFrame, year: str, code: str) -> DataFrame:
+        found = rows.join(amounts, (rows[year] == amounts["year"]) & (rows["code"] == amounts["amount_code"]), "left")
+        return found.select("fy", "label", F.col("code").alias(f"{code}_code"),
+                            F.coalesce("amount", F.lit(0)).cast("decimal(38,6)").alias(f"{code}_amount"))
+
+    pairs = (with_amount(removed, "previous_fy", "old").join(with_amount(new, "fy", "new"), ["fy", "label"]).drop("label").distinct()
+             .withColumn("gap", F.abs(F.col("old_amount") - F.col("new_amount")).cast("decimal(38,6)")))
+    rank = F.struct("gap", "old_code", "new_code")
+    open_, accepted = stored(pairs, "code_pairs"), None
+    while accepted is None or not open_.isEmpty():
+        first = [rank == F.min(rank).over(Window.partitionBy("fy", code)) for code in ("old_code", "new_code")]
+        now = stored(open_.withColumn("first", first[0] & first[1]).where("first").drop("first"), "accepted_pairs")
+        accepted = now if accepted is None else accepted.unionByName(now)
+        open_ = stored(open_.join(now.select("fy", "old_code"), ["fy", "old_code"], "left_anti")
+                       .join(now.select("fy", "new_code"), ["fy", "new_code"], "left_anti"), "code_pairs")
+    return accepted.select("fy", "old_code", "new_code", "old_amount", "new_amount", "gap")

@@ -7,20 +7,21 @@ each), composes the operators lazily and returns a DataFrame. Jobs that
 publish or export something write below a fresh folder inside the session's
 shared folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 
-Jobs that report on the fact build it from the landing tables in the same plan;
-in production, pass a published fact (``load_returns``) to the operators
-instead, so year filters prune partitions.
+Jobs that report on the fact build it from the landing tables in the same plan.
+Reports on one year also take ``tables``, the folder in which ``publish_report_pack``
+has published the fact, and then read only that year's part of it.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_spark import config
-from ledger_spark.operators import coverage, evolution, matching, profiling, ranking, templates, themes
+from ledger_spark.operators import coverage, evolution, layouts, matching, profiling, ranking, spans, templates, themes
 from ledger_spark.functions.joins import duplicate_keys
 from ledger_spark.session import run_dir, shared_dir, stored
 from ledger_spark.sources import headers, manifest, returns, sinks, submissions, workbooks
@@ -30,7 +31,10 @@ from ledger_spark.streaming import returns_stream
 log = logging.getLogger(__name__)
 
 
-def _fact(t: Tables, lineage: bool = False) -> DataFrame:
+def _fact(t: Tables, lineage: bool = False, tables: str | None = None) -> DataFrame:
+    """The fact: the one published in the folder ``tables``, if given, else built from the landing tables."""
+    if tables:
+        return sinks.read_named(t.spark, tables, "fact")
     return returns.build_fact(t.return_files, t.sheet_list, t.workbook_cells, t.return_rows, lineage=lineage)
 
 
@@ -102,6 +106,36 @@ def republish_enriched_returns(spark: SparkSession, data_dir: str, codes_before:
     return coverage.mapping_change(before, after)
 
 
+def publish_report_pack(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Publish the fact and its enriched form once and make the yearly control and coverage reports from them.
+
+    Later sessions read both with ``sinks.read_named`` from the folder ``tables``, by default
+    ``tables`` in the shared folder, as ``fact`` and ``fact_enriched``. Each report is written as CSV; the result has one
+    row per report, year, sector and measure.
+    """
+    t, tables = Tables(spark, data_dir), tables or f"{shared_dir(spark)}/tables"
+    providers, codes = t.provider_register, t.code_list
+    fact = sinks.publish_named(_fact(t), tables, "fact")
+    enriched = sinks.publish_named(coverage.enrich(fact, providers, codes), tables, "fact_enriched")
+    reports = {
+        "load_qc": profiling.load_qc(fact),
+        "orgs_per_period": profiling.orgs_per_period(fact),
+        "sector_trends": profiling.sector_trends(fact),
+        "provider_coverage": coverage.provider_coverage(fact, providers),
+        "strict_code_coverage": coverage.strict_code_coverage(fact, codes),
+        "weighted_code_coverage": coverage.weighted_code_coverage(fact, codes),
+        "unmapped_summary": coverage.unmapped_summary(enriched),
+    }
+    base, pack = run_dir(spark, "report_pack"), []
+    for name, report in reports.items():
+        written = sinks.publish_table(report, f"{base}/{name}", partition_by=())
+        sinks.export_csv(written, f"{base}/{name}_csv", order_by=["fy", "sector"])
+        measures = [c for c in written.columns if c not in ("fy", "sector")]
+        pack.append(written.select("fy", "sector", *[F.col(c).cast("double").alias(c) for c in measures])
+                    .unpivot(["fy", "sector"], measures, "measure", "value").select(F.lit(name).alias("report"), "*"))
+    return reduce(DataFrame.unionByName, pack)
+
+
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the workbooks that single organisations sent in as fact rows.
 
@@ -232,6 +266,18 @@ def diagnose_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.diagnose_join_keys(_fact(t), t.code_list)
 
 
+def find_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every smallest set of columns by which a curated list joins the fact without multiplying rows."""
+    t = Tables(spark, data_dir)
+    return coverage.find_join_keys(_fact(t), {n: getattr(t, n) for n in ("code_list", "provider_register", "line_catalog")})
+
+
+def match_renumbered_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes that were only renumbered between two years' code lists."""
+    t = Tables(spark, data_dir)
+    return evolution.renumbered_codes(_fact(t), t.code_list)
+
+
 def unregistered_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organisation spellings in the returns that the provider register lacks."""
     t = Tables(spark, data_dir)
@@ -271,6 +317,19 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.dataset_overview(_fact(Tables(spark, data_dir)))
 
 
+def overview_by_year_span(spark: SparkSession, data_dir: str, tables: str | None = None,
+                          years: list[str] | None = None) -> DataFrame:
+    """Exact overview figures for every span of years.
+
+    A call with the ``tables`` folder of an earlier one and the ``years`` that are new or corrected reads
+    only their rows and keeps the summaries of all others.
+    """
+    fact = _fact(Tables(spark, data_dir))
+    if years:
+        fact = fact.where(F.col("fy").isin(years))
+    return spans.overview_by_span(*spans.summarise_years(fact, tables or run_dir(spark, "year_summaries")))
+
+
 def overview_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview as metric/value rows, exported as CSV."""
     rows = profiling.overview_metrics(profiling.dataset_overview(_fact(Tables(spark, data_dir))))
@@ -342,15 +401,15 @@ def approx_dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Ranking and sampling -----------------------------------------------------------
 
-def top_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_lines(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Top lines of the latest year per sector, exported as CSV ordered by sector, rn."""
-    lines = ranking.top_lines(_fact(Tables(spark, data_dir)))
+    lines = ranking.top_lines(_fact(Tables(spark, data_dir), tables=tables))
     return _publish_small(spark, lines, "top_lines", order_by=["sector", "rn"])
 
 
-def line_seed_from_top_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_seed_from_top_lines(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Blank line seed from the top lines, exported as CSV sorted by the line key."""
-    seed = ranking.line_seed(ranking.top_lines(_fact(Tables(spark, data_dir))))
+    seed = ranking.line_seed(ranking.top_lines(_fact(Tables(spark, data_dir), tables=tables)))
     return _publish_small(spark, seed, "line_seed", order_by=[F.asc_nulls_first(c) for c in config.LINE_KEY])
 
 
@@ -392,24 +451,24 @@ def discover_codes_opex(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.discover_codes(Tables(spark, data_dir).code_list, "opex")
 
 
-def _snapshot(spark: SparkSession, data_dir: str, theme: str) -> DataFrame:
+def _snapshot(spark: SparkSession, data_dir: str, theme: str, tables: str | None) -> DataFrame:
     t = Tables(spark, data_dir)
     codes = t.code_list
     code_set = themes.theme_code_set(themes.discover_codes(codes, theme))
-    return themes.theme_snapshot(_fact(t), codes, code_set)
+    return themes.theme_snapshot(_fact(t, tables=tables), codes, code_set)
 
 
-def theme_snapshot_it(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _snapshot(spark, data_dir, "it")
+def theme_snapshot_it(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    return _snapshot(spark, data_dir, "it", tables)
 
 
-def theme_snapshot_consultancy_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _snapshot(spark, data_dir, "consultancy_wide")
+def theme_snapshot_consultancy_wide(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    return _snapshot(spark, data_dir, "consultancy_wide", tables)
 
 
-def intangibles_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def intangibles_snapshot(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return themes.worksheet_snapshot(_fact(t), t.code_list)
+    return themes.worksheet_snapshot(_fact(t, tables=tables), t.code_list)
 
 
 def _theme_spend(t: Tables, theme: str, fact: DataFrame | None = None) -> DataFrame:
@@ -590,6 +649,27 @@ def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_cols.unionByName(map_cols)
 
 
+def compare_sheet_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the columns of the yearly data and mapping sheets changed since the year before."""
+    t = Tables(spark, data_dir)
+    m = _data_manifest(t)
+    kinds = {"data": (manifest.select_data_sheets(m, t.sheet_list).filter("found"), config.DATA_ALIASES),
+             "mapping": (manifest.best_mapping_sheet(m, t.sheet_list), config.MAPPING_ALIASES)}
+    cells, sheets, columns = t.workbook_cells, [], []
+    for role, (chosen, aliases) in kinds.items():
+        # A sector and year with several workbooks is shown by the first.
+        chosen = chosen.select("file_id", "sheet_index").join(m.select("file_id", "sector", "fy"), "file_id").groupBy("sector", "fy").agg(
+            F.min(F.struct("file_id", "sheet_index")).alias("s")).select("sector", F.lit(role).alias("role"), "fy", "s.*")
+        place = ["file_id", "sheet_index", "col_idx"]
+        targets = headers.resolve_columns(cells, chosen, aliases).groupBy(*place).agg(F.min("target").alias("target"))
+        found = headers.header_cells(cells, chosen).dropDuplicates(place).withColumnRenamed("value", "header")
+        sheets.append(chosen)
+        columns.append(found.join(targets, place, "left").join(chosen, ["file_id", "sheet_index"]))
+    # The comparison reads the few header cells several times.
+    return layouts.compare_layouts(stored(reduce(DataFrame.unionByName, columns), "header_cells"),
+                                   stored(reduce(DataFrame.unionByName, sheets), "compared_sheets"))
+
+
 def sheet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return templates.sheet_profile(t.workbook_cells, t.sheet_list)
