@@ -726,10 +726,10 @@ def build_lines_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streaming -------------------------------------------------------------------------
 
-def _streamed_fact(t: Tables, spark: SparkSession, data_dir: str) -> DataFrame:
+def _streamed_fact(t: Tables, spark: SparkSession, data_dir: str, lineage: bool = False) -> DataFrame:
     # The pattern matches the table whether it is one file or a folder of part files.
     rows = returns_stream.return_rows_stream(spark, f"{data_dir}/return_rows.parque[t]")
-    return returns_stream.fact_stream(rows, t.return_files, t.sheet_list, t.workbook_cells)
+    return returns_stream.fact_stream(rows, t.return_files, t.sheet_list, t.workbook_cells, lineage=lineage)
 
 
 def incremental_return_load(spark: SparkSession, data_dir: str, progress: str | None = None) -> DataFrame:
@@ -759,3 +759,11 @@ def streaming_unmapped_summary(spark: SparkSession, data_dir: str, progress: str
     totals = returns_stream.stream_unmapped_summary(_streamed_fact(t, spark, data_dir), t.provider_register, t.code_list)
     returns_stream.keep_current(totals, f"{base}/out", f"{base}/checkpoint")
     return returns_stream.read_current(spark, f"{base}/out")
+
+
+def streaming_stratified_sample(spark: SparkSession, data_dir: str, progress: str | None = None) -> DataFrame:
+    """Keep the random sample per year and sector current while return rows stream in; ``progress`` as in the incremental load."""
+    base = progress or run_dir(spark, "stream_sample")
+    stream = _streamed_fact(Tables(spark, data_dir), spark, data_dir, lineage=True).drop("loaded_at")
+    returns_stream.keep_sample(stream, f"{base}/out", f"{base}/checkpoint")
+    return returns_stream.read_current(spark, f"{base}/out").select(*returns.FACT_COLUMNS)

@@ -4,8 +4,9 @@ import pyarrow.parquet as pq
 
 from compare import rows_of
 from landing import DEFAULT_CELLS, DEFAULT_FILES, DEFAULT_SHEETS, row, write_landing
-from ledger_spark.operators import coverage, profiling
+from ledger_spark.operators import coverage, profiling, ranking
 from ledger_spark.plans import jobs
+from ledger_spark.sources.returns import build_fact
 from ledger_spark.sources.tables import RETURN_ROWS, Tables
 from ledger_spark.streaming import returns_stream as rs
 
@@ -87,10 +88,28 @@ def test_stream_jobs_take_a_folder_of_files_and_resume(spark, tmp_path):
     codes = [("2022-23", "TAC08 OP EXP", "EXP0001", "IT", "t.xlsx", 1), ("2023-24", "TAC08 Op Exp", "EXP0002", None, "t.xlsx", 1)]
     d = write_landing(spark, tmp_path / "landing", rows=rows[:15], providers=providers, codes=codes)
     streams = [(jobs.incremental_return_load, jobs.load_returns), (jobs.streaming_load_qc, jobs.load_qc),
-               (jobs.streaming_unmapped_summary, jobs.unmapped_summary)]
+               (jobs.streaming_unmapped_summary, jobs.unmapped_summary), (jobs.streaming_stratified_sample, jobs.stratified_sample)]
     for stream, _ in streams:
         stream(spark, d, str(tmp_path / stream.__name__))
     _write_batches(spark, f"{d}/return_rows.parquet", rows[15:], 9, "later")
     for stream, batch in streams:
         got, want = stream(spark, d, str(tmp_path / stream.__name__)), batch(spark, d)
         assert rows_of(got.select(*want.columns).collect()) == rows_of(want.collect())
+
+
+def test_streamed_sample_does_not_depend_on_batches(spark, tmp_path):
+    """After every stop the sample is that of the rows seen so far, whatever the batches."""
+    rows = _rows()
+    t = Tables(spark, write_landing(spark, tmp_path / "landing", rows=rows))
+    for size in (6, 25):
+        incoming = tmp_path / f"incoming-{size}"
+        incoming.mkdir()
+        for part in (rows[:17], rows[17:]):
+            _write_batches(spark, incoming, part, size, f"part{part[0][0]}")
+            stream = rs.fact_stream(rs.return_rows_stream(spark, str(incoming), max_files_per_trigger=1),
+                                    t.return_files, t.sheet_list, t.workbook_cells, lineage=True)
+            rs.keep_sample(stream, str(tmp_path / f"out-{size}"), str(tmp_path / f"ck-{size}"), n=5, seed=3)
+            seen = spark.createDataFrame(rows if part[-1] == rows[-1] else part, RETURN_ROWS)
+            fact = build_fact(t.return_files, t.sheet_list, t.workbook_cells, seen, lineage=True)
+            want = ranking.stratified_sample(fact, n=5, seed=3)
+            assert rows_of(rs.read_current(spark, str(tmp_path / f"out-{size}")).select(*want.columns).collect()) == rows_of(want.collect())
