@@ -81,9 +81,17 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_vectors(_table(spark, folder, "embeddings"))
 
 
+def is_junk_page(html: Column) -> Column:
+    """Whether a page's visible text is mostly symbols or capitals; NULL for pages with little text."""
+    text = F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<[^>]*>|&[a-z]+;|\s+", "")
+    symbols = F.length(text) - F.length(F.translate(text, "#$%*|<>{}", ""))
+    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    return F.when(F.length(text) >= 200, (20 * symbols > F.length(text)) | (2 * capitals > F.length(text)))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to crawl each page, by host rules and learned path templates."""
-    return filter_urls(_table(spark, folder, "pages"), URL_RULES)
+    """Whether to crawl each page, by host rules and path templates learned from what the pages hold."""
+    return filter_urls(_table(spark, folder, "pages"), URL_RULES, bad=is_junk_page(F.col("html")))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

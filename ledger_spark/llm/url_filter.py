@@ -1,4 +1,4 @@
-"""URL filtering by rules and by path templates learned from the URLs that the rules decide."""
+"""URL filtering by rules and by path templates learned from labelled pages and from the URLs that the rules decide."""
 
 from __future__ import annotations
 
@@ -33,9 +33,13 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
-                max_children: int = 50, z: float = 1.96, smoothing: float = 1.0, purity: float = 0.9) -> DataFrame:
+                max_children: int = 50, z: float = 1.96, smoothing: float = 1.0, purity: float = 0.9,
+                bad: Column | None = None) -> DataFrame:
     """Allow or block each URL: by the longest fitting rule, else by its path template.
 
+    ``bad`` labels pages for the templates to learn from: true, false or NULL for unlabelled ones. A
+    URL that a rule decides is labelled by its verdict.
+
     Templates form a tree per host. A segment becomes a wildcard if it looks like
     an identifier, or if it has more than ``max_children`` siblings and rules
     decide no URL below it. Sibling branches that rules have decided are merged
@@ -52,12 +56,12 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str
     """
     ruled = F.col("ruled")
     urls = (pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"),
-                         url_path(F.col(url_col)).alias("path"))
+                         url_path(F.col(url_col)).alias("path"), (F.lit(None).cast("boolean") if bad is None else bad).alias("label"))
             .withColumn("ruled", matching_rule(F.col("host"), F.col("path"), rules))
             .withColumn("parts", F.transform(F.filter(F.split("path", "/"), lambda s: s != ""),
                                              lambda s: F.when(s.rlike(VARIABLE), "*").otherwise(s))))
-    shapes = urls.groupBy("host", "parts").agg(F.count(ruled).alias("decided"),
-                                               F.count(F.when(ruled["verdict"] == "block", 1)).alias("blocked"))
+    label = F.coalesce(ruled["verdict"] == "block", "label")
+    shapes = urls.groupBy("host", "parts").agg(F.count(label).alias("decided"), F.count(F.when(label, 1)).alias("blocked"))
 
     steps = shapes.select("host", "parts", "decided", "blocked", F.posexplode("parts").alias("at", "part")).withColumn(
         "parent", F.xxhash64(F.slice("parts", 1, F.col("at"))))

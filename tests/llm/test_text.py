@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import in_known_language
 from ledger_spark.llm.byte_bpe import PIECES, decode_texts, encode_texts, read_ranks, stream_text
+from ledger_spark.llm.jobs import is_junk_page
 from ledger_spark.llm.language_id import _lowest_hashes, fit_languages, identify_language
 from ledger_spark.llm.licenses import license_scan, license_texts
 from ledger_spark.llm.packing import pack_lengths, pack_pieces, token_pieces
@@ -142,6 +143,18 @@ def test_url_templates_learn_from_ruled_pages(spark):
     assert out[40] == "block" and out[41] == "allow"
 
 
+def test_url_templates_learn_from_labelled_pages(spark):
+    """No rule fits here: pages labelled bad decide for unlabelled ones of their template, wherever labels are pure."""
+    rows = [(f"http://h.org/{part}/{i}", None if i == 20 else part == "win" or part == "mixed" and i % 2 == 0)
+            for part in ("win", "news", "mixed") for i in range(21)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, label boolean")
+    out = {r.page_id: r.verdict for r in filter_urls(pages, [("h.org/news/3", "allow")], bad=F.col("label")).collect()}
+    assert [out[i] for i in (20, 41, 62)] == ["block", "allow", "allow"] and len(out) == len(rows)
+    junk = "<p>" + "WIN NOW $$$ " * 40 + "</p><script>var a</script>"
+    html = spark.createDataFrame([(junk,), ("<p>" + "some quiet words " * 40,), ("<b>$$$</b>",), (None,)], "html string")
+    assert [r[0] for r in html.select(is_junk_page(F.col("html"))).collect()] == [True, False, None, None]
+
+
 def test_url_verdicts_do_not_depend_on_siblings(spark):
     rules = [("net/es/", "block"), ("net/fr/", "block"), ("net/shop/ads/", "block")]
     urls = [f"http://{host}.net/{part}/{i}" for host in ("small", "large") for part in ("es", "fr", "shop/ads", "en", "about", "shop")
