@@ -83,10 +83,13 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def is_junk_page(html: Column) -> Column:
     """Whether a page's visible text is mostly symbols or capitals; NULL for pages with little text."""
-    text = F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<[^>]*>|&[a-z]+;|\s+", "")
-    symbols = F.length(text) - F.length(F.translate(text, "#$%*|<>{}", ""))
-    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
-    return F.when(F.length(text) >= 200, (20 * symbols > F.length(text)) | (2 * capitals > F.length(text)))
+    def judge(text: Column) -> Column:
+        symbols = F.length(text) - F.length(F.translate(text, "#$%*|<>{}", ""))
+        capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+        return F.when(F.length(text) >= 200, (20 * symbols > F.length(text)) | (2 * capitals > F.length(text)))
+
+    visible = F.regexp_replace(html, r"(?s)<(?:script|style)\b.*?</|<[^>]*>|&[a-z]+;|\s+", "")
+    return F.transform(F.array(visible), judge)[0]  # as an array's element the text is worked out once
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

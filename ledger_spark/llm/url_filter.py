@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledger_spark.llm.frames import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Segments that look like identifiers: numbers, long hexadecimal strings, and either with a file ending.
 VARIABLE = r"^([0-9]+|[0-9a-fA-F-]{8,})(\.[A-Za-z0-9]+)?$"
@@ -61,7 +63,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str
             .withColumn("parts", F.transform(F.filter(F.split("path", "/"), lambda s: s != ""),
                                              lambda s: F.when(s.rlike(VARIABLE), "*").otherwise(s))))
     label = F.coalesce(ruled["verdict"] == "block", "label")
-    shapes = urls.groupBy("host", "parts").agg(F.count(label).alias("decided"), F.count(F.when(label, 1)).alias("blocked"))
+    shapes = stored(urls.groupBy("host", "parts").agg(F.count(label).alias("decided"), F.count(F.when(label, 1)).alias("blocked")))
 
     steps = shapes.select("host", "parts", "decided", "blocked", F.posexplode("parts").alias("at", "part")).withColumn(
         "parent", F.xxhash64(F.slice("parts", 1, F.col("at"))))
