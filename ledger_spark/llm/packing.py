@@ -43,7 +43,7 @@ def _encoder(path: str) -> PieceEncoder:
         return ids, np.diff(np.flatnonzero(last[ids]), prepend=-1)
 
     return PieceEncoder(encode, lambda text: tokenizer.encode(text, add_special_tokens=False).ids, word_bounds,
-                        lower_case=True)
+                        lower_case=True, most_pieces=300_000)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",

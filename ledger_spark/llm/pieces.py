@@ -19,7 +19,7 @@ from ledger_spark.llm.hashing import R_INVERSE, RUN_BYTES, byte_table, mixed, po
 
 SPACE, LETTER, DIGIT, OTHER = range(4)
 #: Encoded pieces that a worker remembers, beyond which it starts anew.
-MOST_PIECES = 300_000
+MOST_PIECES = 1_000_000
 #: Lead byte of the letters from A with grave to y with diaeresis; the two signs among them are no letters.
 LATIN, SIGNS = 0xC3, (0x97, 0xB7)
 
@@ -60,9 +60,10 @@ class PieceEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], encode_text: Callable[[str], list[int]],
-                 bounds: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], lower_case: bool):
+                 bounds: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], lower_case: bool,
+                 most_pieces: int = MOST_PIECES):
         self.encode, self.encode_text, self.bounds, self.lower_case = encode, encode_text, bounds, lower_case
-        self.table = byte_table(fold_case=False)
+        self.table, self.most_pieces = byte_table(fold_case=False), most_pieces
         self.clear()
 
     def clear(self) -> None:
@@ -95,7 +96,7 @@ class PieceEncoder:
         sums = running_sums(data, self.table)
         hashes = mixed((sums[ends] - sums[starts]) * powers(R_INVERSE, len(data))[starts])
         which, unique = pd.factorize(hashes)
-        if len(self.places) > MOST_PIECES:
+        if len(self.places) > self.most_pieces:
             self.clear()
         keys = unique.tolist()
         place = np.array([self.places.get(key, -1) for key in keys], np.int64)
