@@ -85,14 +85,23 @@ def unmapped_summary(enriched: DataFrame, keys=("fy", "sector")) -> DataFrame:
     )
 
 
-def unmapped_by_organisation(enriched: DataFrame) -> DataFrame:
+def unmapped_by_organisation(fact: DataFrame, providers: DataFrame, codes: DataFrame) -> DataFrame:
     """Unmapped rows and spend per (fy, sector, org_name_raw).
 
-    The measures of :func:`unmapped_summary` one level down, so the
-    organisations whose sheet names or codes miss the code list stand out.
-    One row per organisation spelling and year: small, and combined map-side.
+    The measures of :func:`unmapped_summary` one level down, so the organisations
+    whose sheet names or codes miss the code list stand out. The fact is summed
+    per organisation, sheet and code before either list is joined.
     """
-    return unmapped_summary(enriched, ("fy", "sector", "org_name_raw"))
+    org = ["sector", "org_name_raw"]
+    groups = fact.groupBy("fy", *org, "WorkSheetName", "SubCode").agg(
+        F.count(F.lit(1)).alias("rows"), _sum_dec(abs_amount()).alias("abs_amount"))
+    spellings = _with_mapping(groups, codes).groupBy("fy", *org).agg(
+        *[F.sum(c).alias(c) for c in ("total_rows", "unmapped_rows", "abs_total", "abs_unmapped")])
+    measures = {c: F.col(c) * F.col("w") for c in ("unmapped_rows", "total_rows")} | {
+        c: (F.col(c) * F.col("w")).cast("decimal(38,6)") for c in ("abs_total", "abs_unmapped")}
+    return _weighted(spellings, key_match_counts(providers, org), org).select(
+        "fy", *org, *[v.alias(c) for c, v in measures.items()]
+    ).withColumn("share_abs_unmapped", _share("abs_unmapped", "abs_total"))
 
 
 def top_unmapped_codes(groups: DataFrame, years=tuple(config.RECENT_FYS),
@@ -177,14 +186,21 @@ def mapping_groups(fact: DataFrame, providers: DataFrame, codes: DataFrame) -> D
     fact rows are weighted by their register matches and summed, and each group
     is then multiplied by its code-list matches.
     """
-    org, keys = ["sector", "org_name_raw"], ["fy", "ws_key", "SubCode"]
+    org = ["sector", "org_name_raw"]
     rows = _weighted(fact, key_match_counts(providers, org), org)
     groups = rows.groupBy("fy", "sector", "WorkSheetName", "TableID", "SubCode").agg(
         F.sum("w").alias("rows"), _sum_dec(abs_amount() * F.col("w")).alias("abs_amount"))
+    return _with_mapping(groups, codes).select(
+        "fy", "sector", "WorkSheetName", "TableID", "SubCode", "total_rows", "unmapped_rows", "abs_total", "abs_unmapped")
+
+
+def _with_mapping(groups: DataFrame, codes: DataFrame) -> DataFrame:
+    """Multiply the ``rows`` and ``abs_amount`` of each group by its code-list matches, all and those without a label."""
+    keys = ["fy", "ws_key", "SubCode"]
     matches = key_match_counts(with_worksheet_key(codes), keys, "subcode_label")
     all_of, unmapped = F.coalesce("n_match", F.lit(1)), F.coalesce("n_null_label", F.lit(1))
     return with_worksheet_key(groups).join(matches, keys, "left").select(
-        "fy", "sector", "WorkSheetName", "TableID", "SubCode",
+        *groups.columns,
         (F.col("rows") * all_of).alias("total_rows"), (F.col("rows") * unmapped).alias("unmapped_rows"),
         (F.col("abs_amount") * all_of).alias("abs_total"), (F.col("abs_amount") * unmapped).alias("abs_unmapped"))
 

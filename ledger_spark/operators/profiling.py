@@ -42,18 +42,29 @@ def orgs_per_period(fact: DataFrame) -> DataFrame:
 
 def dataset_overview(fact: DataFrame) -> DataFrame:
     """One row: distinct years, sectors, organisations, sheets, main codes and
-    codes, with row and amount totals."""
-    return fact.agg(
+    codes, with row and amount totals.
+
+    Rows are first grouped by who reported and by what was reported, so the exact
+    distinct counts run over the few groups. Row and amount totals come from the first grouping.
+    """
+    who, what = ["fy", "sector", "org_name_raw"], ["WorkSheetName", "MainCode", "SubCode"]
+    groups = fact.groupingSets([who, what], *who, *what).agg(
+        F.grouping("fy").alias("by_code"), _records(), F.count("amount").alias("amounts"), F.sum("amount").alias("amount"))
+
+    def total(c: str) -> Column:
+        return F.sum(F.when(F.col("by_code") == 0, F.col(c)))
+
+    return groups.agg(
         F.countDistinct("fy").alias("unique_years"),
         F.countDistinct("sector").alias("unique_sectors"),
         F.countDistinct("org_name_raw").alias("unique_orgs"),
         F.countDistinct("WorkSheetName").alias("unique_worksheets"),
         F.countDistinct("MainCode").alias("unique_maincodes"),
         F.countDistinct("SubCode").alias("unique_subcodes"),
-        F.count(F.lit(1)).alias("total_records"),
-        F.count("amount").alias("non_null_amounts"),
-        _total(),
-        _avg(),
+        F.coalesce(total("records"), F.lit(0)).alias("total_records"),
+        F.coalesce(total("amounts"), F.lit(0)).alias("non_null_amounts"),
+        total("amount").cast("decimal(38,6)").alias("total_amount"),
+        F.try_divide(total("amount").cast("double"), total("amounts").cast("double")).alias("avg_amount"),
     )
 
 
@@ -187,17 +198,17 @@ def fact_value_counts(fact: DataFrame, codes: DataFrame, k: int = 10) -> DataFra
     """The standard frequency lists: all years and sectors, the top ``k`` sheets
     and organisations, and the code list's years.
 
-    The fact is read once: each row is unfolded into one (column, value) pair
-    per listed column and all pairs are counted in one aggregate, so only
-    partial counts are shuffled. The top-``k`` cut is taken per column over the
-    counted values.
+    The fact is read once and counted per combination of the listed columns, of
+    which there are few; only those are unfolded into one (column, value) pair per
+    column. The top-``k`` cut is taken per column over the counted values.
     """
     full, top = ["fy", "sector"], ["WorkSheetName", "org_name_raw"]
-    pairs = fact.select(F.explode(F.array(*[
+    groups = fact.groupBy(*full, *top).agg(F.count(F.lit(1)).alias("n"))
+    pairs = groups.select("n", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in full + top
-    ])).alias("p")).select("p.*")
-    counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    ])).alias("p")).select("n", "p.*")
+    counts = pairs.groupBy("column_name", "value").agg(F.sum("n").alias("n_rows"))
     w = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), F.asc_nulls_first("value"))
     ranked = (
         counts.filter(F.col("column_name").isin(top))

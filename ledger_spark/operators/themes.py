@@ -10,6 +10,8 @@ code listed on two sheets in a year counts its fact rows twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,31 +156,26 @@ def theme_summary(it_by_year: DataFrame, intangibles_by_year: DataFrame,
     )
 
 
-def code_totals(fact: DataFrame) -> DataFrame:
-    """The fact summed per (fy, sector, SubCode, WorkSheetName): amount sum and row count.
-
-    Yearly theme totals need only sums and counts, so all themes can share this
-    one small aggregate instead of each scanning the fact.
-    """
-    return fact.groupBy("fy", "sector", "SubCode", "WorkSheetName").agg(
-        F.sum("amount").alias("amount_sum"), F.count(F.lit(1)).alias("n"))
-
-
-def yearly_theme_total(totals: DataFrame, codes: DataFrame, name: str, code_set: DataFrame | None = None,
-                       sheet: str | None = None) -> DataFrame:
-    """Yearly total of a theme from :func:`code_totals`, equal to
-    ``spend_by_year(theme_spend(...))`` (or of ``worksheet_spend`` with ``sheet``).
+def yearly_theme_totals(fact: DataFrame, codes: DataFrame, code_sets: dict[str, DataFrame],
+                        sheets: dict[str, str]) -> DataFrame:
+    """Yearly totals (theme, fy, total_amount, record_count) of several themes from one scan of the fact.
 
-    Each code-list row matching (SubCode, fy) repeats its key's sum, exactly as
-    the row-level join repeats the fact rows.
+    ``code_sets`` names themes given by their codes, ``sheets`` those given by a
+    fact sheet. Equal to ``spend_by_year`` of each theme's ``theme_spend`` or
+    ``worksheet_spend``: the fact is summed per code first, and each code-list
+    row matching (SubCode, fy) then repeats its code's sum, as a row-level join
+    repeats the fact rows.
     """
-    t = totals
-    if code_set is not None:
-        t = t.join(code_set, "SubCode", "left_semi")
-    if sheet is not None:
-        t = t.filter(F.col("WorkSheetName") == sheet)
-    j = t.drop("WorkSheetName").join(codes.select("SubCode", "fy"), ["SubCode", "fy"])
-    return j.groupBy("fy").agg(
-        F.coalesce(F.sum("amount_sum"), F.lit(0)).cast("decimal(38,6)").alias(name),
-        F.sum("n").cast("long").alias("record_count"),
+    totals = fact.groupBy("fy", "SubCode", "WorkSheetName").agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"))
+    listed = codes.groupBy("SubCode", "fy").agg(F.count(F.lit(1)).alias("matches"))
+    named = [c.select("SubCode", F.lit(name).alias("theme")) for name, c in code_sets.items()]
+    by_code = reduce(DataFrame.unionByName, named).groupBy("SubCode").agg(F.collect_set("theme").alias("themes"))
+    by_sheet = [F.when(F.col("WorkSheetName") == sheet, F.lit(name)) for name, sheet in sheets.items()]
+    themes = F.array_compact(F.concat(F.coalesce("themes", F.array().cast("array<string>")),
+                                      F.array(*by_sheet).cast("array<string>")))
+    rows = totals.join(listed, ["SubCode", "fy"]).join(by_code, "SubCode", "left").withColumn("theme", F.explode(themes))
+    return rows.groupBy("theme", "fy").agg(
+        F.coalesce(F.sum(F.col("amount") * F.col("matches")), F.lit(0)).cast("decimal(38,6)").alias("total_amount"),
+        F.sum(F.col("n") * F.col("matches")).alias("record_count"),
     )

@@ -222,7 +222,8 @@ def unmapped_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_by_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmapped rows and spend per year, sector and organisation spelling."""
-    return coverage.unmapped_by_organisation(_enriched(Tables(spark, data_dir)))
+    t = Tables(spark, data_dir)
+    return coverage.unmapped_by_organisation(_fact(t), t.provider_register, t.code_list)
 
 
 def top_unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -513,31 +514,22 @@ def theme_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly IT, intangibles and consultancy totals; the summary and the three
     yearly tables are exported as CSV.
 
-    The fact is summed once per year, sector, code and sheet and that small
-    aggregate is written first, so the fact is scanned once and the three
-    themes are totalled from the written table.
+    One scan of the fact totals all themes, and the few yearly totals are stored
+    once for all exports.
     """
     t = Tables(spark, data_dir)
-    codes = t.code_list
     base = run_dir(spark, "theme_summary")
-    totals = sinks.publish_table(themes.code_totals(_fact(t)), f"{base}/code_totals", partition_by=())
-    yearly = {
-        "it": themes.yearly_theme_total(
-            totals, codes, "total_it_spend", themes.theme_code_set(themes.search_codes(codes, "it"))),
-        "intangibles": themes.yearly_theme_total(
-            totals, codes, "total_intangibles_value", sheet=config.INTANGIBLES_SHEET),
-        "consultancy": themes.yearly_theme_total(
-            totals, codes, "total_consultancy_spend",
-            themes.theme_code_set(themes.search_codes(codes, "consultancy"))),
-    }
-    written = {}
-    for name, df in yearly.items():
-        written[name] = sinks.publish_table(df, f"{base}/{name}", partition_by=())
-        sinks.export_csv(written[name], f"{base}/{name}_csv", order_by=["fy"])
-    summary = themes.theme_summary(written["it"], written["intangibles"], written["consultancy"])
-    out = sinks.publish_table(summary, f"{base}/summary", partition_by=())
-    sinks.export_csv(out, f"{base}/summary_csv", order_by=["fy"])
-    return out
+    code_sets = {name: themes.theme_code_set(themes.search_codes(t.code_list, name)) for name in ("it", "consultancy")}
+    totals = sinks.publish_table(
+        themes.yearly_theme_totals(_fact(t), t.code_list, code_sets, {"intangibles": config.INTANGIBLES_SHEET}),
+        f"{base}/yearly", partition_by=())
+    columns = {"it": "total_it_spend", "intangibles": "total_intangibles_value", "consultancy": "total_consultancy_spend"}
+    yearly = {name: totals.where(F.col("theme") == name).select("fy", F.col("total_amount").alias(c), "record_count")
+              for name, c in columns.items()}
+    summary = themes.theme_summary(yearly["it"], yearly["intangibles"], yearly["consultancy"])
+    for name, df in {**yearly, "summary": summary}.items():
+        sinks.export_csv(df, f"{base}/{name}_csv", order_by=["fy"])
+    return summary
 
 
 # Dimension analytics ------------------------------------------------------------
