@@ -8,8 +8,9 @@ defaults that reproduce the standard reports.
 from __future__ import annotations
 
 # Folders of the landing area, as listed in the file inventory.
-RETURNS_FOLDER = "/landing/returns/"
-TEMPLATES_FOLDER = "/landing/templates/"
+LANDING_FOLDER = "/landing/"
+RETURNS_FOLDER = LANDING_FOLDER + "returns/"
+TEMPLATES_FOLDER = LANDING_FOLDER + "templates/"
 
 # Data workbooks: a glob that selects candidates, and the anchored pattern every
 # candidate must then match (sector word, financial year).

@@ -24,7 +24,7 @@ from ledger_spark import config
 from ledger_spark.operators import coverage, evolution, layouts, matching, profiling, ranking, spans, templates, themes
 from ledger_spark.functions.joins import duplicate_keys
 from ledger_spark.session import run_dir, shared_dir, stored
-from ledger_spark.sources import headers, manifest, returns, sinks, submissions, workbooks
+from ledger_spark.sources import headers, landing, manifest, returns, sinks, submissions, workbooks
 from ledger_spark.sources.tables import PROVIDER_REGISTER, Tables
 from ledger_spark.streaming import returns_stream
 
@@ -150,6 +150,24 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def load_workbook_folder(spark: SparkSession, source: str, data_dir: str) -> DataFrame:
+    """Land all workbooks below the folder ``source`` as tables in ``data_dir`` and build the fact from them.
+
+    Afterwards every job runs on ``data_dir``, once the curated lists lie there too. Data
+    workbooks that cannot be read, or lack an all-data sheet, a column or a proper name, give no rows; they are
+    written as CSV to ``set_aside`` in ``data_dir``.
+    """
+    landed = landing.land_folder(spark, source, data_dir)
+    t = Tables(spark, data_dir)
+    books = stored(returns.data_sheet_manifest(t.return_files, t.sheet_list, t.workbook_cells), "manifest")
+    reason = (F.when(~F.col("valid"), "the file name does not give sector and year").when(F.col("fault").isNotNull(), F.col("fault"))
+              .when(~F.col("found"), "no all-data sheet")
+              .when(F.size("missing") > 0, F.concat(F.lit("no column for "), F.array_join("missing", ", "))))
+    books = books.join(landed.select("file_id", "fault"), "file_id").withColumn("reason", reason)
+    sinks.export_csv(books.where("reason IS NOT NULL").select("file_name", "reason"), f"{data_dir}/set_aside", order_by=["file_name"])
+    return sinks.publish_table(returns.rows_to_fact(t.return_rows, books.where("reason IS NULL")), f"{data_dir}/fact")
+
+
 def load_workbook_releases(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Load the yearly workbooks as published; corrected versions replace their predecessors.
 

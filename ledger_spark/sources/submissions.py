@@ -25,7 +25,6 @@ def read_submissions(books: DataFrame) -> tuple[DataFrame, DataFrame]:
     unpacked = workbooks.unpack_workbooks(books)
     sheets = unpacked.sheets()
     chosen = stored(manifest.select_data_sheets(names, sheets).filter("found").select("file_id", "sheet_index"), "data_sheets")
-    key = ["file_id", "sheet_index"]
     cells = stored(unpacked.cells(chosen), "submitted_cells")
     columns = headers.resolve_columns(cells, chosen, config.DATA_ALIASES)
 
@@ -41,16 +40,24 @@ def read_submissions(books: DataFrame) -> tuple[DataFrame, DataFrame]:
         .join(chosen, "file_id", "left").join(found, "file_id", "left")
         .select("file_id", "file_name", "sector", "fy", reason.alias("reason")), "submissions")
 
+    rows = data_rows(cells, columns).withColumn("amount", parse_amount("amount"))
+    fact = rows.join(checked.filter("reason IS NULL").drop("sheet_index"), "file_id").select(
+        F.col("file_id").alias("book_id"), "row_idx", *config.DATA_ALIASES, "fy", "sector",
+        F.col("file_name").alias("source_file"), F.col("fy").alias("schema_version"))
+    return fact, checked.filter("reason IS NOT NULL").select(F.col("file_id").alias("book_id"), "file_name", "reason")
+
+
+def data_rows(cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """Rows (file_id, sheet_index, row_idx) of all-data sheets below their header, with a value per resolved column.
+
+    The amount stays text; table and row numbers are integers and only taken from number cells.
+    """
+    key = ["file_id", "sheet_index"]
     body = cells.filter("row_idx > 0").join(columns.drop("header"), [*key, "col_idx"])
     value = {t: F.max(F.when(F.col("target") == t, F.col("value"))) for t in config.DATA_ALIASES}
     for t in ("TableID", "RowNumber"):
         value[t] = truncate_to_int(F.max(F.when((F.col("target") == t) & (F.col("kind") == "number"), F.col("value"))))
-    value["amount"] = parse_amount(value["amount"])
-    rows = body.groupBy("file_id", "row_idx").agg(*[v.alias(t) for t, v in value.items()])
-    fact = rows.join(checked.filter("reason IS NULL"), "file_id").select(
-        F.col("file_id").alias("book_id"), "row_idx", *config.DATA_ALIASES, "fy", "sector",
-        F.col("file_name").alias("source_file"), F.col("fy").alias("schema_version"))
-    return fact, checked.filter("reason IS NOT NULL").select(F.col("file_id").alias("book_id"), "file_name", "reason")
+    return body.groupBy(*key, "row_idx").agg(*[v.alias(t) for t, v in value.items()])
 
 
 def load_releases(releases: DataFrame, tables: str, name: str = "published_returns") -> tuple[DataFrame, DataFrame]:
