@@ -19,6 +19,10 @@ NOTICES = [
                    "License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    *((f"{name}-{version}.0", f"{way} under the {name} version {version}.") for way in ("Distributed", "Released")
+      for name, versions in (("GPL", "23"), ("LGPL", "3"), ("AGPL", "3")) for version in versions),
+    ("BSD-3-Clause", "Distributed under the BSD 3-Clause terms."),
+    ("MPL-2.0", "Distributed under the MPL 2.0."),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This program is licensed under the GNU Affero General Public License, version 3."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -43,8 +47,9 @@ NOTICES = [
           ("GPL", "General", "This program", ("2.0", "3.0")), ("LGPL", "Lesser General", "This library", ("2.1", "3.0")),
           ("AGPL", "Affero General", "This program", ("3.0",))) for version in versions),
 ]
-#: A line without any of these is no licence notice.
-CUES = r"(?i)licen[sc]|copyright|permission is hereby|redistribution and use|public domain"
+#: A passage without any of these is no licence notice: legal wordings, and the names that licences go by.
+CUES = (r"(?i)licen[sc]|copyright|permission is hereby|redistribut|public domain"
+        r"|\b(?:[AL]?GPL|GNU|MPL|BSD|MIT|Apache|Mozilla|CC0|CC.BY|Creative Commons)")
 #: Ends of sentences and clauses.
 STOP = r"(?<=[.;:!?])\s+"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-][^/]*)?$"

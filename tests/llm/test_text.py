@@ -124,6 +124,17 @@ import os"""
     assert [out[i] for i in range(len(cases))] == [name for name, _ in cases]
 
 
+def test_notices_that_only_name_their_license(spark):
+    # Sentences made up for the test; the last ones name no licence.
+    cases = [("GPL-2.0", "Distributed under the GPL, version 2"), ("GPL-3.0", "A small parser. Released under the GPL version 3. It is fast."),
+             ("AGPL-3.0", "distributed under AGPL version 3"), ("MPL-2.0", "# Distributed under the MPL 2.0"), ("Apache-2.0", "Apache License 2.0"),
+             (None, "The gnu grazes under the tree, version 2 of the tale."), (None, "Apache helicopters were distributed under the wing."),
+             (None, "Students of the MIT released version 3 of the parser.")]
+    rows = spark.createDataFrame([(i, f"{i}/x", text) for i, (_, text) in enumerate(cases)], "id long, path string, text string")
+    out = {r.id: r.license for r in license_scan(rows, "id").collect()}
+    assert [out[i] for i in range(len(cases))] == [name for name, _ in cases]
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.com/en/1?q", "https://www.example.com/en/2", "http://b.net/fr/3#t", "http://badexample.com/en/", "b.net/fr/3", None,
             "http://x.org", "http://b.net/de/9"]
