@@ -90,8 +90,11 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                   .mapInArrow(_unit_vectors, "id long, digest binary, unit binary"))
     classes = stored(rows.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("id").alias("rep"), F.count("*").alias("n"), F.first("unit").alias("unit")).where("rep IS NOT NULL"))
-    placed = classes.mapInArrow(_buckets(tables, hashes), "bucket long, rep long, n long, unit binary, keys binary")
-    blocks = in_blocks(placed, "bucket", "rep", F.lit(1), 16 * TILE)
+    hashed = stored(classes.mapInArrow(_buckets(tables, hashes), "rep long, n long, unit binary, keys array<long>"))
+    # Only ids and hashes are dealt to buckets; vectors follow where a bucket has more than one.
+    placed = hashed.select("rep", F.explode(F.array_distinct("keys")).alias("bucket"))
+    shared = placed.groupBy("bucket").count().where("count > 1")
+    blocks = in_blocks(placed.join(shared, "bucket", "left_semi"), "bucket", "rep", F.lit(1), 16 * TILE).join(hashed, "rep")
     found = stored(blocks.repartition("block").sortWithinPartitions("block")
                    .mapInArrow(_links(cosine, tables), "a long, b long, n long"))
     counts = found.where("a = b").groupBy("a").agg(F.sum("n").alias("others"))
@@ -125,7 +128,7 @@ def _unit_vectors(batches):
 
 
 def _buckets(tables: int, hashes: int):
-    """One row per vector and bucket; vectors of other labels or lengths have other buckets."""
+    """The buckets of each vector; vectors of other labels or lengths have other buckets."""
     def run(batches):
         for batch in batches:
             sizes = pc.binary_length(batch["unit"]).to_numpy(zero_copy_only=False)
@@ -134,14 +137,9 @@ def _buckets(tables: int, hashes: int):
                 raw = np.frombuffer(b"".join(some["unit"].to_pylist()), np.uint64).reshape(len(some), -1)
                 vectors, label = raw[:, :-1].copy().view(float), raw[:, -1]
                 keys = bucket_keys(vectors, tables, hashes)
-                keys = mixed(keys + (label * np.uint64(31) + np.uint64(size))[:, None, None])
-                flat = keys.reshape(len(some), -1)
-                own = [k.tobytes() for k in flat]
-                for probe in range(flat.shape[1]):
-                    new = ~(flat[:, :probe] == flat[:, probe:probe + 1]).any(1)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(flat[:, probe].view(np.int64)), some["rep"], some["n"], some["unit"],
-                         pa.array(own, pa.binary())], ["bucket", "rep", "n", "unit", "keys"]).filter(pa.array(new))
+                keys = mixed(keys + (label * np.uint64(31) + np.uint64(size))[:, None, None]).reshape(len(some), -1)
+                lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), pa.array(keys.ravel().view(np.int64)))
+                yield pa.RecordBatch.from_arrays([some["rep"], some["n"], some["unit"], lists], ["rep", "n", "unit", "keys"])
     return run
 
 
@@ -158,7 +156,7 @@ def _links(cosine: float, tables: int):
             rep, n, part, other = (group[c].to_numpy() for c in ("rep", "n", "part", "other"))
             bucket = group["bucket"].to_numpy().view(np.uint64)
             unit = np.frombuffer(b"".join(group["unit"].to_pylist()), float).reshape(m, -1)[:, :-1]
-            keys = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint64).reshape(m, tables, PROBES)
+            keys = pc.list_flatten(group["keys"]).to_numpy().view(np.uint64).reshape(m, tables, PROBES)
             links, first = np.zeros(m, np.int64), np.full(m, -1)
             edges = []
             for a in range(0, m, TILE):
