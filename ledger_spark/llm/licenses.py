@@ -48,8 +48,9 @@ NOTICES = [
           ("AGPL", "Affero General", "This program", ("3.0",))) for version in versions),
 ]
 #: A passage without any of these is no licence notice: legal wordings, and the names that licences go by.
+#: Names count in capitals only, as "mit" is a common German word.
 CUES = (r"(?i)licen[sc]|copyright|permission is hereby|redistribut|public domain"
-        r"|\b(?:[AL]?GPL|GNU|MPL|BSD|MIT|Apache|Mozilla|CC0|CC.BY|Creative Commons)")
+        r"|(?-i:\b(?:[AL]?GPL|GNU|MPL|BSD|MIT|Apache|Mozilla|CC0|CC.BY|Creative Commons)\b)")
 #: Ends of sentences and clauses.
 STOP = r"(?<=[.;:!?])\s+"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
