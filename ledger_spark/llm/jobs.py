@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from ledger_spark.llm.byte_bpe import round_trip
 from ledger_spark.llm.exact_dedup import exact_copies
 from ledger_spark.llm.filter_audit import audit_filters
-from ledger_spark.llm.frames import share_package
+from ledger_spark.llm.frames import share_package, stored
 from ledger_spark.llm.language_id import fit_languages, identify_language
 from ledger_spark.llm.line_cleaning import clean_lines
 from ledger_spark.llm.ngram_join import ngram_components
-from ledger_spark.llm.packing import pack_documents
+from ledger_spark.llm.packing import pack_pieces, token_pieces
 from ledger_spark.llm.ranked_search import search
 from ledger_spark.llm.repeated_text import cut_repeats
 from ledger_spark.llm.sharding import assign_shards
@@ -65,8 +65,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every document in training sequences of 4096 tokens."""
-    return pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    """Place of every document in training sequences of 4096 tokens, with a checksum of its tokens."""
+    pieces = token_pieces(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    return pack_pieces(stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

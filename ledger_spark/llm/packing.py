@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from ledger_spark.llm.frames import stored
 from ledger_spark.llm.pieces import DIGIT, SPACE, PieceEncoder, class_runs
+from ledger_spark.session import stored
 
 ROWS_AT_ONCE = 500
 #: Pieces packed together by one task.
@@ -130,11 +130,13 @@ def pack_pieces(pieces: DataFrame, id_col: str = "doc_id", capacity: int = 4096)
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                    capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """Tokenise and pack ``docs``: where each piece goes, with a checksum of its ids instead of the ids.
+    """Tokenise and pack ``docs``: the token ids of every piece and their place.
 
-    Returns ``id_col``, ``piece``, ``start``, ``length``, ``ids_crc32``,
-    ``offset`` and ``sequence_id``.
+    Returns ``id_col``, ``piece``, ``start``, ``length``, ``ids`` (see :func:`token_pieces`), ``offset``
+    and ``sequence_id``; the ids of a sequence in order of ``offset`` are its tokens. The ids are stored once and only
+    lengths are packed, so no task holds the tokens of a whole group.
     """
     pieces = token_pieces(docs, tokenizer_file, id_col, text_col, capacity, end_id)
-    return pack_pieces(stored(pieces.select(id_col, "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))),
-                       id_col, capacity)
+    pieces = stored(pieces.withColumn("__row", F.monotonically_increasing_id()), "token_pieces")
+    placed = stored(pack_pieces(pieces.drop("ids"), id_col, capacity).select("__row", "offset", "sequence_id"), "places")
+    return pieces.join(placed, "__row").drop("__row")

@@ -13,7 +13,7 @@ from ledger_spark.llm.byte_bpe import PIECES, decode_texts, encode_texts, read_r
 from ledger_spark.llm.jobs import is_junk_page
 from ledger_spark.llm.language_id import _lowest_hashes, fit_languages, identify_language
 from ledger_spark.llm.licenses import license_scan, license_texts
-from ledger_spark.llm.packing import pack_lengths, pack_pieces, token_pieces
+from ledger_spark.llm.packing import pack_documents, pack_lengths, pack_pieces, token_pieces
 from ledger_spark.llm.sharding import assign_shards, jump_shards
 from ledger_spark.llm.url_filter import filter_urls
 
@@ -64,6 +64,19 @@ def test_packing(spark):
     assert bins.max() + 1 <= 1.01 * lengths.sum() / 4096 + 1 and np.bincount(bins, lengths).max() <= 4096
 
 
+def test_packed_sequences_hold_the_tokens(spark):
+    path, texts = f"{FOLDER}/word_bpe_49k.json", ["one two three " * 40, None, "four", "four"]
+    tokenizer = Tokenizer.from_file(path)
+    twice = frame(spark, texts).union(frame(spark, texts))
+    packed = pack_documents(twice, path, capacity=64).toPandas().sort_values(["sequence_id", "offset"])
+    joined = packed.groupby("sequence_id")["ids"].agg(b"".join)
+    for row in packed.itertuples():
+        ids = tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids + [1]
+        sequence = np.frombuffer(joined[row.sequence_id], "<u4")
+        assert sequence[row.offset:row.offset + row.length].tolist() == ids[row.start:row.start + 64]
+    assert packed["length"].sum() == 2 * sum(len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for t in texts)
+
+
 def test_language(spark):
     words = {"xx": "lorem ipsum dolor amet", "yy": "kala vesi tuli metsa"}
     rows = [(i, " ".join(random.Random(i).choices(words[x].split(), k=9)), x) for i in range(60) for x in [("xx", "yy")[i % 2]]]
