@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledger_spark.sources.sinks import read_parts
 from ledger_spark.sources.submissions import load_releases, read_submissions
-from ledger_spark.sources.workbooks import column_index, named_cells, unpack_workbooks
+from ledger_spark.sources.workbooks import _spread, column_index, named_cells, unpack_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -79,6 +79,14 @@ def test_large_sheet_is_read_by_many_tasks(spark):
     assert cells.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_tasks_follow_bytes_not_rows(spark):
+    small = spark.createDataFrame([(i, b"x" * 10) for i in range(400)], "file_id long, xml binary")
+    large = spark.createDataFrame([(i, b"x" * 3000) for i in range(8)] + [(9, None)], "file_id long, xml binary")
+    assert _spread(small, "xml", 2000).rdd.getNumPartitions() == 2
+    assert _spread(large, "xml", 6000).rdd.getNumPartitions() == 4 and _spread(large, "xml", 6000).count() == 9
+    assert _spread(small.limit(0), "xml", 2000).rdd.getNumPartitions() == 1
+
+
 def _with_part(book: bytes, name: str, xml: str) -> bytes:
     """The same workbook with other content for one part."""
     buf = io.BytesIO()
