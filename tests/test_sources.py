@@ -10,7 +10,7 @@ from landing import DEFAULT_CELLS, DEFAULT_FILES, DEFAULT_SHEETS, HEADER, T0, he
 from ledger_spark import config
 from ledger_spark.plans import jobs
 from ledger_spark.sources import headers, manifest, sinks
-from ledger_spark.sources.tables import SCHEMAS
+from ledger_spark.sources.tables import SCHEMAS, Tables
 
 
 def test_malformed_globbed_name_fails(spark, tmp_path):
@@ -243,3 +243,17 @@ def test_new_code_list_maps_more_rows(spark, tmp_path):
     before = spark.createDataFrame(codes[:1], SCHEMAS["code_list"])
     got = {tuple(r) for r in jobs.republish_enriched_returns(spark, d, before, tables=str(tmp_path / "tables")).collect()}
     assert got == {("2022-23", "FT", 1, 0, Decimal(0), 1, 0, Decimal(0)), ("2023-24", "Trust", 2, 2, Decimal(5), 2, 1, Decimal(0))}
+
+
+def test_tables_are_read_in_small_pieces_unless_the_session_says_otherwise(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.unset(setting)
+        Tables(spark, "folder")
+        assert int(spark.conf.get(setting)) == 16 << 20
+        spark.conf.set(setting, "64m")
+        Tables(spark, "folder")
+        assert spark.conf.get(setting) in ("64m", str(64 << 20), f"{64 << 20}b")
+    finally:
+        spark.conf.set(setting, before)
