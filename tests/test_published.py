@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from ledger_spark.operators.spans import NAMES, overview_by_span, summarise_years
 from ledger_spark.plans import jobs
+from ledger_spark.sources import sinks
 from ledger_spark.sources.sinks import read_named
 
 
@@ -30,6 +31,24 @@ def test_reports_of_published_tables(spark, data_root, tmp_path):
     assert sorted(map(repr, jobs.top_lines(spark, folder, tables=tables).collect())) == sorted(map(repr, jobs.top_lines(spark, folder).collect()))
 
 
+def _published_plans(monkeypatch):
+    """Plans of the named tables as they are published."""
+    plans, publish = {}, sinks.publish_named
+
+    def noted(df, tables, name, *args, **options):
+        plans.setdefault(name, []).append((df._jdf.queryExecution().optimizedPlan().toString(), options.get("arranged", False)))
+        return publish(df, tables, name, *args, **options)
+
+    monkeypatch.setattr(sinks, "publish_named", noted)
+    return plans
+
+
+def test_enriched_rows_of_the_pack_stay_where_the_fact_has_them(spark, data_root, tmp_path, monkeypatch):
+    plans = _published_plans(monkeypatch)
+    jobs.publish_report_pack(spark, f"{data_root}/odd", str(tmp_path))
+    assert [arranged for _, arranged in plans["fact_enriched"]] == [True]
+
+
 def test_overview_of_year_spans(spark, data_root, tmp_path):
     fact = jobs._fact(jobs.Tables(spark, f"{data_root}/odd")).cache()
     years = sorted(r.fy for r in fact.select("fy").distinct().collect())
