@@ -49,6 +49,14 @@ def test_enriched_rows_of_the_pack_stay_where_the_fact_has_them(spark, data_root
     assert [arranged for _, arranged in plans["fact_enriched"]] == [True]
 
 
+def test_both_versions_come_from_one_stored_fact(spark, data_root, tmp_path, monkeypatch):
+    plans, folder = _published_plans(monkeypatch), f"{data_root}/odd"
+    codes = jobs.Tables(spark, folder).code_list
+    jobs.republish_enriched_returns(spark, folder, codes.limit(0), tables=str(tmp_path))
+    assert [arranged for _, arranged in plans["fact_enriched"]] == [True, True]
+    assert not any("amount_text" in plan for plan, _ in plans["fact_enriched"])
+
+
 def test_overview_of_year_spans(spark, data_root, tmp_path):
     fact = jobs._fact(jobs.Tables(spark, f"{data_root}/odd")).cache()
     years = sorted(r.fy for r in fact.select("fy").distinct().collect())
