@@ -132,11 +132,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                    capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenise and pack ``docs``: the token ids of every piece and their place.
 
-    Returns ``id_col``, ``piece``, ``start``, ``length``, ``ids`` (see :func:`token_pieces`), ``offset``
-    and ``sequence_id``; the ids of a sequence in order of ``offset`` are its tokens. The ids are stored once and only
+    Returns ``id_col``, ``piece``, ``start``, ``length``, ``ids`` (see :func:`token_pieces`), ``offset``,
+    ``sequence_id`` and ``ids_crc32``, a checksum of the ids; the ids of a sequence in order of ``offset`` are its tokens. The ids are stored once and only
     lengths are packed, so no task holds the tokens of a whole group.
     """
     pieces = token_pieces(docs, tokenizer_file, id_col, text_col, capacity, end_id)
     pieces = stored(pieces.withColumn("__row", F.monotonically_increasing_id()), "token_pieces")
     placed = stored(pack_pieces(pieces.drop("ids"), id_col, capacity).select("__row", "offset", "sequence_id"), "places")
-    return pieces.join(placed, "__row").drop("__row")
+    return pieces.join(placed, "__row").drop("__row").withColumn("ids_crc32", F.crc32("ids"))
