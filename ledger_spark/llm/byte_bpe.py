@@ -6,13 +6,16 @@ but not yet certain, the token before them, and the bytes of a token still being
 read. Two tokens may follow each other only if merging their joined bytes gives
 the two back. Tokens on which all ways agree are emitted at once, after at most
 one token length of lookahead; states that differ only in what was emitted are
-one state. Each transition is computed once and then looked up.
+one state. Each transition is computed once and then looked up. States are kept
+as packed bytes, and both they and the pieces remembered are bounded, so a worker's
+memory does not grow with the texts it has read.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
+import marshal
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,7 +31,9 @@ from ledger_spark.llm.pieces import SPACE, PieceEncoder, class_runs
 #: Splits text before merging: contractions, letters, digits, other symbols, white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Compiled states of a worker, beyond which it starts anew.
-MOST_STATES = 1_000_000
+MOST_STATES = 200_000
+#: Encoded pieces that a worker remembers, beyond which it starts anew.
+MOST_PIECES = 300_000
 ROWS_AT_ONCE = 500
 
 
@@ -58,8 +63,10 @@ class MergeTransducer:
         self.clear()
 
     def clear(self) -> None:
-        start = (((), -1, 0),)
-        self.numbers, self.states, self.moves = {start: 0}, [start], {}
+        start = _packed((((), -1, 0),))
+        self.numbers, self.states = {start: 0}, [start]
+        self.moves: dict[int, int] = {}  # state * 256 + byte to state
+        self.emitted: dict[int, tuple[int, ...]] = {}  # the tokens of those moves that make some certain
         self.follows: dict[int, bool] = {}
 
     def merge(self, token: int) -> tuple[int, int]:
@@ -100,10 +107,10 @@ class MergeTransducer:
                 # Of equal merges the left one comes first, here the one across the border.
                 undone, right = right + 1, self.merge(right)[0]
 
-    def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The next state and the tokens that become certain."""
+    def move(self, state: int, byte: int) -> int:
+        """The next state; remembers it and the tokens that become certain."""
         ways = []
-        for waiting, before, node in self.states[state]:
+        for waiting, before, node in marshal.loads(self.states[state]):
             node = self.below.get(node << 8 | byte)
             if node is None:
                 continue
@@ -120,29 +127,37 @@ class MergeTransducer:
         for waiting, _, _ in ways:
             while sure != waiting[:len(sure)]:
                 sure = sure[:-1]
+        key = state << 8 | byte
         if sure:
+            self.emitted[key] = sure
             ways = [(waiting[len(sure):], before, node) for waiting, before, node in ways]
-        after = tuple(ways)
+        after = _packed(tuple(ways))
         number = self.numbers.get(after)
         if number is None:
             number = self.numbers[after] = len(self.states)
             self.states.append(after)
-        return number, sure
+        self.moves[key] = number
+        return number
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
         if len(self.states) > MOST_STATES:
             self.clear()
-        state, tokens, moves = 0, [], self.moves
+        state, tokens, moves, emitted = 0, [], self.moves, self.emitted
         for byte in piece:
             key = state << 8 | byte
-            move = moves.get(key)
-            if move is None:
-                move = moves[key] = self.move(state, byte)
-            state = move[0]
-            tokens += move[1]
-        return tokens + list(next(waiting for waiting, _, node in self.states[state] if not node))
+            state = moves.get(key)
+            if state is None:
+                state = self.move(key >> 8, byte)
+            if key in emitted:
+                tokens += emitted[key]
+        return tokens + list(next(waiting for waiting, _, node in marshal.loads(self.states[state]) if not node))
+
+
+def _packed(ways: tuple) -> bytes:
+    """A state in a fraction of its memory; version 2 gives equal states equal bytes."""
+    return marshal.dumps(ways, 2)
 
 
 def piece_bounds(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +187,7 @@ def _encoder(path: str) -> PieceEncoder:
     def encode_text(text: str) -> list[int]:
         return encode(cut(text))[0].tolist()
 
-    return PieceEncoder(encode, encode_text, piece_bounds, lower_case=False)
+    return PieceEncoder(encode, encode_text, piece_bounds, lower_case=False, most_pieces=MOST_PIECES)
 
 
 @lru_cache(maxsize=2)

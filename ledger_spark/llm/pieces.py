@@ -67,7 +67,8 @@ class PieceEncoder:
         self.clear()
 
     def clear(self) -> None:
-        self.places: dict[int, int] = {}
+        # Sorted hashes and the place of each piece, up to a last entry that stands for none.
+        self.hashes, self.places = np.array([2**64 - 1], np.uint64), np.array([-1], np.int64)
         self.ids, self.used = np.zeros(1 << 16, np.int32), 0
         self.starts, self.sizes = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
 
@@ -98,14 +99,14 @@ class PieceEncoder:
         which, unique = pd.factorize(hashes)
         if len(self.places) > self.most_pieces:
             self.clear()
-        keys = unique.tolist()
-        place = np.array([self.places.get(key, -1) for key in keys], np.int64)
+        near = np.searchsorted(self.hashes, unique)
+        place = np.where(self.hashes[near] == unique, self.places[near], -1)
         unseen = np.flatnonzero(place < 0)
         if len(unseen):
-            raw, first = data.tobytes(), np.zeros(len(keys), np.int64)
+            raw, first = data.tobytes(), np.zeros(len(unique), np.int64)
             first[which[::-1]] = np.arange(len(which))[::-1]
             at = first[unseen]
-            place[unseen] = self._remember([keys[i] for i in unseen.tolist()],
+            place[unseen] = self._remember(unique[unseen], near[unseen],
                                            [raw[s:e].decode() for s, e in zip(starts[at].tolist(), ends[at].tolist())])
         place = place[which]
         size = self.sizes[place]
@@ -113,17 +114,19 @@ class PieceEncoder:
         steps = np.arange(after[-1]) + np.repeat(self.starts[place] - after[:-1], size)
         return np.split(self.ids[steps], after[np.searchsorted(starts, edges[1:-1])])
 
-    def _remember(self, keys: list[int], pieces: list[str]) -> np.ndarray:
+    def _remember(self, keys: np.ndarray, near: np.ndarray, pieces: list[str]) -> np.ndarray:
         flat, sizes = self.encode(pieces)
-        n = len(self.places)
+        n = len(self.places) - 1
         self.ids = _room(self.ids, self.used + len(flat))
         self.starts, self.sizes = _room(self.starts, n + len(keys)), _room(self.sizes, n + len(keys))
         self.ids[self.used:self.used + len(flat)] = flat
         self.sizes[n:n + len(keys)] = sizes
         self.starts[n:n + len(keys)] = self.used + np.cumsum(sizes) - sizes
         self.used += len(flat)
-        self.places.update(zip(keys, range(n, n + len(keys))))
-        return np.arange(n, n + len(keys))
+        new, order = np.arange(n, n + len(keys)), np.argsort(keys)
+        self.hashes = np.insert(self.hashes, near[order], keys[order])
+        self.places = np.insert(self.places, near[order], new[order])
+        return new
 
 
 def _own_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

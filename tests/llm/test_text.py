@@ -2,18 +2,21 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import in_known_language
-from ledger_spark.llm.byte_bpe import PIECES, decode_texts, encode_texts, read_ranks, stream_text
+from ledger_spark.llm.byte_bpe import PIECES, MergeTransducer, decode_texts, encode_texts, piece_bounds, read_ranks, stream_text
 from ledger_spark.llm.jobs import is_junk_page
 from ledger_spark.llm.language_id import _lowest_hashes, fit_languages, identify_language
 from ledger_spark.llm.licenses import license_scan, license_texts
 from ledger_spark.llm.packing import pack_documents, pack_lengths, pack_pieces, token_pieces
+from ledger_spark.llm.pieces import PieceEncoder
 from ledger_spark.llm.sharding import assign_shards, jump_shards
 from ledger_spark.llm.url_filter import filter_urls
 
@@ -42,6 +45,24 @@ def test_byte_tokens(spark):
         assert out[i].ids == expected.encode_ordinary(text or "") and out[i].text == (text or "")
 
 
+def traced_bytes(run):
+    tracemalloc.start()
+    run()
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    return used
+
+
+def test_remembered_pieces_and_states_are_small():
+    encoder = PieceEncoder(lambda pieces: (np.zeros(len(pieces), np.int32), np.ones(len(pieces), np.int64)), None, piece_bounds, lower_case=False)
+    encoder.batch_ids(pa.array(["1"]))
+    assert traced_bytes(lambda: encoder.batch_ids(pa.array([" ".join(map(str, range(200_000)))]))) < 100 * 200_000
+    letters, transducer = random.Random(5), MergeTransducer(read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken"))
+    words = ["".join(letters.choices("aeiouthsrnld", k=9)).encode() for _ in range(5000)]
+    used = traced_bytes(lambda: [transducer.encode(word) for word in words] and None)
+    assert used < 600 * len(transducer.states)
+
+
 def test_stream_waits_for_split_characters():
     tokens = np.frombuffer("é日".encode(), np.uint8), np.arange(6)
     assert list(stream_text(np.arange(5), tokens, at_once=1)) == ["", "é", "", "", "日", ""]
