@@ -257,3 +257,17 @@ def test_tables_are_read_in_small_pieces_unless_the_session_says_otherwise(spark
         assert spark.conf.get(setting) in ("64m", str(64 << 20), f"{64 << 20}b")
     finally:
         spark.conf.set(setting, before)
+
+
+def test_large_tables_are_merged_in_more_parts(spark, tmp_path):
+    size, parts = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    d = write_landing(spark, tmp_path, rows=[row(i, 1, "Org A", "S", "EXP0001", "5") for i in range(3)])
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, 100)  # the small table is read in many pieces
+        result = jobs.double_counted_amounts(spark, d)
+        assert int(spark.conf.get(parts)) >= 2 * Tables(spark, d).return_rows.rdd.getNumPartitions() > 20
+        assert [tuple(r)[2:4] for r in result.collect()] == [(3, 2)]
+    finally:
+        spark.conf.set(size, before)
+        spark.conf.unset(parts)
