@@ -4,6 +4,7 @@ The workbook content (sheet names, labels, codes) is made up for the test.
 """
 
 import io
+import xml.etree.ElementTree as ET
 import zipfile
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledger_spark.sources.sinks import read_parts
 from ledger_spark.sources.submissions import load_releases, read_submissions
-from ledger_spark.sources.workbooks import _spread, column_index, named_cells, unpack_workbooks
+from ledger_spark.sources.workbooks import _read_part, _row_cells, _spread, column_index, named_cells, unpack_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -65,6 +66,26 @@ def test_cells(spark):
     assert books.sheets().count() == 2 and sorted(r["file_id"] for r in books.faults().collect()) == [2, 3]
 
 
+def test_small_workbooks_are_decoded_where_they_are_opened(spark):
+    """No sheet or shared string of theirs is stored to be read and joined again; a faulty one leaves no cells."""
+    broken = _with_part(_workbook(), "xl/worksheets/b.xml", "<worksheet><sheetData>")
+    books = unpack_workbooks(spark.createDataFrame([(1, _workbook()), (2, broken)], "file_id long, content binary"))
+    kinds = {(r["file_id"], r["kind"]) for r in books.table.select("file_id", "kind").collect()}
+    assert kinds == {(1, "sheet"), (1, "cells"), (2, "sheet"), (2, "fault")}
+    assert {(r["row_idx"], r["col_idx"], r["value"], r["kind"]) for r in books.cells().collect()} == WANT
+
+
+def test_plain_rows_read_as_the_xml_parser_reads_them():
+    rows = ('<row r="2" spans="1:3"><c r="A2" s="4" t="s"><v>7</v></c><c r="C2"><f>1+1</f><v>2</v></c><c r="D2"/></row>',
+            '<row/><row r="5"/><row><c r="B6" t="b"><v>0</v></c><c r="C6" t="e"><f t="shared" si="0"/><v>#N/A</v></c></row >',
+            '<row r="9"><c r="A9"><v>1</v></c><c><v>2</v></c><c r="AB9" t="str"><v>a &amp; b</v></c><c r="AC9"><v/></c></row>',
+            '<row><c r="A10" t="inlineStr"><is><t>x</t></is></c><c r="B10"><f>A1</f></c></row>',
+            '<row r="12"><!-- <c r="A12"><v>1</v></c> --><c r="B12"><v>3</v></c></row>')
+    for some in (*rows, "".join(rows[:4]), "".join(rows)):
+        xml = f'<rows xmlns="{MAIN}">{some}</rows>'.encode()
+        assert _read_part(xml, 1) == list(_row_cells(ET.fromstring(xml), 1)) != []
+
+
 def test_large_sheet_is_read_by_many_tasks(spark):
     """Rows keep their numbers across parts, whether the sheet gives them or not."""
     n = 60_000
