enrich_returns: fact rows are dealt by year and sector before they get labels

Symptom: enrich_returns shuffled 752 MB to publish 0.11 GB of return rows, as each row moved with its provider, label and source file attached.
Evidence: all of it was written by the rebalance by year and sector, which stood after both joins; the register and the code list are small and are joined where the rows are read.
Fix: the rebalance now comes before the joins. Tasks keep a file open for each part they hold (at most 20) instead of sorting the wider rows. publish_enriched_view does the same, and tables written from arranged rows are no longer sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1377 -> 1172 s, shuffle 7.06 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.40 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 285 -> 67 MB; at 6 GB of input CPU 6475 -> 5341 s, shuffle 42.43 -> 25.54 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 8.52 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 252 -> 68 MB; with hot keys, at 1 GB of input CPU 1302 -> 1228 s, shuffle 6.85 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 302 -> 67 MB.

@@ -39,7 +39,8 @@ def _fact(t: Tables, lineage: bool = False, tables: str | None = None) -> DataFr
 
 
 def _enriched(t: Tables) -> DataFrame:
-    return coverage.enrich(_fact(t), t.provider_register, t.code_list)
+    """The enriched fact, arranged for publishing: its rows are dealt to tasks before the joins make them wider."""
+    return coverage.enrich(sinks.arrange(_fact(t)), t.provider_register, t.code_list)
 
 
 def _mapping_groups(t: Tables) -> DataFrame:
@@ -79,7 +80,7 @@ def load_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact enriched with provider identity and code labels."""
     t = Tables(spark, data_dir)
-    return sinks.publish_table(_enriched(t), f"{run_dir(spark, 'enriched')}/enriched")
+    return sinks.publish_table(_enriched(t), f"{run_dir(spark, 'enriched')}/enriched", arranged=True)
 
 
 def publish_enriched_view(spark: SparkSession, data_dir: str, name: str = "fact_enriched",
@@ -90,7 +91,7 @@ def publish_enriched_view(spark: SparkSession, data_dir: str, name: str = "fact_
     by default ``tables`` in the shared folder.
     """
     t = Tables(spark, data_dir)
-    return sinks.publish_named(_enriched(t), tables or f"{shared_dir(spark)}/tables", name)
+    return sinks.publish_named(_enriched(t), tables or f"{shared_dir(spark)}/tables", name, arranged=True)
 
 
 def republish_enriched_returns(spark: SparkSession, data_dir: str, codes_before: DataFrame,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,25 +11,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+def arrange(df: DataFrame, partition_by=("fy", "sector")) -> DataFrame:
+    """Rebalance rows by the partition columns they will be written by.
+
+    Adaptive execution splits a (fy, sector) pair that holds a large share of the rows
+    into several tasks of the advisory partition size and merges small ones, so
+    each task writes one file of a sensible size instead of every task writing
+    a small file for every pair it happens to hold.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
+@contextmanager
+def _open_files(spark: SparkSession, most: int = 20):
+    """Let tasks keep a file open for each part they hold, up to ``most``, instead of sorting their rows by part.
+
+    A sort holds all rows of a task in memory; an open file holds them encoded.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def publish_table(df: DataFrame, path: str, partition_by=("fy", "sector"),
                   mode: str = "overwrite", arranged: bool = False) -> DataFrame:
     """Write ``df`` as Parquet partitioned by ``partition_by`` and read it back.
 
     Partitioning by year and sector lets later year filters prune whole folders.
-    Before writing, rows are rebalanced by the partition columns: adaptive
-    execution splits a (fy, sector) pair that holds a large share of the rows
-    into several tasks of the advisory partition size and merges small ones, so
-    each task writes one file of a sensible size instead of every task writing
-    a small file for every pair it happens to hold. Rows read from a table with the same
-    partitions are ``arranged`` already and are written without moving them again.
+    Before writing, rows are dealt to tasks by :func:`arrange`. Rows that went through it before they were
+    joined to small tables, or were read from a table with the same
+    partitions, are ``arranged`` already and are written without moving them again.
     """
     cols = list(partition_by or ())
-    if cols and not arranged:
-        df = df.hint("rebalance", *cols)
-    w = df.write.mode(mode)
-    if cols:
-        w = w.partitionBy(*cols)
-    w.parquet(path)
+    if not cols:
+        df.write.mode(mode).parquet(path)
+    elif not arranged:
+        arrange(df, cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    else:
+        with _open_files(df.sparkSession):
+            df.write.mode(mode).partitionBy(*cols).parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 

@@ -1,5 +1,6 @@
 """Reports from published tables, and figures kept per year."""
 
+from landing import row, write_landing
 from pyspark.sql import functions as F
 
 from ledger_spark.operators.spans import NAMES, overview_by_span, summarise_years
@@ -49,6 +50,30 @@ def test_enriched_rows_of_the_pack_stay_where_the_fact_has_them(spark, data_root
     assert [arranged for _, arranged in plans["fact_enriched"]] == [True]
 
 
+def test_fact_rows_are_dealt_to_tasks_before_they_get_labels(spark, tmp_path, monkeypatch):
+    rows = [row(1, 1, None, "TAC08", "EXP1", "1"), row(2, 1, "Org A", None, "EXP1", "2"), row(3, 1, "Org A", "TAC08", None, "3"),
+            row(4, 1, "Org A", "tac 08", "EXP1", None), row(5, 1, "Org A", "tac 08", "EXP1", None), row(6, 2, "Org A", "TAC08", "EXP1", "4")]
+    folder = write_landing(spark, tmp_path, rows=rows, providers=[("FT", "Org A", None, None, 1, "P1", "A"), ("FT", "Org A", None, None, 1, "P2", "A")],
+                           codes=[("2022-23", "TAC08", "EXP1", "Rent", "t.xlsx", 1)])
+    plans, publish = [], sinks.publish_table
+
+    def noted(df, *args, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return publish(df, *args, **options)
+
+    monkeypatch.setattr(sinks, "publish_table", noted)
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    enriched = jobs.enrich_returns(spark, folder)
+    joined, _ = plans[0].split("RebalancePartitions")  # once, below the joins with both lists
+    assert joined.count("Join LeftOuter") == 2
+    assert spark.conf.get(setting) == before
+    got = sorted(((r.org_name_raw, r.ws_key, r.SubCode, r.amount and int(r.amount), r.provider_id, r.subcode_label, r.sector) for r in enriched.collect()), key=repr)
+    two = [(*r[:4], p, *r[4:]) for p in ("P1", "P2") for r in (
+        ("Org A", None, "EXP1", 2, None, "FT"), ("Org A", "tac08", None, 3, None, "FT"), *[("Org A", "tac08", "EXP1", None, "Rent", "FT")] * 2)]
+    assert got == sorted([(None, "tac08", "EXP1", 1, None, "Rent", "FT"), ("Org A", "tac08", "EXP1", 4, None, None, "Trust"), *two], key=repr)
+
+
 def test_both_versions_come_from_one_stored_fact(spark, data_root, tmp_path, monkeypatch):
     plans, folder = _published_plans(monkeypatch), f"{data_root}/odd"
     codes = jobs.Tables(spark, folder).code_list
