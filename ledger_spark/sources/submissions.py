@@ -13,6 +13,9 @@ from ledger_spark.functions.text import parse_amount, truncate_to_int
 from ledger_spark.session import stored
 from ledger_spark.sources import headers, manifest, sinks, workbooks
 
+#: Cells that one task sorts to put rows together; they take some 100 bytes each.
+CELLS_PER_TASK = 500_000
+
 
 def read_submissions(books: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The fact rows of ``books`` (book_id, file_name, content), and the workbooks set aside (book_id, file_name, reason).
@@ -26,7 +29,7 @@ def read_submissions(books: DataFrame) -> tuple[DataFrame, DataFrame]:
     sheets = unpacked.sheets()
     chosen = stored(manifest.select_data_sheets(names, sheets).filter("found").select("file_id", "sheet_index"), "data_sheets")
     cells = stored(unpacked.cells(chosen), "submitted_cells")
-    columns = headers.resolve_columns(cells, chosen, config.DATA_ALIASES)
+    columns = stored(headers.resolve_columns(cells, chosen, config.DATA_ALIASES), "data_columns")
 
     need = F.array(*[F.lit(c) for c in config.DATA_REQUIRED])
     found = columns.groupBy("file_id").agg(F.collect_set("target").alias("targets"))
@@ -51,9 +54,11 @@ def data_rows(cells: DataFrame, columns: DataFrame) -> DataFrame:
     """Rows (file_id, sheet_index, row_idx) of all-data sheets below their header, with a value per resolved column.
 
     The amount stays text; table and row numbers are integers and only taken from number cells.
+    Cells are dealt to tasks by row before they are put together. The number of tasks follows that of the
+    cells, so a task sorts no more of them in a larger table.
     """
-    key = ["file_id", "sheet_index"]
-    body = cells.filter("row_idx > 0").join(columns.drop("header"), [*key, "col_idx"])
+    key, tasks = ["file_id", "sheet_index"], -(-cells.count() // CELLS_PER_TASK)
+    body = cells.filter("row_idx > 0").join(columns.drop("header"), [*key, "col_idx"]).repartition(max(1, tasks), *key, "row_idx")
     value = {t: F.max(F.when(F.col("target") == t, F.col("value"))) for t in config.DATA_ALIASES}
     for t in ("TableID", "RowNumber"):
         value[t] = truncate_to_int(F.max(F.when((F.col("target") == t) & (F.col("kind") == "number"), F.col("value"))))

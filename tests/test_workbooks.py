@@ -10,8 +10,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledger_spark.sources import submissions
 from ledger_spark.sources.sinks import read_parts
-from ledger_spark.sources.submissions import load_releases, read_submissions
+from ledger_spark.sources.submissions import data_rows, load_releases, read_submissions
 from ledger_spark.sources.workbooks import _read_part, _row_cells, _spread, column_index, named_cells, unpack_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -186,6 +187,24 @@ def test_submitted_workbooks_become_fact_rows_or_are_set_aside(spark):
     assert reasons[6] == "no column for SubCode" and reasons[7].startswith("no column for org_name_raw, ")
 
 
+def test_tasks_that_put_rows_together_follow_the_number_of_cells(spark, monkeypatch):
+    # Made-up cells: rows 1 to 200 with a repeated cell, a table number that is text, a row without a column of the fact and an empty sheet.
+    cells = [(1, 0, row, column, value, kind) for row in range(1, 201)
+             for column, value, kind in ((0, f"Org {row}", "text"), (0, "A", "text"), (1, "7" if row % 2 else "n/a", "number" if row % 2 else "text"))]
+    cells = spark.createDataFrame(cells + [(1, 0, 201, 9, "x", "text"), (2, 0, 0, 0, "OrgName", "text")],
+                                  "file_id long, sheet_index int, row_idx int, col_idx int, value string, kind string")
+    columns = spark.createDataFrame([(1, 0, "org_name_raw", 0, "Org"), (1, 0, "TableID", 1, "Table"), (2, 0, "org_name_raw", 0, "Org")],
+                                    "file_id long, sheet_index int, target string, col_idx int, header string")
+    want = {(1, row, f"Org {row}", 7 if row % 2 else None, None) for row in range(1, 201)}
+    for most, tasks in ((100, 7), (1000, 1)):
+        monkeypatch.setattr(submissions, "CELLS_PER_TASK", most)
+        rows = data_rows(cells, columns)
+        assert rows.rdd.getNumPartitions() == tasks
+        found = [(r.file_id, r.row_idx, r.org_name_raw, r.TableID, r.SubCode) for r in rows.collect()]
+        assert len(found) == 200 and set(found) == want
+    assert data_rows(cells.limit(0), columns).count() == 0
+
+
 def test_corrected_workbooks_replace_their_predecessors(spark, tmp_path):
     """Loading all versions at once or one by one ends in the same table, and only changed parts are written."""
     header = ["Total", "OrgName", "WorkSheetName", "Table ID", "MainCode", "Row Number", "SubCode"]
