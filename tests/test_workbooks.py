@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledger_spark.sources import submissions
+from ledger_spark.sources import sinks, submissions
 from ledger_spark.sources.sinks import read_parts
 from ledger_spark.sources.submissions import data_rows, load_releases, read_submissions
 from ledger_spark.sources.workbooks import _read_part, _row_cells, _spread, column_index, named_cells, unpack_workbooks
@@ -205,6 +205,14 @@ def test_tasks_that_put_rows_together_follow_the_number_of_cells(spark, monkeypa
     assert data_rows(cells.limit(0), columns).count() == 0
 
 
+def test_replaced_parts_are_written_without_sorting_rows_by_part(spark, tmp_path, monkeypatch):
+    used, open_files = [], sinks._open_files
+    monkeypatch.setattr(sinks, "_open_files", lambda session: used.append(session) or open_files(session))
+    rows = spark.createDataFrame([(i, f"202{i % 3}-2{i % 3 + 1}", "FT") for i in range(30)], "amount int, fy string, sector string")
+    table = sinks.replace_parts(rows, str(tmp_path), "rows", rows)
+    assert used == [spark] and sorted(map(tuple, table.collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_corrected_workbooks_replace_their_predecessors(spark, tmp_path):
     """Loading all versions at once or one by one ends in the same table, and only changed parts are written."""
     header = ["Total", "OrgName", "WorkSheetName", "Table ID", "MainCode", "Row Number", "SubCode"]
