@@ -267,12 +267,13 @@ def restated_amounts(fact: DataFrame, providers: DataFrame) -> DataFrame:
     ids = providers.groupBy("sector", "org_name_raw").agg(F.collect_set("provider_id").alias("ids")).where(F.size("ids") == 1)
     line = ["provider", "ws_key", "TableID", "MainCode", "SubCode"]
     own, prior = F.col("MainCode").contains("CY"), F.col("MainCode").contains("PY")
-    # Sums come first, so the register is joined to one row per organisation and line.
+    # Sums come first, so the register is joined to one row per organisation and line. They are grouped by the year's
+    # text as well: a maximum of texts would make every task sort its rows, while sums alone are hashed.
     sums = (with_worksheet_key(fact.where(own != prior)).withColumn("prior", prior)
             .withColumn("MainCode", F.replace("MainCode", F.lit("PY"), F.lit("CY")))
             .withColumn("year", F.substring("fy", 1, 4).cast("int") - F.col("prior").cast("int"))
-            .groupBy("sector", "org_name_raw", "ws_key", "TableID", "MainCode", "SubCode", "year", "prior")
-            .agg(F.sum("amount").alias("amount"), F.max("fy").alias("fy")))
+            .groupBy("sector", "org_name_raw", "ws_key", "TableID", "MainCode", "SubCode", "year", "prior", "fy")
+            .agg(F.sum("amount").alias("amount")))
     named = sums.join(ids, ["sector", "org_name_raw"], "left").withColumn("provider", F.coalesce(F.col("ids")[0], "org_name_raw"))
     amount = F.col("amount").cast("decimal(38,6)")
     both = named.groupBy("year", *line).agg(

@@ -89,3 +89,17 @@ def test_restated_amounts(spark):
     out = restated_amounts(fact, spark.createDataFrame(listed, "sector string, org_name_raw string, provider_id string")).collect()
     assert [(r.fy, r.provider, r.ws_key, r.MainCode, int(r.reported_amount), int(r.change)) for r in out] == [
         ("2021-22", "P1", "tac1", "A1CY2", 6, 3)]
+
+
+def test_restated_amounts_are_summed_without_sorting_the_fact(spark):
+    rows = [("2020-21", "Ash", "CY", 5), ("2021-22", "Ash", "PY", 4), ("2021-2022", "Ash", "PY", 3), ("2021-22", "Ash", "PY", None),
+            (None, "Ash", "PY", 9), ("2020-21", None, "CY", 1), ("2021-22", None, "PY", 2), ("2021-22", None, "PY", 2)]
+    fact = spark.createDataFrame([(fy, "FT", org, "TAC1", 1, code, "E", x) for fy, org, code, x in rows],
+                                 "fy string, sector string, org_name_raw string, WorkSheetName string, TableID int, MainCode string, "
+                                 "SubCode string, amount int")
+    out = restated_amounts(fact, spark.createDataFrame([], "sector string, org_name_raw string, provider_id string"))
+    assert {(r.fy, r.provider, int(r.reported_amount), int(r.restated_amount)) for r in out.collect()} == {
+        ("2021-22", "Ash", 5, 7), ("2021-22", None, 1, 4)}
+    # Only the last step, over one row per organisation and line, sorts: it takes a maximum of texts.
+    plan = out.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortAggregate") == 2
